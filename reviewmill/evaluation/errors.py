@@ -34,6 +34,8 @@ PROFILED_FEATURES = (
     "verified_cat_target_enc",
     "is_non_vine_mp1",
 )
+# What the error analysis needs to know about each scored review.
+REVIEW_COLUMNS = (*SEGMENTS.values(), *PROFILED_FEATURES)
 HISTOGRAM_BINS = 30
 
 

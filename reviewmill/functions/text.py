@@ -95,11 +95,6 @@ def plain_words(text: Column) -> Column:
     return F.array_remove(F.array_distinct(find_all(F.lower(text), plain_or_other, 1)), "")
 
 
-def character_trigrams(text: Column) -> Column:
-    """All overlapping runs of three code points."""
-    return find_all(text, "(?s)(?=(...)).", 1)
-
-
 def halves(text: Column) -> Column:
     """The text cut at its middle word as ``struct<first, second>``; a lone word comes first."""
 

@@ -116,8 +116,8 @@ def with_model_features(rows: DataFrame, encoding: TargetEncoding) -> DataFrame:
     return encoding.apply(rows).withColumns(features)
 
 
-def feature_matrix(snapshot: DataFrame, encoding: TargetEncoding | None = None) -> DataFrame:
-    """Key, split, label and ``FEATURES``; the encoding is fitted on ``snapshot`` unless given."""
+def feature_matrix(snapshot: DataFrame, *also: str) -> DataFrame:
+    """Key, split, label and ``FEATURES``, with the encoding fitted on ``snapshot`` itself."""
     require_inputs(snapshot, "label")
-    featured = with_model_features(snapshot, encoding or TargetEncoding.fit(snapshot))
-    return featured.select("review_key", "dataset_split", "label", *FEATURES)
+    featured = with_model_features(snapshot, TargetEncoding.fit(snapshot))
+    return featured.select("review_key", "dataset_split", "label", *FEATURES, *also)

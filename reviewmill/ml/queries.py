@@ -102,7 +102,7 @@ def _snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _experiment(spark: SparkSession, folder: str) -> Experiment:
-    return Experiment(model_feature_matrix(spark, folder))
+    return Experiment(_snapshot(spark, folder))
 
 
 def _holdout_predictions(spark: SparkSession, folder: str, name: str, learner: Learner) -> DataFrame:
@@ -114,6 +114,6 @@ def _holdout_predictions(spark: SparkSession, folder: str, name: str, learner: L
 
 def _search(spark: SparkSession, folder: str, learner: Learner, grid: tuning.Grid) -> DataFrame:
     snapshot = _snapshot(spark, folder)
-    search = tuning.random_search(Experiment(feature_matrix(snapshot)), learner, grid)
+    search = tuning.random_search(Experiment(snapshot), learner, grid)
     Scorer.fit(snapshot, search.best).save(spark, scratch_path(spark, "scorer"))
     return search.table(spark)

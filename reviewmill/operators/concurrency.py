@@ -13,7 +13,7 @@ Result = TypeVar("Result")
 
 
 def in_parallel(
-    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_once: int = 5
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
 ) -> list[Result]:
     """``work`` for every item, in the items' order. Job group and scratch scope carry over."""
     with ThreadPoolExecutor(at_once) as pool:

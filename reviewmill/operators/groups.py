@@ -16,9 +16,7 @@ from reviewmill.operators import numbering
 from reviewmill.operators.joins import attach
 from reviewmill.operators.quantiles import exact_quantiles
 from reviewmill.operators.staging import pin, stage, try_broadcast
-
-HOT_GROUP_SETTING = "spark.reviewmill.hotGroupRows"
-DEFAULT_HOT_GROUP_ROWS = 20_000
+from reviewmill.settings import HOT_GROUP_ROWS
 
 Keys = Sequence[str]
 
@@ -67,7 +65,7 @@ def by_group_size(
     """
     marked = rows.withColumn("_group", F.xxhash64(F.lit(0), *keys))
     # All ordinary groups fold into one null row, so the census is as small as the hot list.
-    hot_group = F.when(F.col("count") > _hot_group_rows(rows), F.col("_group"))
+    hot_group = F.when(F.col("count") > HOT_GROUP_ROWS.of(rows.sparkSession), F.col("_group"))
     census = pin(marked.groupBy("_group").count().select(hot_group.alias("_group")).distinct())
     is_hot = F.col("_group").isNotNull()
     hot_groups = census.where(is_hot)
@@ -120,7 +118,7 @@ class SplitGroups(Groups):
 
     def with_totals(self, rows, keys, **aggregates):
         named = [total.alias(name) for name, total in aggregates.items()]
-        is_heavy = (F.count("*") > _hot_group_rows(rows)).alias("_heavy")
+        is_heavy = (F.count("*") > HOT_GROUP_ROWS.of(rows.sparkSession)).alias("_heavy")
         totals = stage(rows.groupBy(*keys).agg(is_heavy, *named))
         if (small := try_broadcast(totals)) is not None:
             return attach(rows, small, keys).drop("_heavy")
@@ -171,7 +169,3 @@ class SplitGroups(Groups):
 
 def _ordered(keys: Keys, order: Keys):
     return Window.partitionBy(*keys).orderBy(*numbering.ascending(order))
-
-
-def _hot_group_rows(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))

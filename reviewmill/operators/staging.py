@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from reviewmill.settings import BROADCAST_ROWS
 from reviewmill.sources import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-BROADCAST_ROWS_SETTING = "spark.reviewmill.broadcastRows"
-DEFAULT_BROADCAST_ROWS = 200_000
 BROADCAST_BYTES = 32 * 1024 * 1024
 
 _run_folders: dict[tuple[str, str | None], str] = {}
@@ -59,10 +58,15 @@ def stage(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def stage_for_fitting(rows: DataFrame) -> DataFrame:
+    """``stage`` with one task per core, for passes in which each task emits a model-sized sum."""
+    return stage(rows).coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def try_broadcast(rows: DataFrame) -> DataFrame | None:
     """``rows`` evaluated and marked for broadcast, or ``None`` if they prove too large for it."""
     spark = rows.sparkSession
-    limit = int(spark.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+    limit = BROADCAST_ROWS.of(spark)
     probe = rows.limit(limit + 1).toArrow()
     if probe.num_rows > limit or probe.nbytes > BROADCAST_BYTES:
         return None

@@ -2,7 +2,8 @@
 
 Every write goes to a new numbered subfolder and counts only once its marker file exists. Readers
 therefore see the old state or the new one, and a job that stops halfway changes nothing. A table
-has one writer at a time. Nothing is deleted here: ``superseded`` lists what retention may remove.
+has one writer at a time. What earlier runs wrote is never deleted here: ``superseded`` lists what
+retention may remove.
 """
 
 import re
@@ -30,6 +31,7 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._written: set[str] = set()
 
     @contextmanager
     def commit(self, kind: str = FULL) -> Iterator[str]:
@@ -39,6 +41,7 @@ class VersionedFolder:
         folder = f"{self.path}/{number:010d}-{kind}"
         yield folder
         filesystem.touch(self.spark, f"{folder}/{MARKER}")
+        self._written.add(folder)
 
     def live(self) -> list[str]:
         """The newest full version and the change sets after it; empty before the first commit."""
@@ -64,6 +67,12 @@ class VersionedFolder:
         current = self.current()
         return [folder for name in self._names() if (folder := f"{self.path}/{name}") < current]
 
+    def remove_own_superseded(self) -> None:
+        """Delete the versions that this object wrote and that a newer one has replaced."""
+        for folder in self._written.intersection(self.superseded()):
+            store, location = filesystem.resolve(self.spark, folder)
+            store.delete(location, True)
+
     def _names(self) -> list[str]:
         entries = filesystem.entries(self.spark, self.path)
         return [entry.name for entry in entries if VERSION_NAME.fullmatch(entry.name)]

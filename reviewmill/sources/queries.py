@@ -71,7 +71,7 @@ def embedding_export(spark: SparkSession, folder: str) -> DataFrame:
 def latest_snapshot_load(spark: SparkSession, folder: str) -> DataFrame:
     """Discover the newest stored feature snapshot and count its rows and labels per split."""
     snapshots = Snapshots(spark, scratch_path(spark, "gold"), "ml_features")
-    snapshots.keep(read_table(spark, folder, "feature_snapshots"))
+    snapshots.restore(read_table(spark, folder, "feature_snapshots"))
     latest = snapshots.read_latest()
     if missing := missing_inputs(latest):
         log.warning("The latest snapshot lacks model inputs: %s", ", ".join(missing))

@@ -1,4 +1,4 @@
-"""Dated snapshots of a table, stored as ``<folder>/<table>/load_date=<day>``."""
+"""Dated snapshots of a table, stored as ``<folder>/<table>/<version>/load_date=<day>``."""
 
 import logging
 from datetime import date
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reviewmill.errors import MissingInputError
 from reviewmill.sources import filesystem
+from reviewmill.sources.lake import VersionedFolder
 
 log = logging.getLogger(__name__)
 
@@ -37,16 +38,14 @@ class Snapshots:
     def __init__(self, spark: SparkSession, folder: str, table: str):
         self.spark = spark
         self.table = table
-        self.path = f"{folder}/{table}"
+        self.versions = VersionedFolder(spark, f"{folder}/{table}")
 
     def dates(self) -> list[date]:
-        """The stored dates, oldest first, found by listing and without reading any rows."""
-        names = [entry.name for entry in filesystem.entries(self.spark, self.path)]
-        days = [name.removeprefix(PREFIX) for name in names if name.startswith(PREFIX)]
-        return sorted(map(date.fromisoformat, days))
+        """The readable dates, oldest first, found by listing and without reading any rows."""
+        return self._dates_in(self.versions.live())
 
     def folder(self, load_date: date) -> str:
-        return f"{self.path}/{PREFIX}{load_date.isoformat()}"
+        return f"{self.versions.current()}/{PREFIX}{load_date}"
 
     def read(self, load_date: date) -> DataFrame:
         return self.spark.read.parquet(self.folder(load_date))
@@ -54,37 +53,41 @@ class Snapshots:
     def read_latest(self) -> DataFrame:
         """The newest snapshot alone, with its date in ``load_date``."""
         if not (dates := self.dates()):
-            raise MissingInputError(f"No snapshot of {self.table} at {self.path}")
+            raise MissingInputError(f"No snapshot of {self.table} at {self.versions.path}")
         return self.read(dates[-1]).withColumn("load_date", F.lit(dates[-1]))
 
     def export(self, rows: DataFrame, load_date: date) -> Export:
-        """Overwrite the table with one snapshot, which takes the place of all earlier ones.
+        """Write one snapshot, which takes the place of all earlier ones once it is complete.
 
-        The earlier ones are gone once the write starts, so ``rows`` should be computed already.
+        Those that this object wrote are then deleted. Those of earlier runs can no longer be read
+        through it and are left to the lake's retention.
         """
         replaced = sum(self.read(earlier).count() for earlier in self.dates())
-        self._write(rows.withColumn("load_date", F.lit(load_date)), "static")
-        if not self.dates():
-            rows.write.parquet(self.folder(load_date))
+        with self.versions.commit() as version:
+            rows.write.parquet(f"{version}/{PREFIX}{load_date}")
+        self.versions.remove_own_superseded()
         written = self.read(load_date)
-        export = Export(
-            load_date, len(self.dates()), written.count(), len(written.columns), replaced
-        )
+        present = self._dates_in([*self.versions.superseded(), version])
+        export = Export(load_date, len(present), written.count(), len(written.columns), replaced)
         log.info("Exported %s: %s", self.table, export)
         return export
 
-    def keep(self, dated_rows: DataFrame) -> None:
-        """Store rows under their own ``load_date``, beside the snapshots of other dates."""
-        self._write(dated_rows, "dynamic")
+    def restore(self, history: DataFrame) -> None:
+        """Replace the table by one snapshot for each ``load_date`` in ``history``."""
+        with self.versions.commit() as version:
+            history.write.parquet(version, partitionBy="load_date")
 
-    def _write(self, dated_rows: DataFrame, overwrite_mode: str) -> None:
-        writer = dated_rows.write.option("partitionOverwriteMode", overwrite_mode)
-        writer.parquet(self.path, mode="overwrite", partitionBy="load_date")
+    def _dates_in(self, versions: list[str]) -> list[date]:
+        return sorted(
+            date.fromisoformat(entry.name.removeprefix(PREFIX))
+            for version in versions
+            for entry in filesystem.entries(self.spark, version)
+        )
 
 
-def latest_rows(dated_rows: DataFrame) -> DataFrame:
+def latest_rows(history: DataFrame) -> DataFrame:
     """The rows of the greatest ``load_date``; as a literal, the date reaches the scan."""
-    newest = dated_rows.agg(F.max("load_date")).first()[0]
+    newest = history.select("load_date").orderBy(F.desc("load_date")).first()
     if newest is None:
         raise MissingInputError("The table holds no snapshot")
-    return dated_rows.where(F.col("load_date") == newest)
+    return history.where(F.col("load_date") == newest.load_date)

@@ -1,12 +1,16 @@
 """Parquet tables kept side by side in one folder, as ``<folder>/<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reviewmill.errors import MissingInputError
 from reviewmill.sources import filesystem
 
-ROW_GROUP_BYTES = 128 * 1024 * 1024
-TEXT_BYTES_PER_TASK = 128 * 1024
+KIB, MIB = 2**10, 2**20
+# Less text than this is not worth a task, and Spark does not split a file below the second size.
+TEXT_BYTES_PER_TASK = 128 * KIB
+MIN_SPLIT_BYTES = 4 * MIB
+MAX_ROW_GROUP_BYTES = 256 * MIB
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -19,19 +23,26 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_text_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a table whose texts are about to be processed, making use of all cores.
 
-    Spark cannot split a Parquet row group, so a table with fewer row groups than there are cores
-    is dealt out over them first. A larger table is read as it lies, without a shuffle.
+    Spark cannot split a Parquet row group, so a table with so few of them that most cores would
+    idle is dealt out first. Any other table is read as it lies, without a shuffle.
     """
     rows = read_table(spark, folder, name)
-    cores = spark.sparkContext.defaultParallelism
     size = filesystem.size_in_bytes(spark, _path(folder, name))
-    tasks = min(cores, size // TEXT_BYTES_PER_TASK)
-    return rows.repartition(tasks) if tasks > 2 * (size // ROW_GROUP_BYTES) + 1 else rows
+    tasks = min(spark.sparkContext.defaultParallelism, size // TEXT_BYTES_PER_TASK)
+    if size >= tasks * MAX_ROW_GROUP_BYTES:
+        return rows
+    busy_tasks = len(rows.inputFiles()) if size < MIN_SPLIT_BYTES else _partitions_with_rows(rows)
+    return rows.repartition(tasks) if 2 * busy_tasks < tasks else rows
 
 
 def write_table(rows: DataFrame, folder: str, name: str) -> None:
     rows.write.parquet(_path(folder, name))
 
 
+def _partitions_with_rows(scan: DataFrame) -> int:
+    """Selects no column, so only the footers of the files are read."""
+    return scan.select(F.spark_partition_id()).distinct().count()
+
+
 def _path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"

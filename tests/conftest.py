@@ -2,9 +2,8 @@ import os
 
 import pytest
 
-from reviewmill.operators.groups import HOT_GROUP_SETTING
-from reviewmill.operators.staging import BROADCAST_ROWS_SETTING
 from reviewmill.session import get_session
+from reviewmill.settings import BROADCAST_ROWS, HOT_GROUP_ROWS
 from tests.support.awkward_tables import write_awkward_tables
 
 
@@ -68,8 +67,8 @@ def as_if_large(configure):
     """Lower the size limits until a few hundred rows take the paths meant for billions."""
     configure(
         {
-            HOT_GROUP_SETTING: 25,
-            BROADCAST_ROWS_SETTING: 40,
+            HOT_GROUP_ROWS.key: 25,
+            BROADCAST_ROWS.key: 40,
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
             "spark.sql.autoBroadcastJoinThreshold": -1,
             "spark.sql.shuffle.partitions": 4,
