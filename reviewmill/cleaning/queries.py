@@ -52,7 +52,9 @@ def dimension_domain_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def row_issue_codes(spark: SparkSession, folder: str) -> DataFrame:
     """How each accepted row was recovered and every issue found in it, before deduplication."""
-    return rules.accepted(assess_folder(spark, folder)).select(
+    dimensions = parse_dimensions(read_table(spark, folder, "dimension_files"))
+    assessed = rules.assess(read_text_table(spark, folder, "bronze_reviews"), dimensions)
+    return rules.accepted(assessed).select(
         "row_index", "dataset_split", "record_origin", "detected_issues"
     )
 
@@ -71,9 +73,3 @@ def heldout_null_markers(spark: SparkSession, folder: str) -> DataFrame:
     return fields.clear_null_markers(
         held_out.select("row_index", "dataset_split", *HELD_OUT_FIELDS), HELD_OUT_FIELDS
     )
-
-
-def assess_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """``rules.assess`` over the bronze table and the lookups in a folder."""
-    dimensions = parse_dimensions(read_table(spark, folder, "dimension_files"))
-    return rules.assess(read_text_table(spark, folder, "bronze_reviews"), dimensions)

@@ -17,6 +17,7 @@ from reviewmill.sources.snapshots import latest_rows
 from reviewmill.sources.tables import read_table
 
 CATEGORICAL_COLUMNS = ("detected_language", "vine_x_marketplace", "verified_x_category")
+BASELINES = {"logistic": Logistic(), "forest": Forest(), "boosted": Boosted()}
 
 
 def model_feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,10 +71,16 @@ def leafwise_boosting_holdout(spark: SparkSession, folder: str) -> DataFrame:
     return _holdout_predictions(spark, folder, "leafwise", LEAFWISE)
 
 
+def holdout_score_build(spark: SparkSession, folder: str) -> DataFrame:
+    """The holdout predictions of all four classifiers: the table that evaluation reads."""
+    learners = {**BASELINES, "leafwise": LEAFWISE}
+    _, predicted = _experiment(spark, folder).fit_without_holdout(learners)
+    return predicted.where("in_holdout").drop("in_holdout")
+
+
 def cross_validation_scores(spark: SparkSession, folder: str) -> DataFrame:
     """ROC-AUC and F1 of the logistic, forest and boosted classifiers on five shared folds."""
-    learners = {"logistic": Logistic(), "forest": Forest(), "boosted": Boosted()}
-    return _experiment(spark, folder).cross_validate(learners)
+    return _experiment(spark, folder).cross_validate(BASELINES)
 
 
 def hyperparameter_search(spark: SparkSession, folder: str) -> DataFrame:

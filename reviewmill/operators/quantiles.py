@@ -74,7 +74,9 @@ def _holds(rank: Column) -> Column:
 
 
 def _interpolate(probability: float) -> Column:
+    """Rounds like Spark's ``percentile``, so that large and small groups agree to the last bit."""
     position = _position(probability)
     lower = F.max(F.when(_holds(F.floor(position)), F.col("_value")))
     upper = F.max(F.when(_holds(F.ceil(position)), F.col("_value")))
-    return lower + (upper - lower) * F.max(position - F.floor(position))
+    beyond = F.max(position - F.floor(position))
+    return F.when(lower == upper, lower).otherwise((1 - beyond) * lower + beyond * upper)

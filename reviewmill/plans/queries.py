@@ -19,7 +19,7 @@ from reviewmill.sources.tables import read_table, read_text_table
 
 def bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Land the archived deliveries as files, load them one by one and read the tables back."""
-    bronze = run_bronze(spark, land_deliveries(spark, folder), scratch_path(spark, "lake"))
+    bronze = run_bronze(spark, _land_deliveries(spark, folder), scratch_path(spark, "lake"))
     return bronze.read().select(*CONTENT_COLUMNS)
 
 
@@ -51,9 +51,14 @@ def etl_run(spark: SparkSession, folder: str) -> DataFrame:
     return Silver(spark, lake).read().select(*SILVER_COLUMNS).drop("line_number")
 
 
+def gold_feature_join(spark: SparkSession, folder: str) -> DataFrame:
+    """All feature families side by side, as measured: the table to explore features in."""
+    return wide.all_features(*read_enriched(spark, folder))
+
+
 def gold_feature_build(spark: SparkSession, folder: str) -> DataFrame:
     """The model-ready table: every feature family of every review, shaped for learning."""
-    return wide.model_ready(wide.all_features(*read_enriched(spark, folder)))
+    return wide.model_ready(gold_feature_join(spark, folder))
 
 
 def gold_table_export(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,7 +87,7 @@ def raw_files_to_predictions(spark: SparkSession, folder: str) -> DataFrame:
     return ModelRuns(spark, lake).predictions()
 
 
-def land_deliveries(spark: SparkSession, folder: str) -> str:
+def _land_deliveries(spark: SparkSession, folder: str) -> str:
     """A new landing folder that holds the files archived in ``review_lines``."""
     landing = scratch_path(spark, "landing")
     restore_deliveries(read_table(spark, folder, "review_lines"), landing)
@@ -92,7 +97,7 @@ def land_deliveries(spark: SparkSession, folder: str) -> str:
 def _etl_from_archive(spark: SparkSession, folder: str, lake: str) -> Steps:
     dimensions = scratch_path(spark, "dimensions")
     restore_dimensions(read_table(spark, folder, "dimension_files"), dimensions)
-    return etl_steps(spark, land_deliveries(spark, folder), dimensions, lake)
+    return etl_steps(spark, _land_deliveries(spark, folder), dimensions, lake)
 
 
 def _existing_bronze(spark: SparkSession, folder: str) -> Bronze:

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewmill.cleaning import rules
-from reviewmill.cleaning.queries import assess_folder
 from reviewmill.features.temporal import temporal_features
 from reviewmill.ml.matrix import feature_matrix
 from reviewmill.operators.staging import stage
 from reviewmill.reports import distributions, missing, profiles, quality
 from reviewmill.schema import is_train
+from reviewmill.sources.dimensions import parse_dimensions
 from reviewmill.sources.snapshots import latest_rows
 from reviewmill.sources.tables import read_table, read_text_table
 
@@ -107,7 +107,9 @@ def interaction_means_by_label(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _cleaning_report(spark: SparkSession, folder: str) -> quality.CleaningReport:
-    verdicts = stage(assess_folder(spark, folder).select(*quality.VERDICT_COLUMNS))
+    dimensions = parse_dimensions(read_table(spark, folder, "dimension_files"))
+    assessed = rules.assess(read_text_table(spark, folder, "bronze_reviews"), dimensions)
+    verdicts = stage(assessed.select(*quality.VERDICT_COLUMNS))
     return quality.CleaningReport(verdicts, rules.survivors(verdicts))
 
 

@@ -9,6 +9,7 @@ from reviewmill.features.temporal import DATE, reviews_per_day
 from reviewmill.sources.lake import MergeTable
 from reviewmill.streaming.runtime import start
 
+ARRIVAL_SCHEMA = "product_parent bigint, review_date date"
 STORED_SCHEMA = """
     product_parent bigint, product_review_count bigint, first_review_date date,
     last_review_date date, max_reviews_same_day bigint

@@ -24,7 +24,8 @@ def by_key(rows: Iterable[Mapping], key: str = "review_key") -> dict:
 def run_sql(folder: str, sql: str) -> list[dict]:
     with duckdb.connect() as database:
         for path in Path(folder).glob("*.parquet"):
-            database.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
+            files = path / "*.parquet" if path.is_dir() else path
+            database.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
         return database.sql(sql).to_arrow_table().to_pylist()
 
 
