@@ -3,13 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewmill.functions.text import has_words
+from reviewmill.functions.text import has_words, tokens
 from reviewmill.schema import UNKNOWN_LANGUAGE
 
 KEY = "review_key"
 PRODUCT = "product_parent"
 CATEGORY = "product_category_id"
 LANGUAGE = "detected_language"
+TOKENS = "body_tokens"
 
 
 def body() -> Column:
@@ -21,6 +22,11 @@ def with_body(reviews: DataFrame) -> DataFrame:
     return reviews.where(has_words(body()))
 
 
+def with_tokens(reviews: DataFrame) -> DataFrame:
+    """Add the body's ``TOKENS`` unless an earlier feature family has done so."""
+    return reviews if TOKENS in reviews.columns else reviews.withColumn(TOKENS, tokens(body()))
+
+
 def annotate(rows: DataFrame, annotations: DataFrame) -> DataFrame:
     """Add each review's language and sentiment probabilities.
 

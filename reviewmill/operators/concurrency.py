@@ -22,3 +22,8 @@ def in_parallel(
             for item in items
         ]
         return [future.result() for future in futures]
+
+
+def side_by_side(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """The results of different jobs that do not depend on each other."""
+    return in_parallel(spark, lambda job: job(), jobs)

@@ -16,7 +16,7 @@ from reviewmill.operators import numbering
 from reviewmill.operators.joins import attach
 from reviewmill.operators.quantiles import exact_quantiles
 from reviewmill.operators.staging import pin, stage, try_broadcast
-from reviewmill.settings import HOT_GROUP_ROWS
+from reviewmill.settings import BROADCAST_ROWS, HOT_GROUP_ROWS
 
 Keys = Sequence[str]
 
@@ -118,15 +118,16 @@ class SplitGroups(Groups):
 
     def with_totals(self, rows, keys, **aggregates):
         named = [total.alias(name) for name, total in aggregates.items()]
-        is_heavy = (F.count("*") > HOT_GROUP_ROWS.of(rows.sparkSession)).alias("_heavy")
-        totals = stage(rows.groupBy(*keys).agg(is_heavy, *named))
+        totals = rows.groupBy(*keys).agg(F.count("*").alias("_rows"), *named)
         if (small := try_broadcast(totals)) is not None:
-            return attach(rows, small, keys).drop("_heavy")
-        # Many groups, a few of them heavy: those are looked up in place, and only the rows of
-        # the light ones, which spread evenly, go through a shuffle.
-        heavy = pin(totals.where("_heavy"))
+            return attach(rows, small, keys).drop("_rows")
+        # Fewer than n groups can each hold over an n-th of the rows. Those are looked up in
+        # place, and only the rows of the others, which spread evenly, go through a shuffle.
+        totals = stage(totals)
+        share = totals.agg(F.sum("_rows")).first()[0] / BROADCAST_ROWS.of(rows.sparkSession)
+        heavy = pin(totals.where(F.col("_rows") > share))
         light = attach(attach(rows, heavy, keys, "left_anti"), totals, keys)
-        return attach(rows, heavy, keys, "inner").unionByName(light).drop("_heavy")
+        return attach(rows, heavy, keys, "inner").unionByName(light).drop("_rows")
 
     def with_row_number(self, rows, keys, order, name):
         return numbering.with_row_number(rows, keys, order, name)

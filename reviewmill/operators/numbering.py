@@ -27,10 +27,12 @@ def sum_before(weight: Column | str, keys: Sequence[str], order: Sequence[str])
 def in_ranges(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Cut ``rows`` into sorted ranges of similar size, numbered in column ``name``.
 
-    Spark samples the borders anew on each evaluation, so stage the result before using it twice.
+    Naming their number keeps adaptive execution from merging them again. Spark samples the
+    borders anew on each evaluation, so stage the result before using it twice.
     """
+    count = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordering = ascending(order)
-    ranges = rows.repartitionByRange(*ordering).sortWithinPartitions(*ordering)
+    ranges = rows.repartitionByRange(count, *ordering).sortWithinPartitions(*ordering)
     return ranges.withColumn(name, F.spark_partition_id())
 
 
