@@ -7,7 +7,7 @@ from reviewmill.operators.staging import scratch_path
 from reviewmill.schema import HELD_OUT_FIELDS, is_train
 from reviewmill.sources.dimensions import parse_dimensions
 from reviewmill.sources.lake import VersionedFolder
-from reviewmill.sources.tables import read_table, read_text_table
+from reviewmill.sources.tables import read_spread, read_table
 
 
 def corrupt_row_repair(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,7 +26,7 @@ def rejected_row_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 def review_text_clean(spark: SparkSession, folder: str) -> DataFrame:
     """The stored titles, headlines and bodies as plain text, each flagged if it changed."""
-    typed = fields.coerce_types(read_text_table(spark, folder, "bronze_reviews"))
+    typed = fields.coerce_types(read_spread(spark, folder, "bronze_reviews"))
     return fields.clean_texts(typed).select(
         "row_index",
         "product_title",
@@ -53,7 +53,7 @@ def dimension_domain_check(spark: SparkSession, folder: str) -> DataFrame:
 def row_issue_codes(spark: SparkSession, folder: str) -> DataFrame:
     """How each accepted row was recovered and every issue found in it, before deduplication."""
     dimensions = parse_dimensions(read_table(spark, folder, "dimension_files"))
-    assessed = rules.assess(read_text_table(spark, folder, "bronze_reviews"), dimensions)
+    assessed = rules.assess(read_spread(spark, folder, "bronze_reviews"), dimensions)
     return rules.accepted(assessed).select(
         "row_index", "dataset_split", "record_origin", "detected_issues"
     )

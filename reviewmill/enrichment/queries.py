@@ -7,7 +7,7 @@ from reviewmill.enrichment.language import LanguageDetector
 from reviewmill.enrichment.sentiment import LearnedSentiment, score_texts, sentiment_arcs
 from reviewmill.features.base import KEY, LANGUAGE
 from reviewmill.features.embeddings import VECTOR_COLUMNS
-from reviewmill.sources.tables import read_table, read_text_table
+from reviewmill.sources.tables import read_spread, read_table
 
 
 def language_detection(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,11 +31,11 @@ def sentiment_arc_scoring(spark: SparkSession, folder: str) -> DataFrame:
 
 def text_embedding_encode(spark: SparkSession, folder: str) -> DataFrame:
     """Body, headline and title of every review as vectors in one space learned from them all."""
-    reviews = read_text_table(spark, folder, "silver_reviews")
+    reviews = read_spread(spark, folder, "silver_reviews")
     encoded = encode_reviews(reviews, LearnedEncoder.fit(reviews))
     return encoded.select(KEY, "body_valid", "headline_valid", "title_valid", *VECTOR_COLUMNS)
 
 
 def _annotated_reviews(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    reviews = read_text_table(spark, folder, "silver_reviews")
+    reviews = read_spread(spark, folder, "silver_reviews")
     return reviews, read_table(spark, folder, "review_annotations")

@@ -17,7 +17,7 @@ from reviewmill.features import (
     vocabulary,
 )
 from reviewmill.features.base import KEY, body, with_body
-from reviewmill.sources.tables import read_table, read_text_table
+from reviewmill.sources.tables import read_spread, read_table
 
 
 def temporal_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,17 +42,17 @@ def approx_category_products(spark: SparkSession, folder: str) -> DataFrame:
 
 def tfidf_novelty(spark: SparkSession, folder: str) -> DataFrame:
     """How far each review's wording is from the rest of its product, and its rank by that."""
-    return vocabulary.tfidf_novelty(_reviews(spark, folder))
+    return vocabulary.tfidf_novelty(_texts(spark, folder))
 
 
 def vocabulary_expansion(spark: SparkSession, folder: str) -> DataFrame:
     """The share of each review's words that is new to its product."""
-    return vocabulary.vocabulary_expansion(_reviews(spark, folder))
+    return vocabulary.vocabulary_expansion(_texts(spark, folder))
 
 
 def product_vocabulary_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """The share of each review's words that other reviews of its product use too."""
-    return vocabulary.vocabulary_overlap(_reviews(spark, folder))
+    return vocabulary.vocabulary_overlap(_texts(spark, folder))
 
 
 def lexical_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,7 +103,7 @@ def char_trigram_entropy(spark: SparkSession, folder: str) -> DataFrame:
 
 def dominant_script_share(spark: SparkSession, folder: str) -> DataFrame:
     """The share of each body's letters in its main alphabet; disguised text scores low."""
-    return characters.measure(_reviews(spark, folder)).select(KEY, "script_homogeneity")
+    return characters.measure(_texts(spark, folder)).select(KEY, "script_homogeneity")
 
 
 def whole_body_character_signals(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,7 +122,8 @@ def advanced_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def embedding_features(spark: SparkSession, folder: str) -> DataFrame:
     """The cosine of each body vector with its headline and title vectors, and its length."""
-    return embeddings.embedding_features(_reviews(spark, folder), _vectors(spark, folder))
+    vectors = read_spread(spark, folder, "review_vectors")
+    return embeddings.embedding_features(_reviews(spark, folder), vectors)
 
 
 def embedding_pca(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,7 +142,7 @@ def _reviews(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
-    return read_text_table(spark, folder, "silver_reviews")
+    return read_spread(spark, folder, "silver_reviews")
 
 
 def _annotations(spark: SparkSession, folder: str) -> DataFrame:

@@ -58,17 +58,17 @@ def logistic_regression_fit(spark: SparkSession, folder: str) -> DataFrame:
 
 def random_forest_holdout(spark: SparkSession, folder: str) -> DataFrame:
     """The labelled reviews scored by a random forest that has not seen the holdout."""
-    return _holdout_predictions(spark, folder, "forest", Forest())
+    return _test_on_holdout(spark, folder, "forest", Forest())
 
 
 def boosted_trees_holdout(spark: SparkSession, folder: str) -> DataFrame:
     """The labelled reviews scored by depth-limited boosted trees that have not seen the holdout."""
-    return _holdout_predictions(spark, folder, "boosted", Boosted())
+    return _test_on_holdout(spark, folder, "boosted", Boosted())
 
 
 def leafwise_boosting_holdout(spark: SparkSession, folder: str) -> DataFrame:
     """The labelled reviews scored by leaf-limited boosted trees that have not seen the holdout."""
-    return _holdout_predictions(spark, folder, "leafwise", LEAFWISE)
+    return _test_on_holdout(spark, folder, "leafwise", LEAFWISE)
 
 
 def holdout_score_build(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,7 +112,7 @@ def _experiment(spark: SparkSession, folder: str) -> Experiment:
     return Experiment(_snapshot(spark, folder))
 
 
-def _holdout_predictions(spark: SparkSession, folder: str, name: str, learner: Learner) -> DataFrame:
+def _test_on_holdout(spark: SparkSession, folder: str, name: str, learner: Learner) -> DataFrame:
     _, predicted = _experiment(spark, folder).fit_without_holdout({name: learner})
     predicted = stage(predicted)
     log_metrics(predicted.where("in_holdout"))

@@ -25,8 +25,8 @@ def describe(
     group = [*keys, NAME]
 
     def by_name(wide: DataFrame) -> DataFrame:
-        numbers = [F.col(name).cast("double") for name in columns]
-        return wide.select(*keys, *numbers).unpivot(list(keys), list(columns), NAME, "value")
+        long = wide.unpivot(list(keys), list(columns), NAME, "value")
+        return long.withColumn("value", F.col("value").cast("double"))
 
     def exact_quantiles(wide: DataFrame, groups: Groups) -> DataFrame:
         return groups.quantiles(by_name(wide), group, "value", quantiles)
@@ -35,4 +35,5 @@ def describe(
     described = by_name(rows).groupBy(*group).agg(*aggregates)
     if not quantiles:
         return described
-    return attach(described, by_group_size(rows.select(*keys, *columns), keys, exact_quantiles), group)
+    found = by_group_size(rows.select(*keys, *columns), keys, exact_quantiles)
+    return attach(described, found, group)

@@ -9,14 +9,17 @@ spread one group over the whole cluster. A computation is written once, against
 from collections.abc import Callable, Mapping, Sequence
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from reviewmill.operators import numbering
 from reviewmill.operators.joins import attach
 from reviewmill.operators.quantiles import exact_quantiles
 from reviewmill.operators.staging import pin, stage, try_broadcast
-from reviewmill.settings import BROADCAST_ROWS, HOT_GROUP_ROWS
+from reviewmill.settings import BROADCAST_ROWS, HOT_GROUP_ROWS, SHUFFLE_PARTITIONS
+
+# Up to this size, a group is done sooner in one task than it could be split.
+SMALL_GROUP_ROWS = 20_000
 
 Keys = Sequence[str]
 
@@ -60,18 +63,16 @@ def by_group_size(
 ) -> DataFrame:
     """Apply ``compute`` to the ordinary and to the hot groups of ``rows`` and unite the results.
 
+    A group is hot if it has more than a task's fair share of the rows, or ``HOT_GROUP_ROWS``.
     ``compute`` may group by ``keys`` or by anything finer; without keys the table is one group.
     ``rows`` is read more than once, so it should be a scan or a staged table.
     """
     marked = rows.withColumn("_group", F.xxhash64(F.lit(0), *keys))
-    # All ordinary groups fold into one null row, so the census is as small as the hot list.
-    hot_group = F.when(F.col("count") > HOT_GROUP_ROWS.of(rows.sparkSession), F.col("_group"))
-    census = pin(marked.groupBy("_group").count().select(hot_group.alias("_group")).distinct())
-    is_hot = F.col("_group").isNotNull()
-    hot_groups = census.where(is_hot)
+    census = _census(marked)
+    hot_groups = census.where("is_hot")
     if hot_groups.isEmpty():
         return compute(rows, WindowedGroups())
-    if census.where(~is_hot).isEmpty():
+    if census.where("NOT is_hot").isEmpty():
         return compute(rows, SplitGroups())
     ordinary = attach(marked, hot_groups, ["_group"], "left_anti").drop("_group")
     hot = stage(attach(marked, hot_groups, ["_group"], "left_semi").drop("_group"))
@@ -168,5 +169,16 @@ class SplitGroups(Groups):
         return exact_quantiles(rows, keys, value, probabilities)
 
 
-def _ordered(keys: Keys, order: Keys):
+def _census(marked: DataFrame) -> DataFrame:
+    """Whether each ``_group`` ``is_hot``. All small groups fold into one row with a null group."""
+    spark, group, size = marked.sparkSession, F.col("_group"), F.col("count")
+    limit = HOT_GROUP_ROWS.of(spark)
+    unless_small = F.when(size > min(limit, SMALL_GROUP_ROWS), group).alias("_group")
+    sizes = pin(marked.groupBy(group).count().groupBy(unless_small).agg(F.sum(size).alias("count")))
+    if not sizes.where(group.isNotNull()).isEmpty():
+        limit = min(limit, sizes.agg(F.sum(size)).first()[0] / SHUFFLE_PARTITIONS.of(spark))
+    return sizes.select(group, (group.isNotNull() & (size > limit)).alias("is_hot"))
+
+
+def _ordered(keys: Keys, order: Keys) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*numbering.ascending(order))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reviewmill.operators.joins import attach
 from reviewmill.operators.staging import pin, stage
+from reviewmill.settings import SHUFFLE_PARTITIONS
 
 
 def ascending(columns: Sequence[str]) -> list[Column]:
@@ -30,7 +31,7 @@ def in_ranges(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     Naming their number keeps adaptive execution from merging them again. Spark samples the
     borders anew on each evaluation, so stage the result before using it twice.
     """
-    count = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    count = SHUFFLE_PARTITIONS.of(rows.sparkSession)
     ordering = ascending(order)
     ranges = rows.repartitionByRange(count, *ordering).sortWithinPartitions(*ordering)
     return ranges.withColumn(name, F.spark_partition_id())

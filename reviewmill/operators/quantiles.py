@@ -1,7 +1,7 @@
 """Exact quantiles of groups of any size, found by counting instead of sorting.
 
-Values are counted in coarse bands, the band that holds the wanted rank is counted again in finer
-bands, and the last pass counts single values. Every pass is a map-side aggregation, and no step
+Values are counted in coarse bands. The band that holds the wanted rank is counted again, in finer
+bands if it is crowded and then by single values. Every pass is a map-side aggregation, and no step
 orders more than about four million counts, however many rows there are and however they cluster.
 """
 
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from reviewmill.operators.joins import attach
 from reviewmill.operators.numbering import sum_before
 from reviewmill.operators.staging import pin
+from reviewmill.settings import HOT_GROUP_ROWS
 
 # Bands per doubling of the value, for each pass before the last.
 BAND_RESOLUTIONS = (2**10, 2**31)
@@ -31,9 +32,11 @@ def exact_quantiles(
     path = list(keys)
     candidates = values.withColumns({"_below": F.lit(0), "_total": F.lit(None).cast("long")})
     for band in bands:
-        wanted = _cells_with_ranks(candidates, path, band, probabilities)
+        wanted = pin(_cells_with_ranks(candidates, path, band, probabilities))
         path.append(band)
-        candidates = attach(values, pin(wanted.drop("_rows")), path, "inner")
+        candidates = attach(values, wanted.drop("_rows"), path, "inner")
+        if wanted.where(F.col("_rows") > HOT_GROUP_ROWS.of(rows.sparkSession)).isEmpty():
+            break
     neighbours = _cells_with_ranks(candidates, path, "_value", probabilities)
     return neighbours.groupBy(*keys).agg(
         *[_interpolate(probability).alias(name) for name, probability in probabilities.items()]

@@ -14,7 +14,7 @@ from reviewmill.plans.training import ModelRuns
 from reviewmill.sources.deliveries import restore_deliveries
 from reviewmill.sources.dimensions import parse_dimensions, restore_dimensions
 from reviewmill.sources.snapshots import latest_rows
-from reviewmill.sources.tables import read_table, read_text_table
+from reviewmill.sources.tables import read_spread, read_table
 
 
 def bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,7 +40,7 @@ def silver_clean(spark: SparkSession, folder: str) -> DataFrame:
     """Run the silver job on the existing bronze rows and read its reviews back."""
     silver = Silver(spark, scratch_path(spark, "lake"))
     dimensions = parse_dimensions(read_table(spark, folder, "dimension_files"))
-    silver.rebuild(read_text_table(spark, folder, "bronze_reviews"), dimensions)
+    silver.rebuild(read_spread(spark, folder, "bronze_reviews"), dimensions)
     return silver.read().select(*SILVER_COLUMNS)
 
 

@@ -9,7 +9,7 @@ from reviewmill.features import context, embeddings, evidence, lexical, specific
 from reviewmill.features.base import CATEGORY, KEY, LANGUAGE, PRODUCT, with_body
 from reviewmill.features.wide import measure_reviews
 from reviewmill.ml.matrix import INTERACTIONS
-from reviewmill.operators.describe import NAME, describe
+from reviewmill.operators.describe import NAME
 from reviewmill.operators.groups import by_group_size
 from reviewmill.operators.staging import stage
 from reviewmill.operators.zscores import with_zscores

@@ -10,7 +10,7 @@ from reviewmill.reports import distributions, missing, profiles, quality
 from reviewmill.schema import is_train
 from reviewmill.sources.dimensions import parse_dimensions
 from reviewmill.sources.snapshots import latest_rows
-from reviewmill.sources.tables import read_table, read_text_table
+from reviewmill.sources.tables import read_spread, read_table
 
 
 def quality_issue_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,13 +55,13 @@ def temporal_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def text_profile_by_label(spark: SparkSession, folder: str) -> DataFrame:
     """Mean lexical, sentiment, evidence and specificity features of the two label classes."""
-    reviews = read_text_table(spark, folder, "silver_reviews")
+    reviews = read_spread(spark, folder, "silver_reviews")
     return profiles.text_profile(reviews, _annotations(spark, folder))
 
 
 def product_profile_by_label(spark: SparkSession, folder: str) -> DataFrame:
     """Mean novelty and product popularity of the two label classes."""
-    return profiles.product_profile(_reviews(spark, folder))
+    return profiles.product_profile(read_spread(spark, folder, "silver_reviews"))
 
 
 def embedding_profile_by_label(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,7 +72,7 @@ def embedding_profile_by_label(spark: SparkSession, folder: str) -> DataFrame:
 
 def advanced_feature_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Null share, level and spread of the novelty and advanced features."""
-    reviews = read_text_table(spark, folder, "silver_reviews")
+    reviews = read_spread(spark, folder, "silver_reviews")
     return distributions.advanced_summary(reviews, _annotations(spark, folder))
 
 
@@ -108,7 +108,7 @@ def interaction_means_by_label(spark: SparkSession, folder: str) -> DataFrame:
 
 def _cleaning_report(spark: SparkSession, folder: str) -> quality.CleaningReport:
     dimensions = parse_dimensions(read_table(spark, folder, "dimension_files"))
-    assessed = rules.assess(read_text_table(spark, folder, "bronze_reviews"), dimensions)
+    assessed = rules.assess(read_spread(spark, folder, "bronze_reviews"), dimensions)
     verdicts = stage(assessed.select(*quality.VERDICT_COLUMNS))
     return quality.CleaningReport(verdicts, rules.survivors(verdicts))
 

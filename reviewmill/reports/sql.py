@@ -34,7 +34,8 @@ SELECT dataset_split, record_origin, count(*) AS row_count FROM silver_reviews G
 """
 
 MISSING_PROFILE = f"""
-SELECT column_name, replace(lower(split_part(column_type, ' ', 1)), 'varchar', 'string') AS data_type,
+SELECT column_name,
+    replace(lower(split_part(column_type, ' ', 1)), 'varchar', 'string') AS data_type,
     absent AS missing_count, {_percent("absent", "all_rows")} AS missing_pct
 FROM {_nulls_per_column("silver_reviews WHERE dataset_split = 'train'")}
 JOIN (DESCRIBE silver_reviews) USING (column_name)
@@ -111,7 +112,8 @@ SELECT column_name, column_value, count(*) AS row_count,
     (row_number() OVER (PARTITION BY column_name ORDER BY count(*) DESC, column_value))::INT
         AS value_rank
 FROM (
-    SELECT dataset_split, coalesce(language_tag, 'unknown') AS detected_language, body_sentiment_label
+    SELECT dataset_split, coalesce(language_tag, 'unknown') AS detected_language,
+        body_sentiment_label
     FROM silver_reviews LEFT JOIN review_annotations USING (review_key)
     LEFT JOIN ({features.SENTIMENT_FEATURES}) USING (review_key)
 ) UNPIVOT (column_value FOR column_name IN (COLUMNS(*)))

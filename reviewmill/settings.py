@@ -16,9 +16,10 @@ class Limit(NamedTuple):
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# A group with more rows than this is spread over many tasks instead of being given a window.
-HOT_GROUP_ROWS = Limit("spark.reviewmill.hotGroupRows", 20_000)
+# A group with more rows than this is always spread over many tasks, never given a window.
+HOT_GROUP_ROWS = Limit("spark.reviewmill.hotGroupRows", 500_000)
 # A lookup with more rows than this is joined through a shuffle instead of being broadcast.
 BROADCAST_ROWS = Limit("spark.reviewmill.broadcastRows", 200_000)
 # The most training rows that a boosting task holds at once, at about 60 bytes each.
 BLOCK_ROWS = Limit("spark.reviewmill.blockRows", 250_000)
+SHUFFLE_PARTITIONS = Limit("spark.sql.shuffle.partitions", 200)

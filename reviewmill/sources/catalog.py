@@ -1,15 +1,18 @@
 """Publish lake folders under catalog names, so that they can be queried with SQL."""
 
+import logging
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reviewmill.errors import InvalidInputError
 from reviewmill.operators.joins import union_all
 from reviewmill.sources import filesystem
 
+log = logging.getLogger(__name__)
+
 NAMESPACES = ("bronze", "silver", "gold")
 
 
@@ -21,10 +24,12 @@ def create_namespaces(spark: SparkSession, namespaces: Sequence[str] = NAMESPACE
 def publish_folder(spark: SparkSession, name: str, folder: str, schema: StructType) -> None:
     """Point ``namespace.table`` at Parquet files that are already written; nothing is copied.
 
-    A managed table of that name is refused, because replacing it would delete its files.
+    A managed table of that name is renamed, because dropping it would delete its files.
     """
     if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "MANAGED":
-        raise InvalidInputError(f"{name} is a managed table; drop or rename it before publishing")
+        kept = f"{name}_replaced_{uuid.uuid4().hex[:8]}"
+        spark.sql("ALTER TABLE IDENTIFIER(?) RENAME TO IDENTIFIER(?)", [name, kept])
+        log.warning("The managed table %s is now called %s", name, kept)
     create_namespaces(spark, [name.rpartition(".")[0]])
     filesystem.make_folder(spark, folder)
     spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": name})

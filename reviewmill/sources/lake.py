@@ -119,7 +119,8 @@ class MergeTable:
             return
         with self.versions.commit(CHANGES) as folder:
             batch.write.parquet(folder)
-        full, *changes = [filesystem.size_in_bytes(self.spark, at) for at in self.versions.live()]
+        live = self.versions.live()
+        full, *changes = [filesystem.size_in_bytes(self.spark, version) for version in live]
         if len(changes) >= MAX_CHANGE_SETS or sum(changes) >= max(full, MIN_COMPACTION_BYTES):
             self.compact()
 

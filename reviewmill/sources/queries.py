@@ -14,14 +14,14 @@ from reviewmill.sources import catalog, splits
 from reviewmill.sources.deliveries import parse_lines
 from reviewmill.sources.dimensions import parse_dimensions
 from reviewmill.sources.snapshots import EXPORT_SCHEMA, Snapshots, latest_rows
-from reviewmill.sources.tables import read_table, read_text_table
+from reviewmill.sources.tables import read_spread, read_table
 
 log = logging.getLogger(__name__)
 
 
 def csv_line_parse(spark: SparkSession, folder: str) -> DataFrame:
     """Every delivered data line as review fields, with malformed lines captured whole."""
-    parsed = parse_lines(read_text_table(spark, folder, "review_lines"))
+    parsed = parse_lines(read_spread(spark, folder, "review_lines"))
     return parsed.select(
         "source_file", "line_number", "dataset_split", *REVIEW_FIELDS, "corrupt_record"
     )

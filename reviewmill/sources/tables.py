@@ -7,8 +7,8 @@ from reviewmill.errors import MissingInputError
 from reviewmill.sources import filesystem
 
 KIB, MIB = 2**10, 2**20
-# Less text than this is not worth a task, and Spark does not split a file below the second size.
-TEXT_BYTES_PER_TASK = 128 * KIB
+# Less than this is not worth a task, and Spark does not split a file below the second size.
+MIN_TASK_BYTES = 128 * KIB
 MIN_SPLIT_BYTES = 4 * MIB
 MAX_ROW_GROUP_BYTES = 256 * MIB
 
@@ -20,15 +20,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def read_text_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a table whose texts are about to be processed, making use of all cores.
+def read_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read a table for costly work on each row, spread over all cores.
 
     Spark cannot split a Parquet row group, so a table with so few of them that most cores would
     idle is dealt out first. Any other table is read as it lies, without a shuffle.
     """
     rows = read_table(spark, folder, name)
     size = filesystem.size_in_bytes(spark, _path(folder, name))
-    tasks = min(spark.sparkContext.defaultParallelism, size // TEXT_BYTES_PER_TASK)
+    tasks = min(spark.sparkContext.defaultParallelism, size // MIN_TASK_BYTES)
     if size >= tasks * MAX_ROW_GROUP_BYTES:
         return rows
     busy_tasks = len(rows.inputFiles()) if size < MIN_SPLIT_BYTES else _partitions_with_rows(rows)

@@ -7,7 +7,9 @@ from reviewmill.plans.bronze import Bronze
 from reviewmill.streaming.runtime import start
 
 
-def start_bronze_stream(lines: DataFrame, bronze: Bronze, every: str | None = None) -> StreamingQuery:
+def start_bronze_stream(
+    lines: DataFrame, bronze: Bronze, every: str | None = None
+) -> StreamingQuery:
     """Upsert each batch of lines.
 
     The table itself knows which line is the latest, so there is no watermark and no state: a late

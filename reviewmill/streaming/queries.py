@@ -18,7 +18,7 @@ from reviewmill.streaming.silver import LiveSilver
 
 
 def stream_bronze_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """The bronze tables after the delivered lines have arrived in batches, out of order."""
+    """The bronze tables after the delivered lines have arrived in several batches."""
     bronze = Bronze(spark, scratch_path(spark, "lake"))
     lines = replay(read_table(spark, folder, "review_lines"))
     start_bronze_stream(lines, bronze).awaitTermination()
@@ -27,7 +27,7 @@ def stream_bronze_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_silver_clean(spark: SparkSession, folder: str) -> DataFrame:
-    """The silver reviews after the bronze rows have arrived in batches, out of order."""
+    """The silver reviews after the bronze rows have arrived in several batches."""
     silver = LiveSilver(spark, scratch_path(spark, "lake"))
     dimensions = parse_dimensions(read_table(spark, folder, "dimension_files"))
     silver.start(replay(read_table(spark, folder, "bronze_reviews")), dimensions).awaitTermination()
@@ -36,7 +36,7 @@ def stream_silver_clean(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_product_activity(spark: SparkSession, folder: str) -> DataFrame:
-    """Each product's activity after the silver reviews have arrived in batches, out of order."""
+    """Each product's activity after the silver reviews have arrived in several batches."""
     activity = ProductActivity(spark, scratch_path(spark, "lake"))
     reviews = read_table(spark, folder, "silver_reviews").select("product_parent", "review_date")
     activity.start(replay(reviews)).awaitTermination()

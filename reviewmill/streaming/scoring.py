@@ -8,7 +8,9 @@ from reviewmill.schema import is_train
 from reviewmill.streaming.runtime import start
 
 COLUMNS = ("review_key", "load_date", "dataset_split", "y_proba", "y_pred")
-STORED_SCHEMA = "review_key bigint, load_date date, y_proba double, y_pred int, dataset_split string"
+STORED_SCHEMA = (
+    "review_key bigint, load_date date, y_proba double, y_pred int, dataset_split string"
+)
 
 
 class LivePredictions:
@@ -18,7 +20,9 @@ class LivePredictions:
         self.spark = spark
         self.path = f"{lake}/predictions_live"
 
-    def start(self, features: DataFrame, scorer_path: str, every: str | None = None) -> StreamingQuery:
+    def start(
+        self, features: DataFrame, scorer_path: str, every: str | None = None
+    ) -> StreamingQuery:
         scored = Scorer.load(self.spark, scorer_path).score(features.where(~is_train()))
         writer = scored.select(*COLUMNS).writeStream.format("parquet").partitionBy("dataset_split")
         return start(writer.option("path", f"{self.path}/rows"), f"{self.path}/_progress", every)

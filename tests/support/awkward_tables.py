@@ -20,10 +20,11 @@ PROSE = [
     "\N{EM SPACE}", "Good. good. GOOD.", "&amp;", "<br>",
 ]
 MARKUP = [
-    "plain", "Été", "e\N{COMBINING ACUTE ACCENT}", "&eacute;", "&amp;eacute;", "&lt;br&gt;", "&#233",
-    "&#x1F600;", "&#0000000000000000000000065;", "&#999999999999999999999999;", "&#128;", "&nope;",
-    "&ampx", "&nbsp;", "&", "<BR />", "<br\N{NO-BREAK SPACE}>", "<br/>", "<b>", "<a <br> b>", "<>",
-    "<", ">", "ﬁ", "１２", "＜i＞", "…", "¨", "й", "한", " ", "\t", "\N{EM SPACE}", "NaN", "null",
+    "plain", "Été", "e\N{COMBINING ACUTE ACCENT}", "&eacute;", "&amp;eacute;", "&lt;br&gt;",
+    "&#233", "&#x1F600;", "&#0000000000000000000000065;", "&#999999999999999999999999;", "&#128;",
+    "&nope;", "&ampx", "&nbsp;", "&", "<BR />", "<br\N{NO-BREAK SPACE}>", "<br/>", "<b>",
+    "<a <br> b>", "<>", "<", ">", "ﬁ", "１２", "＜i＞", "…", "¨", "й", "한", " ", "\t",
+    "\N{EM SPACE}", "NaN", "null",
 ]
 CSV_SCRAPS = ["a", "b c", " ", ",", ",", '"', '"', '""', "\\", '\\"', "é"]
 IDS = [None, "", " ", "007", " 7 ", "7", "\N{NO-BREAK SPACE}x", "None", "nan"]
@@ -45,6 +46,8 @@ DELIVERED_FILES = [
     "train-1.csv", "train-.csv", "test_hidden.csv", "validation_hidden.csv", "Train-2.csv",
     "train-3.csv.bak", "xtest_hidden.csv", "train-4.csv/notes.txt", "_odd: [100%+] é/train-5.csv",
 ]
+ORIGINS = ["bronze_clean", "repaired", "Repaired", "unrepaired"]
+CATEGORIES = ["en", "fr", "EN", "N_1", "negative", "unknown", "", "😀", "Ａ"]
 LOADED = datetime(2024, 1, 1, tzinfo=UTC)
 
 
@@ -82,15 +85,19 @@ class _Maker(random.Random):
 
     def raw_fields(self) -> dict:
         choices = {"row_id": IDS, "product_id": IDS, "review_date": DATES}
-        choices |= dict.fromkeys(["product_parent", "marketplace_id", "product_category_id"], NUMBERS)
+        numeric = ["product_parent", "marketplace_id", "product_category_id"]
+        choices |= dict.fromkeys(numeric, NUMBERS)
         choices |= dict.fromkeys(["vine", "verified_purchase", "label"], ANSWERS)
         return {
-            name: self.choice(choices[name]) if name in choices else self.maybe(self.text(MARKUP, 4))
+            name: self.choice(choices[name])
+            if name in choices
+            else self.maybe(self.text(MARKUP, 4))
             for name in REVIEW_FIELDS
         }
 
     def csv_line(self, scraps: list[str]) -> str:
-        fields = [value or "" for value in self.raw_fields().values()][: self.choice([9, 11, 12, 12])]
+        fields = [value or "" for value in self.raw_fields().values()]
+        fields = fields[: self.choice([9, 11, 12, 12])]
         for _ in range(self.randint(0, 2)):
             fields[self.randrange(len(fields))] = self.choice(["", '"']) + self.text(scraps, 5)
         return ",".join(fields)
@@ -166,7 +173,7 @@ class _Maker(random.Random):
                 "dataset_split": self.choice(SPLITS),
                 "source_file": self.choice(FILES),
                 "line_number": self.randrange(12),
-                "record_origin": self.choice(["bronze_clean", "repaired", "Repaired", "unrepaired"]),
+                "record_origin": self.choice(ORIGINS),
                 "detected_issues": self.choice(["", " ", "a;b"]),
                 "ingested_at": LOADED,
             }
@@ -216,9 +223,7 @@ class _Maker(random.Random):
             pa.float64(): lambda: self.choice([0.0, -0.0, 0.1, 1e-300, -1e9, self.gauss(0, 3)]),
             pa.int64(): lambda: self.randrange(5),
             pa.bool_(): lambda: self.random() < 0.5,
-            pa.string(): lambda: self.choice(
-                ["en", "fr", "EN", "N_1", "negative", "unknown", "", "😀", "Ａ", f"c{self.random():.2f}"]
-            ),
+            pa.string(): lambda: self.choice([*CATEGORIES, f"c{self.random():.2f}"]),
         }
         return {at.name: self.maybe(by_type[at.type]()) for at in schema if at.type in by_type}
 
@@ -242,7 +247,8 @@ class _Maker(random.Random):
 
     def scores(self, schema: pa.Schema) -> list[dict]:
         rows = []
-        for model, size in {"a": self.rows, "A": 30, "constant": 25, "one class": 9, "lone": 1}.items():
+        sizes = {"a": self.rows, "A": 30, "constant": 25, "one class": 9, "lone": 1}
+        for model, size in sizes.items():
             for key in self.keys[:size]:
                 probability = self.choice([0.0, 0.5, 1.0, 0.75, round(self.random(), 2)])
                 words = self.choice([0, 1, 10, 11, 30, 31, 80, 81, 200, 201, 99_999, 100_000])

@@ -10,11 +10,17 @@ from datetime import date, datetime
 from decimal import Decimal
 from fnmatch import fnmatchcase
 from itertools import zip_longest
+from operator import itemgetter
 
 from reviewmill.schema import REVIEW_FIELDS, TEXT_FIELDS
 
-SPLIT_OF = {"train-*.csv": "train", "test_hidden.csv": "test", "validation_hidden.csv": "validation"}
-TRUTH = dict.fromkeys("y yes true t 1".split(), True) | dict.fromkeys("n no false f 0".split(), False)
+SPLIT_OF = {
+    "train-*.csv": "train",
+    "test_hidden.csv": "test",
+    "validation_hidden.csv": "validation",
+}
+TRUTH = dict.fromkeys("y yes true t 1".split(), True)
+TRUTH |= dict.fromkeys("n no false f 0".split(), False)
 CODE_IF_NULL = {
     "row_id": "missing_row_id",
     "product_id": "missing_product_id",
@@ -33,6 +39,7 @@ ORIGINS = {
         ["from_corrupt_record", "field_count_mismatch_repaired"],
     ),
 }
+MARKERS = ("nan", "none", "null")
 LOOKUPS = {"marketplace_id": "marketplace", "product_category_id": "category"}
 
 
@@ -69,7 +76,7 @@ def parsed_lines(lines: list[dict]) -> list[dict]:
 
 def bronze(lines: list[dict]) -> list[dict]:
     table = {}
-    in_order = sorted(lines, key=lambda at: (at["delivered_at"], at["source_file"], at["line_number"]))
+    in_order = sorted(lines, key=itemgetter("delivered_at", "source_file", "line_number"))
     for index, row in enumerate(parsed_lines(in_order)):
         table[row["dataset_split"], row["row_id"] or index] = {**row, "row_index": index}
     return list(table.values())
@@ -95,7 +102,8 @@ def dimension_entries(documents: list[dict]) -> list[dict]:
     for document in documents:
         content = json.loads(document["json_text"])
         if isinstance(content, dict):
-            content = [{"id": n, "name": content["name"].get(at)} for at, n in content["id"].items()]
+            ids, names = content["id"], content["name"]
+            content = [{"id": ids[position], "name": names.get(position)} for position in ids]
         found += [
             {
                 "dimension_name": document["file_name"].removesuffix(".json"),
@@ -154,12 +162,13 @@ def assessed(bronze_rows: list[dict], documents: list[dict]) -> list[dict]:
     rows = [cleaned({**row, **repaired(row)}) for row in bronze_rows]
     for row in rows:
         in_train, outcome = row["dataset_split"] == "train", row["outcome"]
-        kept = ("bronze_clean_from_corrupt_record_kept", ["corrupt_record_unrepaired_kept", outcome])
-        origin, codes = ORIGINS.get(outcome, kept)
+        unrepaired = ["corrupt_record_unrepaired_kept", outcome]
+        origin, codes = ORIGINS.get(outcome, ("bronze_clean_from_corrupt_record_kept", unrepaired))
+        changed = [name for short, name in TEXT_FIELDS.items() if row[f"{short}_changed"]]
         codes = [
             *codes,
             *(code for name, code in CODE_IF_NULL.items() if row[name] is None),
-            *(f"text_cleaned_{name}" for short, name in TEXT_FIELDS.items() if row[f"{short}_changed"]),
+            *(f"text_cleaned_{name}" for name in changed),
             *(
                 f"{name}_unknown"
                 for name, lookup in LOOKUPS.items()
@@ -178,9 +187,9 @@ def assessed(bronze_rows: list[dict], documents: list[dict]) -> list[dict]:
 
 def silver(assessed_rows: list[dict]) -> list[dict]:
     kept = {}
-    for row in sorted(assessed_rows, key=lambda at: (at["source_file"], at["row_index"])):
+    for row in sorted(assessed_rows, key=itemgetter("source_file", "row_index")):
         if row["dataset_split"] != "train":
-            markers = [at for at in REVIEW_FIELDS if str(row[at]).lower() in ("nan", "none", "null")]
+            markers = [name for name in REVIEW_FIELDS if str(row[name]).lower() in MARKERS]
             kept[row["row_index"]] = {**row, **dict.fromkeys(markers)}
         elif not row["rejected"]:
             kept.setdefault((row["product_id"], row["review_date"], row["review_body"]), row)

@@ -13,7 +13,7 @@ from reviewmill.operators.groups import SplitGroups, WindowedGroups, by_group_si
 from reviewmill.operators.quantiles import exact_quantiles
 from reviewmill.operators.staging import pin, scratch_path, scratch_scope, small_table, stage
 from reviewmill.operators.upsert import last_per_key, upsert
-from reviewmill.settings import BROADCAST_ROWS
+from reviewmill.settings import BROADCAST_ROWS, HOT_GROUP_ROWS
 from reviewmill.sources import filesystem
 from tests.support.compare import assert_rows, records
 
@@ -85,7 +85,20 @@ def test_an_empty_table_has_no_groups(skewed):
     assert by_group_size(skewed.limit(0), ["key"], compare_with_group).isEmpty()
 
 
-def test_quantiles_are_exact_however_values_cluster(spark):
+def test_a_large_group_is_hot_only_beyond_a_tasks_fair_share(spark):
+    def name_the_way(rows, groups):
+        return rows.withColumn("way", F.lit(type(groups).__name__))
+
+    key = "CASE WHEN id < 25000 THEN 'large' WHEN id < 125000 THEN 'hot' ELSE string(id % 99) END"
+    rows = by_group_size(spark.range(300_000).selectExpr(f"{key} AS key"), ["key"], name_the_way)
+    ways = dict(rows.distinct().collect())
+    assert ways.pop("hot") == "SplitGroups"
+    assert set(ways.values()) == {"WindowedGroups"}
+
+
+@pytest.mark.parametrize("crowded_above", [10, 1000])
+def test_quantiles_are_exact_however_values_cluster(spark, configure, crowded_above):
+    configure({HOT_GROUP_ROWS.key: crowded_above})
     samples = {
         "adjacent": (1 + np.arange(101) * 2.0**-52).tolist(),
         "extreme": [-1e300, -5e-324, -0.0, 0.0, 5e-324, 1e-300, 1e300],
@@ -131,6 +144,6 @@ def test_scratch_lies_in_the_shared_folder_and_ends_with_its_scope(spark):
     with scratch_scope(spark):
         path = Path(filesystem.absolute(spark, scratch_path(spark, "rows")))
         spark.range(3).write.parquet(str(path))
-        assert path.is_relative_to(filesystem.absolute(spark, spark.conf.get("spark.checkpoint.dir")))
+        assert path.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
     assert not path.exists()
     assert lasting.count() == 3

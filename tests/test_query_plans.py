@@ -14,7 +14,9 @@ SHUFFLE = r"(?<!Broadcast)Exchange "
 
 @pytest.fixture
 def plan_of(spark, tiny_tables, configure, capsys):
-    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.maxMetadataStringLength": 999})
+    configure(
+        {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.maxMetadataStringLength": 999}
+    )
 
     def explain(query) -> str:
         query(spark, tiny_tables).explain()
