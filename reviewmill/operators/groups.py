@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from reviewmill.operators import numbering
 from reviewmill.operators.joins import attach
 from reviewmill.operators.quantiles import exact_quantiles
-from reviewmill.operators.staging import pin, stage, try_broadcast
+from reviewmill.operators.staging import if_small, materialise, pin, stage
 from reviewmill.settings import BROADCAST_ROWS, HOT_GROUP_ROWS, SHUFFLE_PARTITIONS
 
 # Up to this size, a group is done sooner in one task than it could be split.
@@ -30,6 +30,9 @@ class Groups(Protocol):
     def reuse(self, rows: DataFrame) -> DataFrame:
         """Mark ``rows`` as too expensive to compute again for the next operation."""
 
+    def lookup_for(self, rows: DataFrame, table: DataFrame, keys: Keys) -> DataFrame:
+        """``table``, which has one row per key, prepared for a join with ``rows``."""
+
     def with_totals(self, rows: DataFrame, keys: Keys, **aggregates: Column) -> DataFrame:
         """Add aggregates of each row's group."""
 
@@ -69,11 +72,11 @@ def by_group_size(
     """
     marked = rows.withColumn("_group", F.xxhash64(F.lit(0), *keys))
     census = _census(marked)
-    hot_groups = census.where("is_hot")
-    if hot_groups.isEmpty():
+    if census.where("is_hot").isEmpty():
         return compute(rows, WindowedGroups())
     if census.where("NOT is_hot").isEmpty():
         return compute(rows, SplitGroups())
+    hot_groups = pin(census.where("is_hot"))
     ordinary = attach(marked, hot_groups, ["_group"], "left_anti").drop("_group")
     hot = stage(attach(marked, hot_groups, ["_group"], "left_semi").drop("_group"))
     return compute(ordinary, WindowedGroups()).unionByName(compute(hot, SplitGroups()))
@@ -85,6 +88,9 @@ class WindowedGroups(Groups):
     def reuse(self, rows):
         return rows
 
+    def lookup_for(self, rows, table, keys):
+        return table
+
     def with_totals(self, rows, keys, **aggregates):
         group = Window.partitionBy(*keys)
         return rows.withColumns({name: total.over(group) for name, total in aggregates.items()})
@@ -117,18 +123,13 @@ class SplitGroups(Groups):
     def reuse(self, rows):
         return stage(rows)
 
+    def lookup_for(self, rows, table, keys):
+        return pin(attach(table, pin(rows.select(*keys).distinct()), keys, "left_semi"))
+
     def with_totals(self, rows, keys, **aggregates):
         named = [total.alias(name) for name, total in aggregates.items()]
         totals = rows.groupBy(*keys).agg(F.count("*").alias("_rows"), *named)
-        if (small := try_broadcast(totals)) is not None:
-            return attach(rows, small, keys).drop("_rows")
-        # Fewer than n groups can each hold over an n-th of the rows. Those are looked up in
-        # place, and only the rows of the others, which spread evenly, go through a shuffle.
-        totals = stage(totals)
-        share = totals.agg(F.sum("_rows")).first()[0] / BROADCAST_ROWS.of(rows.sparkSession)
-        heavy = pin(totals.where(F.col("_rows") > share))
-        light = attach(attach(rows, heavy, keys, "left_anti"), totals, keys)
-        return attach(rows, heavy, keys, "inner").unionByName(light).drop("_rows")
+        return _attach_despite_skew(rows, totals, keys)
 
     def with_row_number(self, rows, keys, order, name):
         return numbering.with_row_number(rows, keys, order, name)
@@ -152,8 +153,8 @@ class SplitGroups(Groups):
         sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
         smaller = self.with_sum_before(counts, keys, [value], "_rows", "_smaller")
         rank = F.col("_smaller") / F.greatest(F.col("_size") - 1, F.lit(1))
-        ranks = attach(smaller, pin(sizes), keys).select(*keys, value, rank.alias(name))
-        return attach(rows, pin(ranks), [*keys, value])
+        ranks = attach(smaller, pin(sizes), keys).select(*keys, value, "_rows", rank.alias(name))
+        return _attach_despite_skew(rows, ranks, [*keys, value])
 
     def with_range_count(self, rows, keys, day, radius, name):
         # The window runs over one row per day, so the calendar bounds it.
@@ -174,11 +175,25 @@ def _census(marked: DataFrame) -> DataFrame:
     spark, group, size = marked.sparkSession, F.col("_group"), F.col("count")
     limit = HOT_GROUP_ROWS.of(spark)
     unless_small = F.when(size > min(limit, SMALL_GROUP_ROWS), group).alias("_group")
-    sizes = pin(marked.groupBy(group).count().groupBy(unless_small).agg(F.sum(size).alias("count")))
+    counted = marked.groupBy(group).count()
+    sizes = materialise(counted.groupBy(unless_small).agg(F.sum(size).alias("count")))
     if not sizes.where(group.isNotNull()).isEmpty():
         limit = min(limit, sizes.agg(F.sum(size)).first()[0] / SHUFFLE_PARTITIONS.of(spark))
     return sizes.select(group, (group.isNotNull() & (size > limit)).alias("is_hot"))
 
 
+def _attach_despite_skew(rows: DataFrame, totals: DataFrame, keys: Keys) -> DataFrame:
+    """Add ``totals``, which has a row for every key, with the key's number of rows in ``_rows``."""
+    if (small := if_small(totals)) is not None:
+        return attach(rows, F.broadcast(small), keys).drop("_rows")
+    # Fewer than n keys can each hold over an n-th of the rows. Those are looked up in place, and
+    # only the rows of the others, which spread evenly, go through a shuffle.
+    totals = stage(totals)
+    share = totals.agg(F.sum("_rows")).first()[0] / BROADCAST_ROWS.of(rows.sparkSession)
+    heavy = pin(totals.where(F.col("_rows") > share))
+    light = attach(attach(rows, heavy, keys, "left_anti"), totals, keys)
+    return attach(rows, heavy, keys, "inner").unionByName(light).drop("_rows")
+
+
 def _ordered(keys: Keys, order: Keys) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*numbering.ascending(order))

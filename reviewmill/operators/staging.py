@@ -63,20 +63,26 @@ def stage_for_fitting(rows: DataFrame) -> DataFrame:
     return stage(rows).coalesce(rows.sparkSession.sparkContext.defaultParallelism)
 
 
-def try_broadcast(rows: DataFrame) -> DataFrame | None:
-    """``rows`` evaluated and marked for broadcast, or ``None`` if they prove too large for it."""
+def if_small(rows: DataFrame) -> DataFrame | None:
+    """``rows`` evaluated into a local table, or ``None`` if they prove too large to broadcast."""
     spark = rows.sparkSession
     limit = BROADCAST_ROWS.of(spark)
     probe = rows.limit(limit + 1).toArrow()
     if probe.num_rows > limit or probe.nbytes > BROADCAST_BYTES:
         return None
-    return F.broadcast(spark.createDataFrame(probe, rows.schema))
+    return spark.createDataFrame(probe, rows.schema)
+
+
+def materialise(rows: DataFrame) -> DataFrame:
+    """Keep a summary for repeated use: in memory if it is small, staged if it is not."""
+    small = if_small(rows)
+    return stage(rows) if small is None else small
 
 
 def pin(rows: DataFrame) -> DataFrame:
     """Prepare the lookup side of a join: broadcast if it is small, staged if it is not."""
-    small = try_broadcast(rows)
-    return stage(rows) if small is None else small
+    small = if_small(rows)
+    return stage(rows) if small is None else F.broadcast(small)
 
 
 def small_table(spark: SparkSession, records: Sequence[Sequence], schema: str) -> DataFrame:

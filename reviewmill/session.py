@@ -20,6 +20,10 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a call site for every expression slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Spark renders the whole plan as text whenever it adapts it.
+    "spark.sql.ui.explainMode": "simple",
+    # A job has one user, so its sessions can share generated code and Python workers.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

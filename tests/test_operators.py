@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from reviewmill.operators.groups import SplitGroups, WindowedGroups, by_group_size
 from reviewmill.operators.quantiles import exact_quantiles
 from reviewmill.operators.staging import pin, scratch_path, scratch_scope, small_table, stage
-from reviewmill.operators.upsert import last_per_key, upsert
+from reviewmill.operators.upsert import upsert
 from reviewmill.settings import BROADCAST_ROWS, HOT_GROUP_ROWS
 from reviewmill.sources import filesystem
 from tests.support.compare import assert_rows, records
@@ -116,12 +116,13 @@ def test_quantiles_are_exact_however_values_cluster(spark, configure, crowded_ab
         np.testing.assert_allclose([row[name] for name in shares], wanted, rtol=4e-16)
 
 
-def test_upsert_updates_every_repeat_and_inserts_the_rest(spark):
+@pytest.mark.parametrize("hot_above", [1, 1000])
+def test_upsert_updates_every_repeat_and_inserts_the_rest(spark, configure, hot_above):
+    configure({HOT_GROUP_ROWS.key: hot_above})
     schema = "key string, version int"
     target = small_table(spark, [("a", 1), ("a", 2), ("b", 9), (None, 1), ("c", 1)], schema)
     source = small_table(spark, [("a", 3), ("a", 4), ("b", 5), (None, 2), ("d", 1)], schema)
-    newest = last_per_key(source, ["key"], ["version"])
-    merged = upsert(target, newest, ["key"], lambda new, old: new["version"] > old["version"])
+    merged = upsert(target, source, ["key"], ["version"], keep="last")
     assert sorted(map(tuple, merged.collect()), key=str) == [
         ("a", 4, "updated"),
         ("a", 4, "updated"),
