@@ -1,4 +1,7 @@
-"""Split CSV lines whose number of fields is unknown, which ``from_csv`` cannot do.
+"""Split CSV lines into however many fields they have.
+
+``from_csv`` needs their number in advance, and it drops spaces after a closing quote and halves
+doubled backslashes, whereas bronze keeps fields as they were delivered.
 
 Senders mix two ways of writing a quote inside a quoted field. Deliveries are first read with
 backslash escapes; lines that come out wrong are read again with doubled quotes. Both patterns

@@ -21,19 +21,19 @@ def describe(
     statistics: Statistics,
     quantiles: Mapping[str, float] | None = None,
 ) -> DataFrame:
-    """One row per group and ``feature_name``, with its ``statistics`` and exact ``quantiles``."""
-    group = [*keys, NAME]
+    """One row per group and ``feature_name``, with its ``statistics`` and exact ``quantiles``.
 
-    def by_name(wide: DataFrame) -> DataFrame:
-        long = wide.unpivot(list(keys), list(columns), NAME, "value")
-        return long.withColumn("value", F.col("value").cast("double"))
+    Until the end a column goes by its position, which is cheaper to group by than its name.
+    """
+    group = [*keys, NAME]
+    values = F.posexplode(F.array(*columns).cast("array<double>")).alias(NAME, "value")
 
     def exact_quantiles(wide: DataFrame, groups: Groups) -> DataFrame:
-        return groups.quantiles(by_name(wide), group, "value", quantiles)
+        return groups.quantiles(wide.select(*keys, values), group, "value", quantiles)
 
     aggregates = [value.alias(name) for name, value in statistics(F.col("value")).items()]
-    described = by_name(rows).groupBy(*group).agg(*aggregates)
-    if not quantiles:
-        return described
-    found = by_group_size(rows.select(*keys, *columns), keys, exact_quantiles)
-    return attach(described, found, group)
+    described = rows.select(*keys, values).groupBy(*group).agg(*aggregates)
+    if quantiles:
+        found = by_group_size(rows.select(*keys, *columns), keys, exact_quantiles)
+        described = attach(described, found, group)
+    return described.withColumn(NAME, F.lit(list(columns))[F.col(NAME)])

@@ -8,6 +8,7 @@ from reviewmill.features import characters, sentiment, style, temporal, vocabula
 from reviewmill.features.base import KEY, LANGUAGE, annotate
 from reviewmill.functions.numeric import percent
 from reviewmill.ml.matrix import FEATURES
+from reviewmill.operators.concurrency import in_parallel
 from reviewmill.operators.describe import QUARTILES, describe
 from reviewmill.operators.joins import union_all
 
@@ -32,13 +33,17 @@ def temporal_summary(features: DataFrame) -> DataFrame:
 def advanced_summary(reviews: DataFrame, annotations: DataFrame) -> DataFrame:
     """Null share, level and spread of eight features, each summed up where it is computed."""
     own = reviews.transform(characters.measure).transform(style.measure_overlap)
+    by_product = {
+        temporal.BURST: temporal.review_bursts,
+        vocabulary.OVERLAP: vocabulary.vocabulary_overlap,
+        vocabulary.NOVELTY: vocabulary.tfidf_novelty,
+        vocabulary.EXPANSION: vocabulary.vocabulary_expansion,
+    }
+    built = in_parallel(reviews.sparkSession, lambda build: build(reviews), by_product.values())
     parts = [
         (own, [*characters.MEASURES, "title_word_coverage"]),
         (sentiment.score_arc(annotate(reviews, annotations)), ["sentiment_arc"]),
-        (temporal.review_bursts(reviews), [temporal.BURST]),
-        (vocabulary.vocabulary_overlap(reviews), [vocabulary.OVERLAP]),
-        (vocabulary.tfidf_novelty(reviews), [vocabulary.NOVELTY]),
-        (vocabulary.vocabulary_expansion(reviews), [vocabulary.EXPANSION]),
+        *[(rows, [name]) for name, rows in zip(by_product, built)],
     ]
 
     def statistics(value: Column) -> dict[str, Column]:

@@ -9,6 +9,7 @@ from reviewmill.features import context, embeddings, evidence, lexical, specific
 from reviewmill.features.base import CATEGORY, KEY, LANGUAGE, PRODUCT, with_body
 from reviewmill.features.wide import measure_reviews
 from reviewmill.ml.matrix import INTERACTIONS
+from reviewmill.operators.concurrency import side_by_side
 from reviewmill.operators.describe import NAME
 from reviewmill.operators.groups import by_group_size
 from reviewmill.operators.staging import stage
@@ -57,11 +58,12 @@ def text_profile(reviews: DataFrame, annotations: DataFrame) -> DataFrame:
 
 def product_profile(reviews: DataFrame) -> DataFrame:
     """Novelty and product popularity per label."""
-    features = (
-        reviews.select(KEY, "label")
-        .join(context.context_features(reviews), KEY)
-        .join(vocabulary.novelty_features(reviews), KEY, "left")
+    popularity, novelty = side_by_side(
+        reviews.sparkSession,
+        lambda: context.context_features(reviews),
+        lambda: vocabulary.novelty_features(reviews),
     )
+    features = reviews.select(KEY, "label").join(popularity, KEY).join(novelty, KEY, "left")
     means = {
         "avg_novelty": (vocabulary.NOVELTY, 3),
         "avg_rank_novelty": (vocabulary.NOVELTY_RANK, 3),
