@@ -1,4 +1,4 @@
-"""The size limits that choose between ways of running a job. Results never depend on them.
+"""The size limits that choose between two ways of computing the same thing.
 
 Each is a Spark setting, so it can be changed with ``--conf`` or ``spark.conf.set``.
 """
