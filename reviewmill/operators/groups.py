@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from reviewmill.operators import numbering
 from reviewmill.operators.joins import attach
 from reviewmill.operators.quantiles import exact_quantiles
-from reviewmill.operators.staging import if_small, materialise, pin, stage
+from reviewmill.operators.staging import pin, stage, stage_measured
 from reviewmill.settings import BROADCAST_ROWS, HOT_GROUP_ROWS, SHUFFLE_PARTITIONS
 
 # Up to this size, a group is done sooner in one task than it could be split.
@@ -176,7 +176,7 @@ def _census(marked: DataFrame) -> DataFrame:
     limit = HOT_GROUP_ROWS.of(spark)
     unless_small = F.when(size > min(limit, SMALL_GROUP_ROWS), group).alias("_group")
     counted = marked.groupBy(group).count()
-    sizes = materialise(counted.groupBy(unless_small).agg(F.sum(size).alias("count")))
+    sizes = stage(counted.groupBy(unless_small).agg(F.sum(size).alias("count")))
     if not sizes.where(group.isNotNull()).isEmpty():
         limit = min(limit, sizes.agg(F.sum(size)).first()[0] / SHUFFLE_PARTITIONS.of(spark))
     return sizes.select(group, (group.isNotNull() & (size > limit)).alias("is_hot"))
@@ -184,11 +184,12 @@ def _census(marked: DataFrame) -> DataFrame:
 
 def _attach_despite_skew(rows: DataFrame, totals: DataFrame, keys: Keys) -> DataFrame:
     """Add ``totals``, which has a row for every key, with the key's number of rows in ``_rows``."""
-    if (small := if_small(totals)) is not None:
-        return attach(rows, F.broadcast(small), keys).drop("_rows")
+    staged = stage_measured(totals)
+    totals = staged.rows
+    if staged.is_small:
+        return attach(rows, F.broadcast(totals), keys).drop("_rows")
     # Fewer than n keys can each hold over an n-th of the rows. Those are looked up in place, and
     # only the rows of the others, which spread evenly, go through a shuffle.
-    totals = stage(totals)
     share = totals.agg(F.sum("_rows")).first()[0] / BROADCAST_ROWS.of(rows.sparkSession)
     heavy = pin(totals.where(F.col("_rows") > share))
     light = attach(attach(rows, heavy, keys, "left_anti"), totals, keys)

@@ -5,9 +5,11 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from math import ceil
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -16,12 +18,29 @@ from reviewmill.settings import BROADCAST_ROWS
 from reviewmill.sources import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-BROADCAST_BYTES = 32 * 1024 * 1024
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Both are sizes of Parquet files, which take several times as much room in memory.
+BROADCAST_BYTES = 16 * 1024 * 1024
+FITTING_TASK_BYTES = 256 * 1024 * 1024
 
 _run_folders: dict[tuple[str, str | None], str] = {}
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
+class Staged(NamedTuple):
+    """A scratch table with its number of rows and its size in bytes."""
+
+    rows: DataFrame
+    row_count: int
+    size: int
+
+    @property
+    def is_small(self) -> bool:
+        """Whether it may be broadcast."""
+        limit = BROADCAST_ROWS.of(self.rows.sparkSession)
+        return self.row_count <= limit and self.size <= BROADCAST_BYTES
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new path in the cluster's shared folder, which lasts until the application ends."""
     return f"{_scope.get() or _run_folder(spark)}/{label}-{uuid.uuid4().hex}"
@@ -52,37 +71,27 @@ def stage(rows: DataFrame) -> DataFrame:
     This cuts the lineage like a checkpoint; in addition, later scans read only the columns they
     need and the planner knows the true size when it chooses a join.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "stage")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
-def stage_for_fitting(rows: DataFrame) -> DataFrame:
-    """``stage`` with one task per core, for passes in which each task emits a model-sized sum."""
-    return stage(rows).coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+    return _write_and_read(rows, scratch_path(rows.sparkSession, "stage"))
 
 
-def if_small(rows: DataFrame) -> DataFrame | None:
-    """``rows`` evaluated into a local table, or ``None`` if they prove too large to broadcast."""
-    spark = rows.sparkSession
-    limit = BROADCAST_ROWS.of(spark)
-    probe = rows.limit(limit + 1).toArrow()
-    if probe.num_rows > limit or probe.nbytes > BROADCAST_BYTES:
-        return None
-    return spark.createDataFrame(probe, rows.schema)
+def stage_measured(rows: DataFrame) -> Staged:
+    """``stage``, with the rows counted during the write and the bytes taken from the files."""
+    spark, written = rows.sparkSession, Observation()
+    path = scratch_path(spark, "stage")
+    staged = _write_and_read(rows.observe(written, F.count("*").alias("rows")), path)
+    return Staged(staged, written.get["rows"], filesystem.size_in_bytes(spark, path))
 
 
-def materialise(rows: DataFrame) -> DataFrame:
-    """Keep a summary for repeated use: in memory if it is small, staged if it is not."""
-    small = if_small(rows)
-    return stage(rows) if small is None else small
+def stage_for_fitting(rows: DataFrame) -> DataFrame:
+    """``stage`` in few tasks of bounded size, for passes in which each emits a model-sized sum."""
+    staged, cores = stage_measured(rows), rows.sparkSession.sparkContext.defaultParallelism
+    return staged.rows.coalesce(max(cores, ceil(staged.size / FITTING_TASK_BYTES)))
 
 
 def pin(rows: DataFrame) -> DataFrame:
-    """Prepare the lookup side of a join: broadcast if it is small, staged if it is not."""
-    small = if_small(rows)
-    return stage(rows) if small is None else F.broadcast(small)
+    """Evaluate the lookup side of a join once, and broadcast it if it proves to be small."""
+    staged = stage_measured(rows)
+    return F.broadcast(staged.rows) if staged.is_small else staged.rows
 
 
 def small_table(spark: SparkSession, records: Sequence[Sequence], schema: str) -> DataFrame:
@@ -92,6 +101,27 @@ def small_table(spark: SparkSession, records: Sequence[Sequence], schema: str) -
     return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)), struct)
 
 
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    """Nothing can need the shuffles behind a written table, so their disk space is freed."""
+    spark = rows.sparkSession
+    with _shuffles_released(spark):
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def _shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Leaves the setting alone if the user, or a write in another thread, has made it."""
+    is_ours = spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) is None
+    if is_ours:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        if is_ours:
+            spark.conf.unset(SHUFFLE_CLEANUP_SETTING)
+
+
 def _run_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
