@@ -1,15 +1,18 @@
 """Reading the id and text of a documents table, and applying verdicts to it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewmill.operators.staging import pin
 
 
+def whole_text() -> Column:
+    """``text``, which is empty where it was null and has U+FFFD for bytes that are not UTF-8."""
+    return F.make_valid_utf8(F.coalesce(F.col("text"), F.lit(""))).alias("text")
+
+
 def id_and_text(documents: DataFrame) -> DataFrame:
-    """A null text becomes empty, and bytes that are not UTF-8 become U+FFFD."""
-    text = F.make_valid_utf8(F.coalesce(F.col("text"), F.lit(""))).alias("text")
-    return documents.select(F.col("doc_id").cast("long"), text)
+    return documents.select(F.col("doc_id").cast("long"), whole_text())
 
 
 def identified_texts(documents: DataFrame) -> DataFrame:
