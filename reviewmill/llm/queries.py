@@ -1,30 +1,56 @@
 """Named queries: each applies one operator to a whole table and condenses what it returns."""
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewmill.errors import MissingInputError
-from reviewmill.llm.bpe import BytePairCodec
+from reviewmill.llm import recipes
 from reviewmill.llm.near_duplicates import Similarity, find_near_duplicates
+from reviewmill.llm.nn_descent import find_similar_vectors
 from reviewmill.llm.repeated_passages import remove_repeated_passages
 from reviewmill.llm.secret_scan import PATTERN_RULES, scan_secrets
+from reviewmill.llm.suffix_tree import SuffixTree
 from reviewmill.llm.token_store import TokenStore
+from reviewmill.llm.top_k import quantised, search_top_k
 from reviewmill.operators.staging import scratch_path
 from reviewmill.sources.tables import read_spread, read_table
 
-TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
-STORE_TOKENIZER = "byte_bpe_50k.json"
-MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
-END_ID = 2
 
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the vectors of each label that have a cosine of 0.93, and keep the first of each."""
+    return find_similar_vectors(read_table(spark, folder, "embeddings"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Judge every document's quality and civility by its text, its source and its language."""
+    documents = read_spread(spark, folder, "documents")
+    return recipes.quality_verdicts(documents, read_table(spark, folder, "labels"))
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """List each document once per epoch in which the standard mixture takes it."""
+    return recipes.standard_mixture(read_spread(spark, folder, "documents"))
 
-def tokenizer_file(name: str, folder: str | None = None) -> str:
-    """The path of a vocabulary in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
-    if not (folder := folder or os.environ.get(TOKENIZER_FOLDER_VARIABLE)):
-        raise MissingInputError(f"Set {TOKENIZER_FOLDER_VARIABLE} to the folder that holds {name}")
-    return os.path.join(folder, name)
+
+def highest_inner_products(spark: SparkSession, folder: str) -> DataFrame:
+    """For every twentieth vector, find the twenty others with the highest quantised product."""
+    vectors = quantised(read_table(spark, folder, "embeddings"), scale=64)
+    return search_top_k(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Learn a suffix tree from six sevenths of the documents, and score all of them with it."""
+    documents = read_spread(spark, folder, "documents")
+    is_held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    tree = SuffixTree.fit(documents.where(~is_held_out))
+    return tree.score(documents).select(
+        "doc_id",
+        is_held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(tree.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
 
 
 def token_store_checksums(
@@ -32,8 +58,8 @@ def token_store_checksums(
 ) -> DataFrame:
     """Write all documents as token shards, then fetch each through the index and checksum it."""
     documents = read_table(spark, folder, "documents")
-    tokenizer = tokenizer_file(STORE_TOKENIZER, tokenizers)
-    store = TokenStore.write(documents, scratch_path(spark, "tokens"), tokenizer, END_ID)
+    tokenizer = recipes.tokenizer_file(recipes.STORE_TOKENIZER, tokenizers)
+    store = TokenStore.write(documents, scratch_path(spark, "tokens"), tokenizer, recipes.END_ID)
     checksum = F.crc32("ids").alias("ids_crc32")
     return store.fetch(documents).select("doc_id", "start", "n_tokens", checksum)
 
@@ -64,7 +90,7 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
 
 def byte_pair_digests(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Encode every document with the multilingual vocabulary, decode it again and digest both."""
-    codec = BytePairCodec(spark, tokenizer_file(MULTILINGUAL_RANKS, tokenizers))
+    codec = recipes.multilingual_codec(spark, tokenizers)
     return codec.encode(read_spread(spark, folder, "documents"), with_decoded=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

@@ -8,7 +8,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from reviewmill.llm import queries
+from reviewmill.llm import queries, recipes
 from reviewmill.llm.bpe import SPLIT_PATTERN, BytePairCodec, parse_ranks
 from reviewmill.llm.transducer import StreamDecoder, Transducer
 from reviewmill.llm.word_cache import WIDE_SPACES
@@ -21,7 +21,7 @@ SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
 
 @pytest.fixture(scope="module")
 def ranks() -> dict[bytes, int]:
-    return parse_ranks(Path(queries.tokenizer_file(queries.MULTILINGUAL_RANKS)).read_bytes())
+    return parse_ranks(Path(recipes.tokenizer_file(recipes.MULTILINGUAL_RANKS)).read_bytes())
 
 
 @pytest.fixture(scope="module")
@@ -31,7 +31,7 @@ def library(ranks) -> tiktoken.Encoding:
 
 @pytest.fixture(scope="module")
 def codec(spark) -> BytePairCodec:
-    return BytePairCodec(spark, queries.tokenizer_file(queries.MULTILINGUAL_RANKS))
+    return BytePairCodec(spark, recipes.tokenizer_file(recipes.MULTILINGUAL_RANKS))
 
 
 def encoding(ranks: dict[bytes, int]) -> tiktoken.Encoding:

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from reviewmill.errors import MissingInputError
-from reviewmill.llm import queries
+from reviewmill.llm import queries, recipes
 from reviewmill.llm.perfect_hash import buckets_of, find_pilots, slots_of
 from reviewmill.llm.token_store import TokenStore
 from reviewmill.operators.staging import small_table
@@ -20,7 +20,7 @@ from tests.support.compare import assert_rows, records, stored
 
 @pytest.fixture(scope="module")
 def tokenizer_path() -> str:
-    return queries.tokenizer_file(queries.STORE_TOKENIZER)
+    return recipes.tokenizer_file(recipes.STORE_TOKENIZER)
 
 
 def by_library(rows: list[dict], path: str, end_id: int) -> list[dict]:
@@ -50,12 +50,12 @@ def test_the_sample_corpus_reads_back_as_the_library_encodes_it(spark, sample_ta
 
 @pytest.mark.parametrize(
     ("name", "end_id", "id_type"),
-    [(queries.STORE_TOKENIZER, 2, "<u2"), ("word_bpe_49k.json", 70_000, "<u4")],
+    [(recipes.STORE_TOKENIZER, 2, "<u2"), ("word_bpe_49k.json", 70_000, "<u4")],
 )
 def test_awkward_documents_are_stored_in_order_and_found_by_key(
     spark, awkward, awkward_rows, tmp_path, name, end_id, id_type
 ):
-    path, folder = queries.tokenizer_file(name), tmp_path / "token store"
+    path, folder = recipes.tokenizer_file(name), tmp_path / "token store"
     expected = by_library(awkward_rows, path, end_id)
     TokenStore.write(awkward, str(folder), path, end_id)
     # What a lost task would leave behind.
