@@ -16,7 +16,7 @@ from reviewmill.features import (
     temporal,
     vocabulary,
 )
-from reviewmill.features.base import KEY, body, with_body
+from reviewmill.features.base import KEY, with_body
 from reviewmill.sources.tables import read_spread, read_table
 
 
@@ -108,11 +108,7 @@ def dominant_script_share(spark: SparkSession, folder: str) -> DataFrame:
 
 def whole_body_character_signals(spark: SparkSession, folder: str) -> DataFrame:
     """Entropy and script share over whole bodies, to catch filler behind a genuine opening."""
-    return _texts(spark, folder).select(
-        KEY,
-        characters.trigram_entropy(body()).alias("trigram_entropy"),
-        characters.dominant_script_share(body()).alias("dominant_script_share"),
-    )
+    return characters.measure(_texts(spark, folder)).select(KEY, *characters.WHOLE_BODY_MEASURES)
 
 
 def advanced_features(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ spread one group over the whole cluster. A computation is written once, against
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -61,22 +61,49 @@ class Groups(Protocol):
         """One row per group that has values, with its exact, linearly interpolated quantiles."""
 
 
+class Census(NamedTuple):
+    """The hashes of a table's hot groups, if it has any, and whether it has other groups too."""
+
+    hot_groups: DataFrame | None
+    has_ordinary: bool
+
+
+def take_census(rows: DataFrame, keys: Keys, weight: Column | None = None) -> Census:
+    """Find the groups with more than a task's fair share of the rows, or ``HOT_GROUP_ROWS``.
+
+    ``weight`` says for how many rows each counts, where some cause more work than others.
+    """
+    spark, size = rows.sparkSession, F.col("size")
+    limit = HOT_GROUP_ROWS.of(spark)
+    total = F.count("*") if weight is None else F.sum(weight)
+    counted = rows.groupBy(_group_hash(keys)).agg(total.alias("size"))
+    # All small groups fold into one row with a null hash.
+    unless_small = F.when(size > min(limit, SMALL_GROUP_ROWS), F.col("_group")).alias("_group")
+    sizes = stage(counted.groupBy(unless_small).agg(F.sum(size).alias("size")))
+    own_size = F.when(F.col("_group").isNotNull(), size).otherwise(0)
+    whole, smallest, largest = sizes.agg(F.sum(size), F.min(own_size), F.max(own_size)).first()
+    if not whole or largest <= (limit := min(limit, whole / SHUFFLE_PARTITIONS.of(spark))):
+        return Census(None, True)
+    return Census(pin(sizes.where(own_size > limit).select("_group")), smallest <= limit)
+
+
 def by_group_size(
-    rows: DataFrame, keys: Keys, compute: Callable[[DataFrame, Groups], DataFrame]
+    rows: DataFrame,
+    keys: Keys,
+    compute: Callable[[DataFrame, Groups], DataFrame],
+    census: Census | None = None,
 ) -> DataFrame:
     """Apply ``compute`` to the ordinary and to the hot groups of ``rows`` and unite the results.
 
-    A group is hot if it has more than a task's fair share of the rows, or ``HOT_GROUP_ROWS``.
     ``compute`` may group by ``keys`` or by anything finer; without keys the table is one group.
     ``rows`` is read more than once, so it should be a scan or a staged table.
     """
-    marked = rows.withColumn("_group", F.xxhash64(F.lit(0), *keys))
-    census = _census(marked)
-    if census.where("is_hot").isEmpty():
+    hot_groups, has_ordinary = census or take_census(rows, keys)
+    if hot_groups is None:
         return compute(rows, WindowedGroups())
-    if census.where("NOT is_hot").isEmpty():
+    if not has_ordinary:
         return compute(rows, SplitGroups())
-    hot_groups = pin(census.where("is_hot"))
+    marked = rows.select("*", _group_hash(keys))
     ordinary = attach(marked, hot_groups, ["_group"], "left_anti").drop("_group")
     hot = stage(attach(marked, hot_groups, ["_group"], "left_semi").drop("_group"))
     return compute(ordinary, WindowedGroups()).unionByName(compute(hot, SplitGroups()))
@@ -170,16 +197,8 @@ class SplitGroups(Groups):
         return exact_quantiles(rows, keys, value, probabilities)
 
 
-def _census(marked: DataFrame) -> DataFrame:
-    """Whether each ``_group`` ``is_hot``. All small groups fold into one row with a null group."""
-    spark, group, size = marked.sparkSession, F.col("_group"), F.col("count")
-    limit = HOT_GROUP_ROWS.of(spark)
-    unless_small = F.when(size > min(limit, SMALL_GROUP_ROWS), group).alias("_group")
-    counted = marked.groupBy(group).count()
-    sizes = stage(counted.groupBy(unless_small).agg(F.sum(size).alias("count")))
-    if not sizes.where(group.isNotNull()).isEmpty():
-        limit = min(limit, sizes.agg(F.sum(size)).first()[0] / SHUFFLE_PARTITIONS.of(spark))
-    return sizes.select(group, (group.isNotNull() & (size > limit)).alias("is_hot"))
+def _group_hash(keys: Keys) -> Column:
+    return F.xxhash64(F.lit(0), *keys).alias("_group")
 
 
 def _attach_despite_skew(rows: DataFrame, totals: DataFrame, keys: Keys) -> DataFrame:
