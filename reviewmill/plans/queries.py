@@ -1,39 +1,44 @@
 """Named queries that run whole jobs on the tables in a folder, in a lake of their own."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewmill.cleaning.rules import SILVER_COLUMNS
 from reviewmill.features import wide
+from reviewmill.ml.tuning import DRAWS
 from reviewmill.operators.staging import scratch_path
 from reviewmill.plans.bronze import CONTENT_COLUMNS, Bronze, run_bronze
 from reviewmill.plans.enrich import ModelSources
-from reviewmill.plans.gold import read_enriched, run_gold
+from reviewmill.plans.gold import audit_gold, gold_snapshots, read_enriched, run_gold
 from reviewmill.plans.silver import Silver
 from reviewmill.plans.steps import Steps, etl_steps, learning_steps, run_steps
 from reviewmill.plans.training import ModelRuns
+from reviewmill.sources.catalog import lasting_path
 from reviewmill.sources.deliveries import restore_deliveries
 from reviewmill.sources.dimensions import parse_dimensions, restore_dimensions
-from reviewmill.sources.snapshots import latest_rows
+from reviewmill.sources.snapshots import latest_features
 from reviewmill.sources.tables import read_spread, read_table
 
 
 def bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Land the archived deliveries as files, load them one by one and read the tables back."""
-    bronze = run_bronze(spark, _land_deliveries(spark, folder), scratch_path(spark, "lake"))
+    bronze = run_bronze(spark, _land_deliveries(spark, folder), lasting_path(spark, "lake"))
     return bronze.read().select(*CONTENT_COLUMNS)
 
 
 def bronze_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the delivered lines into the existing bronze rows, saying what became of each row."""
-    bronze = _existing_bronze(spark, folder)
+    bronze = _existing_bronze(spark, folder, scratch_path(spark, "lake"))
     bronze.load_lines(read_table(spark, folder, "review_lines"))
-    bronze.table.compact()
     return bronze.read().select(*CONTENT_COLUMNS, "merge_action")
 
 
 def bronze_publish_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Publish each split of the existing bronze rows as a table; count all and corrupt rows."""
-    return _existing_bronze(spark, folder).publish()
+    bronze = _existing_bronze(spark, folder, lasting_path(spark, "lake"))
+    bronze.publish()
+    return bronze.published_counts()
 
 
 def silver_clean(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,7 +51,7 @@ def silver_clean(spark: SparkSession, folder: str) -> DataFrame:
 
 def etl_run(spark: SparkSession, folder: str) -> DataFrame:
     """Take the archived deliveries through bronze and silver, and read the clean reviews back."""
-    lake = scratch_path(spark, "lake")
+    lake = lasting_path(spark, "lake")
     run_steps(_etl_from_archive(spark, folder, lake)).raise_on_failure()
     return Silver(spark, lake).read().select(*SILVER_COLUMNS).drop("line_number")
 
@@ -63,25 +68,32 @@ def gold_feature_build(spark: SparkSession, folder: str) -> DataFrame:
 
 def gold_table_export(spark: SparkSession, folder: str) -> DataFrame:
     """Run the gold job, which exports and publishes all feature tables, and list their sizes."""
-    return run_gold(spark, folder, scratch_path(spark, "lake"))
+    return run_gold(spark, folder, lasting_path(spark, "lake"))
+
+
+def gold_snapshot_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the model-ready table and audit its orphan keys, splits, class balance and nulls."""
+    lake = scratch_path(spark, "lake")
+    gold_snapshots(spark, lake).export(gold_feature_build(spark, folder), datetime.now(UTC).date())
+    return audit_gold(spark, lake)
 
 
-def model_train_and_score(spark: SparkSession, folder: str) -> DataFrame:
+def model_train_and_score(spark: SparkSession, folder: str, draws: int = DRAWS) -> DataFrame:
     """Tune and fit boosted trees on the latest snapshot; read back the held-out predictions."""
     runs = ModelRuns(spark, scratch_path(spark, "lake"))
-    runs.train(latest_rows(read_table(spark, folder, "feature_snapshots")))
+    runs.train(latest_features(spark, folder), draws)
     return runs.predictions()
 
 
-def raw_files_to_predictions(spark: SparkSession, folder: str) -> DataFrame:
+def raw_files_to_predictions(spark: SparkSession, folder: str, draws: int = DRAWS) -> DataFrame:
     """Run every job in order, from the archived deliveries to the held-out predictions.
 
     The folder's annotated silver reviews serve only to teach the language and sentiment models.
     """
-    lake = scratch_path(spark, "lake")
+    lake = lasting_path(spark, "lake")
     steps = {
         **_etl_from_archive(spark, folder, lake),
-        **learning_steps(spark, ModelSources(folder), lake),
+        **learning_steps(spark, ModelSources(folder), lake, draws),
     }
     run_steps(steps).raise_on_failure()
     return ModelRuns(spark, lake).predictions()
@@ -100,7 +112,7 @@ def _etl_from_archive(spark: SparkSession, folder: str, lake: str) -> Steps:
     return etl_steps(spark, _land_deliveries(spark, folder), dimensions, lake)
 
 
-def _existing_bronze(spark: SparkSession, folder: str) -> Bronze:
-    bronze = Bronze(spark, scratch_path(spark, "lake"))
+def _existing_bronze(spark: SparkSession, folder: str, lake: str) -> Bronze:
+    bronze = Bronze(spark, lake)
     bronze.replace(read_table(spark, folder, "bronze_reviews"))
     return bronze

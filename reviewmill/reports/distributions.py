@@ -11,6 +11,7 @@ from reviewmill.ml.matrix import FEATURES
 from reviewmill.operators.concurrency import in_parallel
 from reviewmill.operators.describe import QUARTILES, describe
 from reviewmill.operators.joins import union_all
+from reviewmill.operators.staging import small_table
 
 COUNTED_COLUMNS = ("dataset_split", LANGUAGE, "body_sentiment_label")
 TOP_VALUES = 10
@@ -56,7 +57,10 @@ def advanced_summary(reviews: DataFrame, annotations: DataFrame) -> DataFrame:
             "max_value": F.max(value),
         }
 
-    return union_all(describe(rows, [], columns, statistics) for rows, columns in parts)
+    described = union_all(describe(rows, [], columns, statistics) for rows, columns in parts)
+    names = [(name,) for _, columns in parts for name in columns]
+    every_feature = small_table(reviews.sparkSession, names, "feature_name string")
+    return every_feature.join(described, "feature_name", "left").fillna({"row_count": 0})
 
 
 def value_counts(reviews: DataFrame, annotations: DataFrame, top: int = TOP_VALUES) -> DataFrame:

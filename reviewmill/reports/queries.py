@@ -9,7 +9,7 @@ from reviewmill.operators.staging import stage
 from reviewmill.reports import distributions, missing, profiles, quality
 from reviewmill.schema import is_train
 from reviewmill.sources.dimensions import parse_dimensions
-from reviewmill.sources.snapshots import latest_rows
+from reviewmill.sources.snapshots import latest_features
 from reviewmill.sources.tables import read_spread, read_table
 
 
@@ -83,27 +83,27 @@ def review_value_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def class_balance(spark: SparkSession, folder: str) -> DataFrame:
     """The share of true, false and unlabelled rows in the latest feature snapshot."""
-    return distributions.class_balance(_snapshot(spark, folder))
+    return distributions.class_balance(latest_features(spark, folder))
 
 
 def feature_null_rates(spark: SparkSession, folder: str) -> DataFrame:
     """The columns of the latest feature snapshot that have nulls, worst first."""
-    return missing.null_rates(_snapshot(spark, folder))
+    return missing.null_rates(latest_features(spark, folder))
 
 
 def feature_describe(spark: SparkSession, folder: str) -> DataFrame:
     """Counts, mean, spread and exact quartiles of every model feature."""
-    return distributions.describe_features(feature_matrix(_snapshot(spark, folder)))
+    return distributions.describe_features(feature_matrix(latest_features(spark, folder)))
 
 
 def approx_feature_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated quartiles of every model feature, from one pass."""
-    return distributions.estimate_quartiles(feature_matrix(_snapshot(spark, folder)))
+    return distributions.estimate_quartiles(feature_matrix(latest_features(spark, folder)))
 
 
 def interaction_means_by_label(spark: SparkSession, folder: str) -> DataFrame:
     """The means of the three interaction features in the two label classes."""
-    return profiles.interaction_means(feature_matrix(_snapshot(spark, folder)))
+    return profiles.interaction_means(feature_matrix(latest_features(spark, folder)))
 
 
 def _cleaning_report(spark: SparkSession, folder: str) -> quality.CleaningReport:
@@ -119,7 +119,3 @@ def _reviews(spark: SparkSession, folder: str) -> DataFrame:
 
 def _annotations(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "review_annotations")
-
-
-def _snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    return latest_rows(read_table(spark, folder, "feature_snapshots"))

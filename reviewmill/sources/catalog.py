@@ -14,6 +14,7 @@ from reviewmill.sources import filesystem
 log = logging.getLogger(__name__)
 
 NAMESPACES = ("bronze", "silver", "gold")
+PUBLISH_SETTING = "spark.reviewmill.publishDir"
 
 
 def create_namespaces(spark: SparkSession, namespaces: Sequence[str] = NAMESPACES) -> None:
@@ -21,19 +22,37 @@ def create_namespaces(spark: SparkSession, namespaces: Sequence[str] = NAMESPACE
         spark.sql("CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:name)", {"name": namespace})
 
 
+def lasting_path(spark: SparkSession, label: str) -> str:
+    """A new path for data that will be published, and so must outlast the application."""
+    default = f"{spark.conf.get('spark.sql.warehouse.dir')}/reviewmill"
+    return f"{spark.conf.get(PUBLISH_SETTING, default)}/{label}-{uuid.uuid4().hex}"
+
+
 def publish_folder(spark: SparkSession, name: str, folder: str, schema: StructType) -> None:
     """Point ``namespace.table`` at Parquet files that are already written; nothing is copied.
 
-    A managed table of that name is renamed, because dropping it would delete its files.
+    If the columns are unchanged, the name stays readable throughout.
     """
-    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "MANAGED":
-        kept = f"{name}_replaced_{uuid.uuid4().hex[:8]}"
-        spark.sql("ALTER TABLE IDENTIFIER(?) RENAME TO IDENTIFIER(?)", [name, kept])
-        log.warning("The managed table %s is now called %s", name, kept)
-    create_namespaces(spark, [name.rpartition(".")[0]])
     filesystem.make_folder(spark, folder)
-    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": name})
-    spark.catalog.createTable(name, filesystem.qualified(spark, folder), "parquet", schema)
+    location = filesystem.qualified(spark, folder)
+    is_external = _kind_of(spark, name) == "EXTERNAL"
+    if is_external and spark.table(name).schema.simpleString() == schema.simpleString():
+        spark.sql("ALTER TABLE IDENTIFIER(?) SET LOCATION ?", [name, location])
+        spark.catalog.refreshTable(name)
+    else:
+        _vacate(spark, name)
+        spark.catalog.createTable(name, location, "parquet", schema)
+
+
+def publish_view(spark: SparkSession, name: str, query: str) -> None:
+    """Make ``namespace.table`` a view; one that exists already is replaced in a single step."""
+    if _kind_of(spark, name) != "VIEW":
+        _vacate(spark, name)
+    spark.sql(f"CREATE OR REPLACE VIEW {'.'.join(map(quoted, name.split('.')))} AS {query}")
+
+
+def quoted(identifier: str) -> str:
+    return f"`{identifier.replace('`', '``')}`"
 
 
 def publish_rows(rows: DataFrame, name: str, folder: str) -> None:
@@ -55,3 +74,18 @@ def describe_tables(spark: SparkSession, names: Sequence[str]) -> DataFrame:
         )
 
     return union_all(describe(name) for name in names)
+
+
+def _kind_of(spark: SparkSession, name: str) -> str | None:
+    return spark.catalog.getTable(name).tableType if spark.catalog.tableExists(name) else None
+
+
+def _vacate(spark: SparkSession, name: str) -> None:
+    """Free a name. A managed table is renamed, because dropping it would delete its files."""
+    create_namespaces(spark, [name.rpartition(".")[0]])
+    if (kind := _kind_of(spark, name)) == "MANAGED":
+        kept = f"{name}_replaced_{uuid.uuid4().hex[:8]}"
+        spark.sql("ALTER TABLE IDENTIFIER(?) RENAME TO IDENTIFIER(?)", [name, kept])
+        log.warning("The managed table %s is now called %s", name, kept)
+    elif kind:
+        spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} IDENTIFIER(?)", [name])

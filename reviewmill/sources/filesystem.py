@@ -3,6 +3,7 @@
 from datetime import UTC, datetime
 from typing import NamedTuple
 
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import SparkSession
 
 
@@ -29,6 +30,14 @@ def qualified(spark: SparkSession, path: str) -> str:
     return resolve(spark, path)[1].toString()
 
 
+def in_task(qualified_path: str) -> tuple[FileSystem, str]:
+    """Python tasks have no Hadoop, so they reach a ``qualified`` path through Arrow."""
+    scheme, _, rest = qualified_path.partition(":")
+    if scheme == "file":
+        return LocalFileSystem(), rest
+    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")
+
+
 def absolute(spark: SparkSession, path: str) -> str:
     """The path from the root of its file system, without scheme or host."""
     return resolve(spark, path)[1].toUri().getPath()

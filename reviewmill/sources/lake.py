@@ -13,6 +13,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewmill.errors import MissingInputError
+from reviewmill.operators.joins import union_all
 from reviewmill.operators.staging import small_table
 from reviewmill.sources import filesystem
 
@@ -24,6 +25,9 @@ MARKER = "_COMMITTED"
 MAX_CHANGE_SETS = 100
 MIN_COMPACTION_BYTES = 256 * 1024 * 1024
 
+# The versions that were committed here, each with the application that did so.
+_written: set[tuple[str, str]] = set()
+
 
 class VersionedFolder:
     """A sequence of full versions, each optionally followed by change sets."""
@@ -31,7 +35,6 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._written: set[str] = set()
 
     @contextmanager
     def commit(self, kind: str = FULL) -> Iterator[str]:
@@ -41,7 +44,7 @@ class VersionedFolder:
         folder = f"{self.path}/{number:010d}-{kind}"
         yield folder
         filesystem.touch(self.spark, f"{folder}/{MARKER}")
-        self._written.add(folder)
+        _written.add(self._identity(folder))
 
     def live(self) -> list[str]:
         """The newest full version and the change sets after it; empty before the first commit."""
@@ -67,11 +70,20 @@ class VersionedFolder:
         current = self.current()
         return [folder for name in self._names() if (folder := f"{self.path}/{name}") < current]
 
-    def remove_own_superseded(self) -> None:
-        """Delete the versions that this object wrote and that a newer one has replaced."""
-        for folder in self._written.intersection(self.superseded()):
+    def committed(self) -> list[str]:
+        """All complete versions, oldest first."""
+        folders = [f"{self.path}/{name}" for name in self._names()]
+        return [folder for folder in folders if filesystem.exists(self.spark, f"{folder}/{MARKER}")]
+
+    def remove_if_own(self, folder: str) -> None:
+        """Delete a version if this run of the application wrote it; leave any other in place."""
+        if (identity := self._identity(folder)) in _written:
             store, location = filesystem.resolve(self.spark, folder)
             store.delete(location, True)
+            _written.remove(identity)
+
+    def _identity(self, folder: str) -> tuple[str, str]:
+        return self.spark.sparkContext.applicationId, filesystem.qualified(self.spark, folder)
 
     def _names(self) -> list[str]:
         entries = filesystem.entries(self.spark, self.path)
@@ -82,8 +94,7 @@ class MergeTable:
     """A keyed table in which an upsert costs as much as its batch, not as much as the table.
 
     Batches are stored as they come and merged on reading, until ``compact`` rewrites the table.
-    ``merge(stored, batches)`` must give the same rows if a batch is applied twice or out of
-    order; that is what makes retries and replays harmless.
+    ``merge(stored, batches)`` gets all batches at once, so it must not depend on their order.
     """
 
     def __init__(
@@ -106,7 +117,7 @@ class MergeTable:
 
     def scan(self, *folders: str) -> DataFrame:
         """The rows of some versions as they are stored, without merging."""
-        return self.spark.read.schema(self._schema).parquet(*folders)
+        return union_all(self.spark.read.schema(self._schema).parquet(at) for at in folders)
 
     def replace(self, rows: DataFrame) -> None:
         with self.versions.commit() as folder:
@@ -118,7 +129,7 @@ class MergeTable:
             self.replace(self._merge(small_table(self.spark, [], self._schema), batch))
             return
         with self.versions.commit(CHANGES) as folder:
-            batch.write.parquet(folder)
+            batch.write.parquet(folder, partitionBy=self._partition_by)
         live = self.versions.live()
         full, *changes = [filesystem.size_in_bytes(self.spark, version) for version in live]
         if len(changes) >= MAX_CHANGE_SETS or sum(changes) >= max(full, MIN_COMPACTION_BYTES):

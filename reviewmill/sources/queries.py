@@ -1,7 +1,7 @@
 """Named queries that read, store, publish and export the tables in a folder."""
 
 import logging
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,11 +13,21 @@ from reviewmill.schema import REVIEW_FIELDS
 from reviewmill.sources import catalog, splits
 from reviewmill.sources.deliveries import parse_lines
 from reviewmill.sources.dimensions import parse_dimensions
-from reviewmill.sources.snapshots import EXPORT_SCHEMA, Snapshots, latest_rows
+from reviewmill.sources.snapshots import (
+    EXPORT_SCHEMA,
+    MODEL_READY_TABLE,
+    Snapshots,
+    apply_retention,
+    by_load_date,
+    latest_features,
+)
 from reviewmill.sources.tables import read_spread, read_table
 
 log = logging.getLogger(__name__)
 
+# The date under which a table without one of its own is stored.
+UNDATED = date(2024, 1, 1)
+
 
 def csv_line_parse(spark: SparkSession, folder: str) -> DataFrame:
     """Every delivered data line as review fields, with malformed lines captured whole."""
@@ -46,15 +56,19 @@ def silver_union_row_index(spark: SparkSession, folder: str) -> DataFrame:
 def snapshot_export(spark: SparkSession, folder: str) -> DataFrame:
     """Export the feature table date by date, each in place of the last; report every export."""
     history = read_table(spark, folder, "feature_snapshots")
-    snapshots = Snapshots(spark, scratch_path(spark, "gold"), "ml_features")
-    dates = sorted(row.load_date for row in history.select("load_date").distinct().collect())
-    exports = [
-        snapshots.export(history.where(F.col("load_date") == day).drop("load_date"), day)
-        for day in dates
-    ]
+    snapshots = Snapshots(spark, scratch_path(spark, "gold"), MODEL_READY_TABLE)
+    exports = [snapshots.export(rows, load_date) for load_date, rows in by_load_date(history)]
     return small_table(spark, exports, EXPORT_SCHEMA)
 
 
+def snapshot_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Lay the feature and vector snapshots out as a gold folder, then keep each table's newest."""
+    gold = scratch_path(spark, "gold")
+    Snapshots(spark, gold, MODEL_READY_TABLE).restore(read_table(spark, folder, "feature_snapshots"))
+    Snapshots(spark, gold, "embeddings").add(read_table(spark, folder, "review_vectors"), UNDATED)
+    return apply_retention(spark, gold).drop("path")
+
+
 def embedding_export(spark: SparkSession, folder: str) -> DataFrame:
     """Export the three vectors of every review as today's snapshot and read it back."""
     vectors = vectors_per_review(
@@ -62,7 +76,7 @@ def embedding_export(spark: SparkSession, folder: str) -> DataFrame:
     )
     snapshots = Snapshots(spark, scratch_path(spark, "gold"), "embeddings")
     export = snapshots.export(vectors, datetime.now(UTC).date())
-    written = snapshots.read(export.load_date)
+    written = snapshots.read(snapshots.latest())
     example = written.select(F.array_size("body_embedding")).dropna().first()
     log.info("%d reviews, vector length %s", export.row_count, example and example[0])
     return written
@@ -70,7 +84,7 @@ def embedding_export(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_snapshot_load(spark: SparkSession, folder: str) -> DataFrame:
     """Discover the newest stored feature snapshot and count its rows and labels per split."""
-    snapshots = Snapshots(spark, scratch_path(spark, "gold"), "ml_features")
+    snapshots = Snapshots(spark, scratch_path(spark, "gold"), MODEL_READY_TABLE)
     snapshots.restore(read_table(spark, folder, "feature_snapshots"))
     latest = snapshots.read_latest()
     if missing := missing_inputs(latest):
@@ -84,12 +98,12 @@ def latest_snapshot_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def catalog_bootstrap(spark: SparkSession, folder: str) -> DataFrame:
     """Create the three namespaces, publish each layer's main table and list their sizes."""
-    features = latest_rows(read_table(spark, folder, "feature_snapshots"))
+    features = latest_features(spark, folder)
     tables = {
         "bronze.reviews_raw": read_table(spark, folder, "bronze_reviews"),
         "silver.cleaned_data": read_table(spark, folder, "silver_reviews"),
         "gold.ml_features": features.drop("load_date"),
     }
     for name, rows in tables.items():
-        catalog.publish_rows(rows, name, scratch_path(spark, name))
+        catalog.publish_rows(rows, name, catalog.lasting_path(spark, name))
     return catalog.describe_tables(spark, list(tables))

@@ -1,6 +1,8 @@
 """Dated snapshots of a table, stored as ``<folder>/<table>/<version>/load_date=<day>``."""
 
 import logging
+import re
+from collections.abc import Iterator
 from datetime import date
 from typing import NamedTuple
 
@@ -8,12 +10,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewmill.errors import MissingInputError
+from reviewmill.operators.staging import small_table
 from reviewmill.sources import filesystem
 from reviewmill.sources.lake import VersionedFolder
+from reviewmill.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
-PREFIX = "load_date="
+DATED_FOLDER = re.compile(r"load_date=(\d{4}-\d\d-\d\d)")
+MODEL_READY_TABLE = "ml_features"
+RETENTION_SCHEMA = """
+    table_name string, load_date date, retention_action string, rows_before bigint,
+    rows_after bigint, snapshots_present int, path string
+"""
+
+
+class Snapshot(NamedTuple):
+    load_date: date
+    version: str
+
+    @property
+    def folder(self) -> str:
+        return f"{self.version}/load_date={self.load_date}"
 
 
 class Export(NamedTuple):
@@ -40,49 +58,92 @@ class Snapshots:
         self.table = table
         self.versions = VersionedFolder(spark, f"{folder}/{table}")
 
+    def stored(self) -> list[Snapshot]:
+        """Every complete snapshot, by date and then by time of writing; found by listing alone."""
+        return sorted(
+            Snapshot(date.fromisoformat(named[1]), version)
+            for version in self.versions.committed()
+            for entry in filesystem.entries(self.spark, version)
+            if (named := DATED_FOLDER.fullmatch(entry.name))
+        )
+
     def dates(self) -> list[date]:
-        """The readable dates, oldest first, found by listing and without reading any rows."""
-        return self._dates_in(self.versions.live())
+        return sorted({snapshot.load_date for snapshot in self.stored()})
 
-    def folder(self, load_date: date) -> str:
-        return f"{self.versions.current()}/{PREFIX}{load_date}"
+    def latest(self) -> Snapshot:
+        """The snapshot with the greatest date, whatever the order of writing."""
+        if not (stored := self.stored()):
+            raise MissingInputError(f"No snapshot of {self.table} at {self.versions.path}")
+        return stored[-1]
 
-    def read(self, load_date: date) -> DataFrame:
-        return self.spark.read.parquet(self.folder(load_date))
+    def read(self, snapshot: Snapshot) -> DataFrame:
+        return self.spark.read.parquet(snapshot.folder)
 
     def read_latest(self) -> DataFrame:
         """The newest snapshot alone, with its date in ``load_date``."""
-        if not (dates := self.dates()):
-            raise MissingInputError(f"No snapshot of {self.table} at {self.versions.path}")
-        return self.read(dates[-1]).withColumn("load_date", F.lit(dates[-1]))
+        latest = self.latest()
+        return self.read(latest).withColumn("load_date", F.lit(latest.load_date))
+
+    def add(self, rows: DataFrame, load_date: date) -> Snapshot:
+        """Write one snapshot beside those that are there."""
+        with self.versions.commit() as version:
+            snapshot = Snapshot(load_date, version)
+            rows.write.parquet(snapshot.folder)
+        return snapshot
 
     def export(self, rows: DataFrame, load_date: date) -> Export:
-        """Write one snapshot, which takes the place of all earlier ones once it is complete.
+        """Write one snapshot in place of those up to its date. A newer one stays the latest.
 
-        Those that this object wrote are then deleted. Those of earlier runs can no longer be read
-        through it and are left to the lake's retention.
+        The replaced snapshots are deleted if this run wrote them, and otherwise only superseded.
         """
-        replaced = sum(self.read(earlier).count() for earlier in self.dates())
-        with self.versions.commit() as version:
-            rows.write.parquet(f"{version}/{PREFIX}{load_date}")
-        self.versions.remove_own_superseded()
-        written = self.read(load_date)
-        present = self._dates_in([*self.versions.superseded(), version])
-        export = Export(load_date, len(present), written.count(), len(written.columns), replaced)
+        added = self.add(rows, load_date)
+        older = [snapshot for snapshot in self.stored() if snapshot < added]
+        replaced = self.read(older[-1]).count() if older else 0
+        for snapshot in older:
+            self.versions.remove_if_own(snapshot.version)
+        written, present = self.read(added), len(self.stored())
+        export = Export(load_date, present, written.count(), len(written.columns), replaced)
         log.info("Exported %s: %s", self.table, export)
         return export
 
     def restore(self, history: DataFrame) -> None:
-        """Replace the table by one snapshot for each ``load_date`` in ``history``."""
-        with self.versions.commit() as version:
-            history.write.parquet(version, partitionBy="load_date")
-
-    def _dates_in(self, versions: list[str]) -> list[date]:
-        return sorted(
-            date.fromisoformat(entry.name.removeprefix(PREFIX))
-            for version in versions
-            for entry in filesystem.entries(self.spark, version)
-        )
+        """Add one snapshot for each ``load_date`` in ``history``."""
+        for load_date, rows in by_load_date(history):
+            self.add(rows, load_date)
+
+
+def apply_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep the newest snapshot of each table in ``folder``, and report on every one that it had.
+
+    An older one is ``removed`` if this run wrote it. The library deletes nothing else, so one from
+    an earlier run is reported as ``superseded``, with the ``path`` that is safe to delete.
+    """
+    records = []
+    for table in (entry.name for entry in filesystem.entries(spark, folder) if entry.is_folder):
+        snapshots = Snapshots(spark, folder, table)
+        before = {snapshot: snapshots.read(snapshot).count() for snapshot in snapshots.stored()}
+        for snapshot in list(before)[:-1]:
+            snapshots.versions.remove_if_own(snapshot.version)
+        after = {snapshot: snapshots.read(snapshot).count() for snapshot in snapshots.stored()}
+        for snapshot, rows in before.items():
+            fate = "superseded" if snapshot in after else "removed"
+            action = "kept" if snapshot == max(before) else fate
+            counts = rows, after.get(snapshot, 0), len(after)
+            records.append((table, snapshot.load_date, action, *counts, snapshot.version))
+    return small_table(spark, records, RETENTION_SCHEMA)
+
+
+def by_load_date(history: DataFrame) -> Iterator[tuple[date, DataFrame]]:
+    """Each date, oldest first, with its rows less that column."""
+    for (load_date,) in sorted(history.select("load_date").distinct().collect()):
+        yield load_date, history.where(F.col("load_date") == load_date).drop("load_date")
+
+
+def latest_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest model-ready rows in a lake's gold folder, or in a table ``feature_snapshots``."""
+    if (exported := Snapshots(spark, folder, MODEL_READY_TABLE)).stored():
+        return exported.read_latest()
+    return latest_rows(read_table(spark, folder, "feature_snapshots"))
 
 
 def latest_rows(history: DataFrame) -> DataFrame:

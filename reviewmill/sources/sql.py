@@ -41,3 +41,14 @@ UNION ALL
 SELECT 'gold', 'ml_features', count(*), (SELECT count(*) - 1 FROM (DESCRIBE feature_snapshots))::INT
 FROM ({LATEST_SNAPSHOT})
 """
+
+RETAINED_SNAPSHOTS = """
+WITH stored AS (
+    SELECT 'ml_features' AS table_name, load_date, count(*) AS n FROM feature_snapshots GROUP BY ALL
+    UNION ALL SELECT 'embeddings', DATE '2024-01-01', count(*) FROM review_vectors
+),
+judged AS (SELECT *, load_date = max(load_date) OVER (PARTITION BY table_name) AS stays FROM stored)
+SELECT table_name, load_date, if(stays, 'kept', 'removed') AS retention_action, n AS rows_before,
+    if(stays, n, 0) AS rows_after, 1 AS snapshots_present
+FROM judged
+"""

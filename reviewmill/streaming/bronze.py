@@ -10,10 +10,14 @@ from reviewmill.streaming.runtime import start
 def start_bronze_stream(
     lines: DataFrame, bronze: Bronze, every: str | None = None
 ) -> StreamingQuery:
-    """Upsert each batch of lines.
+    """Upsert each batch of lines and publish the tables again.
 
     The table itself knows which line is the latest, so there is no watermark and no state: a late
     line is never dropped and never wins, and a batch that is replayed changes nothing.
     """
-    writer = lines.writeStream.foreachBatch(lambda batch, _: bronze.load_lines(batch))
-    return start(writer, f"{bronze.path}/_progress", every)
+
+    def store(batch: DataFrame, _: int) -> None:
+        bronze.load_lines(batch)
+        bronze.publish()
+
+    return start(lines.writeStream.foreachBatch(store), f"{bronze.path}/_progress", every)

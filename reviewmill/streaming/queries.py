@@ -7,6 +7,7 @@ from reviewmill.ml.learners import Logistic
 from reviewmill.ml.scorer import Scorer
 from reviewmill.operators.staging import scratch_path
 from reviewmill.plans.bronze import CONTENT_COLUMNS, Bronze
+from reviewmill.sources.catalog import lasting_path
 from reviewmill.sources.dimensions import parse_dimensions
 from reviewmill.sources.snapshots import latest_rows
 from reviewmill.sources.tables import read_table
@@ -19,10 +20,9 @@ from reviewmill.streaming.silver import LiveSilver
 
 def stream_bronze_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The bronze tables after the delivered lines have arrived in several batches."""
-    bronze = Bronze(spark, scratch_path(spark, "lake"))
+    bronze = Bronze(spark, lasting_path(spark, "lake"))
     lines = replay(read_table(spark, folder, "review_lines"))
     start_bronze_stream(lines, bronze).awaitTermination()
-    bronze.table.compact()
     return bronze.read().select(*CONTENT_COLUMNS, "line_number")
 
 
