@@ -1,11 +1,13 @@
 """Named queries that prepare, train and compare models on the latest feature snapshot."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewmill.evaluation.metrics import log_metrics
 from reviewmill.ml import importance, tuning
-from reviewmill.ml.boosting import LEAFWISE, Boosted
-from reviewmill.ml.learners import Forest, Learner, Logistic
+from reviewmill.ml.boosting import LEAFWISE
+from reviewmill.ml.learners import Boosted, Forest, Learner, Logistic
 from reviewmill.ml.matrix import TargetEncoding, feature_matrix
 from reviewmill.ml.preprocessing import OneHotEncoder, Preprocessor
 from reviewmill.ml.scorer import Scorer
@@ -13,26 +15,26 @@ from reviewmill.ml.splits import assign_splits
 from reviewmill.ml.validation import Experiment
 from reviewmill.operators.staging import scratch_path, stage
 from reviewmill.schema import is_labelled
-from reviewmill.sources.snapshots import latest_rows
-from reviewmill.sources.tables import read_table
+from reviewmill.sources.snapshots import latest_features
 
 CATEGORICAL_COLUMNS = ("detected_language", "vine_x_marketplace", "verified_x_category")
 BASELINES = {"logistic": Logistic(), "forest": Forest(), "boosted": Boosted()}
+CLASSIFIERS = {**BASELINES, "leafwise": LEAFWISE}
 
 
 def model_feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """The 53 model features of every review, with target encoding, interactions and flags."""
-    return feature_matrix(_snapshot(spark, folder))
+    return feature_matrix(latest_features(spark, folder))
 
 
 def category_label_rates(spark: SparkSession, folder: str) -> DataFrame:
     """The label rate per purchase status and category, the five highest and lowest marked."""
-    return TargetEncoding.fit(_snapshot(spark, folder)).report()
+    return TargetEncoding.fit(latest_features(spark, folder)).report()
 
 
 def stratified_holdout_split(spark: SparkSession, folder: str) -> DataFrame:
     """Each labelled review's place in the 20% holdout and in the five folds."""
-    labels = _snapshot(spark, folder).select("review_key", "dataset_split", "label")
+    labels = latest_features(spark, folder).select("review_key", "dataset_split", "label")
     return assign_splits(labels).drop("dataset_split")
 
 
@@ -44,72 +46,79 @@ def impute_and_standardize(spark: SparkSession, folder: str) -> DataFrame:
 
 def one_hot_encoding(spark: SparkSession, folder: str) -> DataFrame:
     """The categorical columns as one indicator vector; unseen values give zeros."""
-    snapshot = _snapshot(spark, folder)
+    snapshot = latest_features(spark, folder)
     encoder = OneHotEncoder.fit(snapshot.where(is_labelled()), CATEGORICAL_COLUMNS)
     return encoder.apply(snapshot).select("review_key", "one_hot", "unseen_count")
 
 
 def logistic_regression_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Every review scored by the logistic baseline, fitted on all labelled rows."""
-    snapshot = _snapshot(spark, folder)
+    snapshot = latest_features(spark, folder)
     scored = Scorer.fit(snapshot, Logistic()).score(snapshot)
     return scored.select("review_key", "dataset_split", "y_proba", "y_pred")
 
 
-def random_forest_holdout(spark: SparkSession, folder: str) -> DataFrame:
+def random_forest_holdout(spark: SparkSession, folder: str, learner: Learner = Forest()) -> DataFrame:
     """The labelled reviews scored by a random forest that has not seen the holdout."""
-    return _test_on_holdout(spark, folder, "forest", Forest())
+    return _test_on_holdout(spark, folder, "forest", learner)
 
 
-def boosted_trees_holdout(spark: SparkSession, folder: str) -> DataFrame:
+def boosted_trees_holdout(spark: SparkSession, folder: str, learner: Learner = Boosted()) -> DataFrame:
     """The labelled reviews scored by depth-limited boosted trees that have not seen the holdout."""
-    return _test_on_holdout(spark, folder, "boosted", Boosted())
+    return _test_on_holdout(spark, folder, "boosted", learner)
 
 
-def leafwise_boosting_holdout(spark: SparkSession, folder: str) -> DataFrame:
+def leafwise_boosting_holdout(
+    spark: SparkSession, folder: str, learner: Learner = LEAFWISE
+) -> DataFrame:
     """The labelled reviews scored by leaf-limited boosted trees that have not seen the holdout."""
-    return _test_on_holdout(spark, folder, "leafwise", LEAFWISE)
+    return _test_on_holdout(spark, folder, "leafwise", learner)
 
 
-def holdout_score_build(spark: SparkSession, folder: str) -> DataFrame:
+def holdout_score_build(
+    spark: SparkSession, folder: str, learners: Mapping[str, Learner] = CLASSIFIERS
+) -> DataFrame:
     """The holdout predictions of all four classifiers: the table that evaluation reads."""
-    learners = {**BASELINES, "leafwise": LEAFWISE}
     _, predicted = _experiment(spark, folder).fit_without_holdout(learners)
     return predicted.where("in_holdout").drop("in_holdout")
 
 
-def cross_validation_scores(spark: SparkSession, folder: str) -> DataFrame:
+def cross_validation_scores(
+    spark: SparkSession, folder: str, learners: Mapping[str, Learner] = BASELINES
+) -> DataFrame:
     """ROC-AUC and F1 of the logistic, forest and boosted classifiers on five shared folds."""
-    return _experiment(spark, folder).cross_validate(BASELINES)
+    return _experiment(spark, folder).cross_validate(learners)
 
 
-def hyperparameter_search(spark: SparkSession, folder: str) -> DataFrame:
-    """Forty random settings of the boosted trees with their cross-validated ROC-AUC."""
-    return _search(spark, folder, Boosted(), tuning.DEPTHWISE_GRID)
+def hyperparameter_search(spark: SparkSession, folder: str, draws: int = tuning.DRAWS) -> DataFrame:
+    """Random settings of the boosted trees with their cross-validated ROC-AUC."""
+    return _search(spark, folder, tuning.DEPTHWISE_LEARNER, tuning.DEPTHWISE_GRID, draws)
 
 
-def leafwise_hyperparameter_search(spark: SparkSession, folder: str) -> DataFrame:
-    """Forty random settings of the leaf-limited trees with their cross-validated ROC-AUC."""
-    return _search(spark, folder, LEAFWISE, tuning.LEAFWISE_GRID)
+def leafwise_hyperparameter_search(
+    spark: SparkSession, folder: str, draws: int = tuning.DRAWS
+) -> DataFrame:
+    """Random settings of the leaf-limited trees with their cross-validated ROC-AUC."""
+    return _search(spark, folder, tuning.LEAFWISE_LEARNER, tuning.LEAFWISE_GRID, draws)
 
 
-def feature_importance_ranking(spark: SparkSession, folder: str) -> DataFrame:
+def feature_importance_ranking(
+    spark: SparkSession, folder: str, learner: Learner = Boosted()
+) -> DataFrame:
     """Features and feature groups by their share of a boosted model's gain, weak ones flagged."""
-    models, _ = _experiment(spark, folder).fit_without_holdout({"boosted": Boosted()})
+    models, _ = _experiment(spark, folder).fit_without_holdout({"boosted": learner})
     return importance.rank_features(spark, models["boosted"])
 
 
-def feature_group_ablation(spark: SparkSession, folder: str) -> DataFrame:
+def feature_group_ablation(
+    spark: SparkSession, folder: str, learner: Boosted = importance.ABLATION_LEARNER
+) -> DataFrame:
     """The holdout ROC-AUC as the feature groups are added one after another."""
-    return importance.ablate_groups(_experiment(spark, folder))
-
-
-def _snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    return latest_rows(read_table(spark, folder, "feature_snapshots"))
+    return importance.ablate_groups(_experiment(spark, folder), learner)
 
 
 def _experiment(spark: SparkSession, folder: str) -> Experiment:
-    return Experiment(_snapshot(spark, folder))
+    return Experiment(latest_features(spark, folder))
 
 
 def _test_on_holdout(spark: SparkSession, folder: str, name: str, learner: Learner) -> DataFrame:
@@ -119,8 +128,10 @@ def _test_on_holdout(spark: SparkSession, folder: str, name: str, learner: Learn
     return predicted.select("review_key", "y_true", "in_holdout", "y_proba", "y_pred")
 
 
-def _search(spark: SparkSession, folder: str, learner: Learner, grid: tuning.Grid) -> DataFrame:
-    snapshot = _snapshot(spark, folder)
-    search = tuning.random_search(Experiment(snapshot), learner, grid)
+def _search(
+    spark: SparkSession, folder: str, learner: Learner, grid: tuning.Grid, draws: int
+) -> DataFrame:
+    snapshot = latest_features(spark, folder)
+    search = tuning.random_search(Experiment(snapshot), learner, grid, draws)
     Scorer.fit(snapshot, search.best).save(spark, scratch_path(spark, "scorer"))
     return search.table(spark)

@@ -20,6 +20,4 @@ class Limit(NamedTuple):
 HOT_GROUP_ROWS = Limit("spark.reviewmill.hotGroupRows", 500_000)
 # A lookup with more rows than this is joined through a shuffle instead of being broadcast.
 BROADCAST_ROWS = Limit("spark.reviewmill.broadcastRows", 200_000)
-# The most training rows that a boosting task holds at once, at about 60 bytes each.
-BLOCK_ROWS = Limit("spark.reviewmill.blockRows", 250_000)
 SHUFFLE_PARTITIONS = Limit("spark.sql.shuffle.partitions", 200)

@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from reviewmill.ml import tuning
 from reviewmill.session import get_session
 from reviewmill.settings import BROADCAST_ROWS, HOT_GROUP_ROWS
 from tests.support.awkward_tables import write_awkward_tables
@@ -36,6 +37,11 @@ def sample_tables() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def large_tables() -> str:
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+
+
 @pytest.fixture(scope="session")
 def awkward_tables(tmp_path_factory, tiny_tables) -> str:
     folder = tmp_path_factory.mktemp("awkward")
@@ -49,6 +55,15 @@ def tables(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def short_searches():
+    """Let the searches choose among a twentieth of the usual numbers of trees."""
+    with pytest.MonkeyPatch.context() as patch:
+        for grid in (tuning.DEPTHWISE_GRID, tuning.LEAFWISE_GRID):
+            patch.setitem(grid, "n_trees", tuple(count // 20 for count in grid["n_trees"]))
+        yield
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
