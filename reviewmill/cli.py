@@ -12,11 +12,13 @@ from pyspark.sql.streaming import StreamingQuery
 from reviewmill.ml.tuning import DRAWS
 from reviewmill.plans import bronze, steps
 from reviewmill.plans.enrich import ModelSources
-from reviewmill.plans.gold import gold_snapshots
+from reviewmill.plans.gold import audit_gold, gold_snapshots
 from reviewmill.plans.training import ModelRuns
+from reviewmill.schema import SENTIMENT_CLASSES
 from reviewmill.session import get_session
 from reviewmill.sources.deliveries import LINES_SCHEMA
 from reviewmill.sources.dimensions import read_dimensions
+from reviewmill.sources.snapshots import apply_retention
 from reviewmill.streaming.activity import ARRIVAL_SCHEMA, ProductActivity
 from reviewmill.streaming.bronze import start_bronze_stream
 from reviewmill.streaming.runtime import read_arrivals
@@ -27,6 +29,8 @@ QUERY_PACKAGES = (
     "plans sources cleaning enrichment features ml evaluation reports streaming"
 ).split()
 STREAMS = ("bronze", "silver", "activity", "scoring")
+MODEL_OPTIONS = ("sentiment_model", "sentiment_classes", "encoder_model")
+REPORT_LINES = 10_000
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -57,13 +61,24 @@ def _etl(options: argparse.Namespace) -> int:
 
 def _learn(options: argparse.Namespace) -> int:
     """Enrich silver, build the gold features, train a model and write predictions."""
-    sources = ModelSources(
-        _input(options, "annotated"), options.sentiment_model, options.encoder_model
-    )
-    jobs = steps.learning_steps(get_session(), sources, options.lake, options.draws)
+    sources = ModelSources(_input(options, "annotated"), **_given(options, MODEL_OPTIONS))
+    draws = options.draws or DRAWS
+    jobs = steps.learning_steps(get_session(), sources, options.lake, draws, options.streamed)
     return steps.run_steps(jobs, options.step).exit_code
 
 
+def _audit(options: argparse.Namespace) -> int:
+    """Audit the latest model-ready snapshot of a lake, and store and show the report."""
+    audit_gold(get_session(), options.lake).orderBy("check_name", "item").show(REPORT_LINES, False)
+    return 0
+
+
+def _retention(options: argparse.Namespace) -> int:
+    """List a lake's gold snapshots, with the paths of those that are superseded."""
+    apply_retention(get_session(), f"{options.lake}/gold").show(REPORT_LINES, False)
+    return 0
+
+
 def _stream(options: argparse.Namespace) -> int:
     """Keep a table of the lake current from the Parquet files that arrive in a folder."""
     _start_stream(get_session(), options).awaitTermination()
@@ -72,7 +87,10 @@ def _stream(options: argparse.Namespace) -> int:
 
 def _query(options: argparse.Namespace) -> int:
     """Run a named query on a folder of tables."""
-    result = named_queries()[options.name](get_session(), options.tables)
+    query, settings = named_queries()[options.name], _given(options, (*MODEL_OPTIONS, "draws"))
+    if unknown := settings.keys() - inspect.signature(query).parameters.keys():
+        raise SystemExit(f"{options.name} does not take {', '.join(sorted(unknown))}")
+    result = query(get_session(), options.tables, **settings)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -108,6 +126,10 @@ def _input(options: argparse.Namespace, name: str) -> str:
     return getattr(options, name) or f"{options.lake}/{name}"
 
 
+def _given(options: argparse.Namespace, names: Sequence[str]) -> dict[str, object]:
+    return {name: value for name in names if (value := getattr(options, name)) is not None}
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="reviewmill", description="Review analytics on Spark.")
     commands = parser.add_subparsers(required=True)
@@ -118,7 +140,7 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     etl, learn, stream = add("etl", _etl), add("learn", _learn), add("stream", _stream)
-    for job in (etl, learn, stream):
+    for job in (etl, learn, stream, add("audit", _audit), add("retention", _retention)):
         job.add_argument("--lake", required=True, help="the folder that holds all outputs")
     for job, names in ((etl, steps.ETL_STEPS), (learn, steps.LEARNING_STEPS)):
         job.add_argument("step", nargs="?", choices=[*names, steps.ALL], default=steps.ALL)
@@ -127,9 +149,7 @@ def _parser() -> argparse.ArgumentParser:
     etl.add_argument("--landing", help="the delivered files (default: LAKE/landing)")
 
     learn.add_argument("--annotated", help="annotated example reviews (default: LAKE/annotated)")
-    learn.add_argument("--sentiment-model", help="a pretrained ONNX sentiment model")
-    learn.add_argument("--encoder-model", help="a pretrained ONNX sentence encoder")
-    learn.add_argument("--draws", type=int, default=DRAWS, help="settings to try in the search")
+    learn.add_argument("--streamed", action="store_true", help="start from the silver stream")
 
     stream.add_argument("table", choices=STREAMS)
     stream.add_argument("--arrivals", required=True, help="the folder to watch")
@@ -137,7 +157,14 @@ def _parser() -> argparse.ArgumentParser:
 
     query = add("query", _query)
     query.add_argument("name", choices=named_queries(), metavar="NAME")
-    query.add_argument("--tables", required=True, help="the folder with <table>.parquet")
+    query.add_argument("--tables", required=True, help="a folder of tables, or LAKE/gold")
     query.add_argument("--output", help="a new folder for the result; without it, show a preview")
+    for job in (learn, query):
+        job.add_argument("--encoder-model", help="a pretrained ONNX sentence encoder")
+        job.add_argument("--sentiment-model", help="a pretrained ONNX sentiment model")
+        job.add_argument(
+            "--sentiment-classes", nargs=3, choices=SENTIMENT_CLASSES, help="its outputs, in order"
+        )
+        job.add_argument("--draws", type=int, help=f"settings to search (default: {DRAWS})")
     add("list", _list)
     return parser

@@ -1,12 +1,17 @@
 """Named queries that learn a text model from the reviews in a folder and apply it to them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from reviewmill.enrichment.annotate import score_body_and_headline
 from reviewmill.enrichment.encoder import LearnedEncoder, encode_reviews
 from reviewmill.enrichment.language import LanguageDetector
+from reviewmill.enrichment.pretrained import OnnxTextModel, PretrainedEncoder, PretrainedSentiment
 from reviewmill.enrichment.sentiment import LearnedSentiment, score_texts, sentiment_arcs
 from reviewmill.features.base import KEY, LANGUAGE
 from reviewmill.features.embeddings import VECTOR_COLUMNS
+from reviewmill.schema import SENTIMENT_CLASSES
 from reviewmill.sources.tables import read_spread, read_table
 
 
@@ -36,6 +41,26 @@ def text_embedding_encode(spark: SparkSession, folder: str) -> DataFrame:
     return encoded.select(KEY, "body_valid", "headline_valid", "title_valid", *VECTOR_COLUMNS)
 
 
+def pretrained_text_inference(
+    spark: SparkSession,
+    folder: str,
+    encoder_model: str | None = None,
+    sentiment_model: str | None = None,
+    sentiment_classes: Sequence[str] = SENTIMENT_CLASSES,
+) -> DataFrame:
+    """Vectors of all three texts and the sentiment of body and headline, by a user's ONNX models.
+
+    The model folders default to ``encoder_model`` and ``sentiment_model`` beside the tables.
+    ``sentiment_classes`` is the order of that model's outputs.
+    """
+    encoder = OnnxTextModel(encoder_model or f"{folder}/encoder_model")
+    sentiment = OnnxTextModel(sentiment_model or f"{folder}/sentiment_model")
+    reviews = read_spread(spark, folder, "silver_reviews")
+    encoded = encode_reviews(reviews, PretrainedEncoder(encoder))
+    scored = score_body_and_headline(encoded, PretrainedSentiment(sentiment, sentiment_classes))
+    return scored.select(KEY, *VECTOR_COLUMNS, "body_probs", "headline_probs")
+
+
 def _annotated_reviews(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     reviews = read_spread(spark, folder, "silver_reviews")
     return reviews, read_table(spark, folder, "review_annotations")

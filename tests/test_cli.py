@@ -9,12 +9,13 @@ from reviewmill.features import sql, wide
 from reviewmill.plans.enrich import enriched_tables
 from reviewmill.plans.silver import Silver
 from reviewmill.plans.training import ModelRuns
+from reviewmill.sources.snapshots import Snapshots
 from reviewmill.streaming.scoring import LivePredictions
 from tests.support.compare import assert_rows, records, run_sql, stored
 
 
 @pytest.fixture(scope="module")
-def lake(spark, tmp_path_factory, tiny_tables):
+def lake(spark, tmp_path_factory, tiny_tables, short_searches):
     """A lake whose first run lacked the lookups and was finished later, without the files."""
     folder = tmp_path_factory.mktemp("lake")
     for line in sorted(stored(tiny_tables, "review_lines"), key=lambda at: at["line_number"]):
@@ -41,6 +42,28 @@ def test_every_held_out_review_gets_a_prediction(spark, lake):
     assert runs.read_report("search").count() == 2
 
 
+def test_the_model_job_reports_on_what_it_predicted(spark, lake):
+    runs = ModelRuns(spark, lake)
+    predicted = records(runs.predictions())
+    for line in records(runs.read_report("prediction_shares")):
+        own = [at["predicted_label"] for at in predicted if at["dataset_split"] == line["dataset_split"]]
+        assert line["row_count"] == len(own)
+        assert line["predicted_true_pct"] == pytest.approx(100 * sum(own) / len(own), abs=0.05)
+    assert sum(line["importance"] for line in records(runs.read_report("importance"))) == pytest.approx(1)
+    assert not runs.read_report("holdout_metrics").isEmpty()
+
+
+def test_the_audit_and_the_snapshot_queries_read_the_gold_folder(spark, lake, tmp_path, capsys):
+    features = run_sql(enriched_tables(spark, lake), sql.MODEL_READY_TABLE)
+    assert main(["query", "class_balance", "--tables", f"{lake}/gold", "--output", f"{tmp_path}/out"]) == 0
+    balance = {at["label_value"]: at["row_count"] for at in records(spark.read.parquet(f"{tmp_path}/out"))}
+    assert balance["true"] == sum(row["label"] is True for row in features)
+    assert main(["audit", "--lake", lake]) == main(["retention", "--lake", lake]) == 0
+    shown = capsys.readouterr().out.replace(" ", "")
+    assert f"|class_balance|true|{balance['true']}|" in shown and shown.count("|kept|") == 12
+    assert len(Snapshots(spark, f"{lake}/reports", "gold_audit").stored()) == 1
+
+
 @pytest.mark.parametrize(
     ("table", "statement"),
     [
