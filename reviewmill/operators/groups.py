@@ -205,7 +205,7 @@ def _attach_despite_skew(rows: DataFrame, totals: DataFrame, keys: Keys) -> Data
     """Add ``totals``, which has a row for every key, with the key's number of rows in ``_rows``."""
     staged = stage_measured(totals)
     totals = staged.rows
-    if staged.is_small:
+    if staged.is_small():
         return attach(rows, F.broadcast(totals), keys).drop("_rows")
     # Fewer than n keys can each hold over an n-th of the rows. Those are looked up in place, and
     # only the rows of the others, which spread evenly, go through a shuffle.

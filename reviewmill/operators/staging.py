@@ -9,7 +9,7 @@ from math import ceil
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -28,17 +28,15 @@ _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 class Staged(NamedTuple):
-    """A scratch table with its number of rows and its size in bytes."""
+    """A scratch table and its size in bytes. Counting its rows reads only the files' footers."""
 
     rows: DataFrame
-    row_count: int
     size: int
 
-    @property
     def is_small(self) -> bool:
         """Whether it may be broadcast."""
         limit = BROADCAST_ROWS.of(self.rows.sparkSession)
-        return self.row_count <= limit and self.size <= BROADCAST_BYTES
+        return self.size <= BROADCAST_BYTES and self.rows.count() <= limit
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -75,11 +73,9 @@ def stage(rows: DataFrame) -> DataFrame:
 
 
 def stage_measured(rows: DataFrame) -> Staged:
-    """``stage``, with the rows counted during the write and the bytes taken from the files."""
-    spark, written = rows.sparkSession, Observation()
-    path = scratch_path(spark, "stage")
-    staged = _write_and_read(rows.observe(written, F.count("*").alias("rows")), path)
-    return Staged(staged, written.get["rows"], filesystem.size_in_bytes(spark, path))
+    """``stage``, with the size of the written files."""
+    path = scratch_path(rows.sparkSession, "stage")
+    return Staged(_write_and_read(rows, path), filesystem.size_in_bytes(rows.sparkSession, path))
 
 
 def stage_for_fitting(rows: DataFrame) -> DataFrame:
@@ -91,7 +87,7 @@ def stage_for_fitting(rows: DataFrame) -> DataFrame:
 def pin(rows: DataFrame) -> DataFrame:
     """Evaluate the lookup side of a join once, and broadcast it if it proves to be small."""
     staged = stage_measured(rows)
-    return F.broadcast(staged.rows) if staged.is_small else staged.rows
+    return F.broadcast(staged.rows) if staged.is_small() else staged.rows
 
 
 def small_table(spark: SparkSession, records: Sequence[Sequence], schema: str) -> DataFrame:
