@@ -58,12 +58,16 @@ def logistic_regression_fit(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("review_key", "dataset_split", "y_proba", "y_pred")
 
 
-def random_forest_holdout(spark: SparkSession, folder: str, learner: Learner = Forest()) -> DataFrame:
+def random_forest_holdout(
+    spark: SparkSession, folder: str, learner: Learner = Forest()
+) -> DataFrame:
     """The labelled reviews scored by a random forest that has not seen the holdout."""
     return _test_on_holdout(spark, folder, "forest", learner)
 
 
-def boosted_trees_holdout(spark: SparkSession, folder: str, learner: Learner = Boosted()) -> DataFrame:
+def boosted_trees_holdout(
+    spark: SparkSession, folder: str, learner: Learner = Boosted()
+) -> DataFrame:
     """The labelled reviews scored by depth-limited boosted trees that have not seen the holdout."""
     return _test_on_holdout(spark, folder, "boosted", learner)
 

@@ -63,8 +63,8 @@ def snapshot_export(spark: SparkSession, folder: str) -> DataFrame:
 
 def snapshot_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Lay the feature and vector snapshots out as a gold folder, then keep each table's newest."""
-    gold = scratch_path(spark, "gold")
-    Snapshots(spark, gold, MODEL_READY_TABLE).restore(read_table(spark, folder, "feature_snapshots"))
+    gold, history = scratch_path(spark, "gold"), read_table(spark, folder, "feature_snapshots")
+    Snapshots(spark, gold, MODEL_READY_TABLE).restore(history)
     Snapshots(spark, gold, "embeddings").add(read_table(spark, folder, "review_vectors"), UNDATED)
     return apply_retention(spark, gold).drop("path")
 

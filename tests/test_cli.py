@@ -46,17 +46,20 @@ def test_the_model_job_reports_on_what_it_predicted(spark, lake):
     runs = ModelRuns(spark, lake)
     predicted = records(runs.predictions())
     for line in records(runs.read_report("prediction_shares")):
-        own = [at["predicted_label"] for at in predicted if at["dataset_split"] == line["dataset_split"]]
+        split = line["dataset_split"]
+        own = [at["predicted_label"] for at in predicted if at["dataset_split"] == split]
         assert line["row_count"] == len(own)
         assert line["predicted_true_pct"] == pytest.approx(100 * sum(own) / len(own), abs=0.05)
-    assert sum(line["importance"] for line in records(runs.read_report("importance"))) == pytest.approx(1)
+    shares = [line["importance"] for line in records(runs.read_report("importance"))]
+    assert sum(shares) == pytest.approx(1)
     assert not runs.read_report("holdout_metrics").isEmpty()
 
 
 def test_the_audit_and_the_snapshot_queries_read_the_gold_folder(spark, lake, tmp_path, capsys):
     features = run_sql(enriched_tables(spark, lake), sql.MODEL_READY_TABLE)
-    assert main(["query", "class_balance", "--tables", f"{lake}/gold", "--output", f"{tmp_path}/out"]) == 0
-    balance = {at["label_value"]: at["row_count"] for at in records(spark.read.parquet(f"{tmp_path}/out"))}
+    output = str(tmp_path / "result")
+    assert main(["query", "class_balance", "--tables", f"{lake}/gold", "--output", output]) == 0
+    balance = {at["label_value"]: at["row_count"] for at in records(spark.read.parquet(output))}
     assert balance["true"] == sum(row["label"] is True for row in features)
     assert main(["audit", "--lake", lake]) == main(["retention", "--lake", lake]) == 0
     shown = capsys.readouterr().out.replace(" ", "")
