@@ -77,7 +77,7 @@ def parse_ranks(content: bytes) -> dict[bytes, int]:
 
 @cache
 def _too_new() -> str:
-    """Letters and numbers from a later Unicode version than tiktoken's, which calls them symbols."""
+    """Letters and numbers newer than tiktoken's Unicode tables, which it takes for symbols."""
     pattern, single_bytes = r"[\p{L}\p{N}]", {bytes([byte]): byte for byte in range(256)}
     ours = regex.findall(pattern, "".join(map(chr, range(sys.maxunicode + 1))))
     sieve = tiktoken.Encoding("", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={})

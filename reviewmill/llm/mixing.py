@@ -1,9 +1,9 @@
 """Mix a corpus to target weights by handing a token budget down a tree of its sources.
 
 Each node divides its budget among its children by their weights. A child that has too few tokens
-gets all it can use, and the shortage goes to its siblings. It reaches the parent's own siblings only
-once the whole family is exhausted. Each leaf then reads its documents in a seeded order, epoch after
-epoch, until its budget is spent.
+gets all it can use, and the shortage goes to its siblings. It reaches the parent's own siblings
+only once the whole family is exhausted. Each leaf then reads its documents in a seeded order, epoch
+after epoch, until its budget is spent.
 
 Everything is DataFrame arithmetic. Only ids and token counts are shuffled, and a leaf of any size
 is ordered in slices of bounded size.
@@ -106,9 +106,10 @@ def mix_documents(documents: DataFrame, selection: DataFrame) -> DataFrame:
 
 
 def plan_budgets(documents: DataFrame, recipe: Recipe, tokens: Column | None = None) -> DataFrame:
-    """Per leaf its levels, ``documents``, ``tokens`` and ``budget``: a recipe's effect, unapplied."""
+    """Per leaf its levels, ``documents``, ``tokens`` and ``budget``, without selecting."""
     sized = _sized(documents, recipe, word_count() if tokens is None else tokens)
-    return _leaf_budgets(sized, recipe).select(*_named_levels(recipe), "documents", "tokens", "budget")
+    leaves = _leaf_budgets(sized, recipe)
+    return leaves.select(*_named_levels(recipe), "documents", "tokens", "budget")
 
 
 def _sized(documents: DataFrame, recipe: Recipe, tokens: Column) -> DataFrame:
@@ -119,7 +120,7 @@ def _sized(documents: DataFrame, recipe: Recipe, tokens: Column) -> DataFrame:
 
 def _leaf_budgets(sized: DataFrame, recipe: Recipe) -> DataFrame:
     keys = _keys(recipe)
-    weights = [_weight(key, recipe.weights.get(level, {})) for level, key in zip(recipe.levels, keys)]
+    weights = list(map(_weight, keys, map(recipe.weights.get, recipe.levels)))
     is_wanted = F.least(F.lit(1.0), *weights) > 0
     leaves = stage(
         sized.groupBy(*keys)
@@ -129,9 +130,10 @@ def _leaf_budgets(sized: DataFrame, recipe: Recipe) -> DataFrame:
     )
     total = F.sum("tokens") * recipe.share if recipe.tokens is None else F.lit(recipe.tokens)
     budgets = leaves.groupBy("root").agg(total.cast("double").alias("budget"))
+    wanted = leaves.where("capacity > 0")
     for depth, weight in enumerate(weights):
         parent, path = ["root", *keys[:depth]], ["root", *keys[: depth + 1]]
-        children = leaves.where("capacity > 0").groupBy(*path).agg(F.sum("capacity").alias("capacity"))
+        children = wanted.groupBy(*path).agg(F.sum("capacity").alias("capacity"))
         family = attach(children.withColumn("weight", weight), budgets, parent)
         budgets = _divided(family, parent, path[-1]).select(*path, "budget")
     whole_tokens = F.zeroifnull(F.round("budget").cast("long"))
@@ -148,12 +150,13 @@ def _divided(children: DataFrame, parent: Sequence[str], name: str) -> DataFrame
     by_depth = siblings.orderBy(F.col("capacity") / F.col("weight"), name)
     from_deepest = siblings.orderBy(F.desc(F.col("capacity") / F.col("weight")), F.desc(name))
     exhausted = F.sum("capacity").over(by_depth) - F.col("capacity")
-    rates = children.withColumn("rate", (F.col("budget") - exhausted) / F.sum("weight").over(from_deepest))
+    remaining_weight = F.sum("weight").over(from_deepest)
+    rates = children.withColumn("rate", (F.col("budget") - exhausted) / remaining_weight)
     offered = F.max("rate").over(siblings) * F.col("weight")
     return rates.withColumn("budget", F.least(F.col("capacity").cast("double"), offered))
 
 
-def _weight(key: str, listed: Mapping[str, float]) -> Column:
+def _weight(key: str, listed: Mapping[str, float] | None) -> Column:
     if not listed:
         return F.lit(1.0)
     table = F.map_from_arrays(F.lit(list(listed)), F.lit(list(map(float, listed.values()))))

@@ -114,8 +114,8 @@ def _neighbourhoods(classes: DataFrame, width: int) -> DataFrame:
     ]
     weight = F.greatest("n_shingles", F.lit(LEAST_SHINGLES)).alias("weight")
     entries = classes.select("doc_id", weight, F.explode(F.array(*bands)).alias("bucket"))
-    counted = entries.groupBy("bucket").agg(F.min("doc_id").alias("anchor"), F.count("*").alias("n"))
-    shared = pin(counted.where("n > 1").drop("n"))
+    anchor, members = F.min("doc_id").alias("anchor"), F.count("*").alias("n")
+    shared = pin(entries.groupBy("bucket").agg(anchor, members).where("n > 1").drop("n"))
     return entries.join(shared, "bucket").drop("bucket").distinct()
 
 
@@ -153,7 +153,8 @@ def _remaining_tiles(members: DataFrame, roots: DataFrame, block_shingles: int)
         for name, side in (("outer", is_outside), ("inner", ~is_outside))
     ]
     outer, inner = F.col("outer"), F.col("inner")
-    block = F.when(is_outside, block_of("doc_id", outer)).otherwise(outer + block_of("doc_id", inner))
+    inner_block = outer + block_of("doc_id", inner)
+    block = F.when(is_outside, block_of("doc_id", outer)).otherwise(inner_block)
     placed = (
         united.join(pin(united.groupBy("bulk").agg(*counts).where(outer > 0)), "bulk")
         .withColumn("block", block)

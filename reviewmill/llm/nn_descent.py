@@ -85,7 +85,8 @@ def find_similar_vectors(embeddings: DataFrame, descent: Descent = Descent()) ->
     the smallest id that links lead to, and that vector is the one kept. Rows with a null id are
     left out. Rows that share an id are one vector, the first in sort order, and each gets its row.
     """
-    rows = embeddings.select(F.col("vec_id").cast("long"), "label", "embedding").dropna(subset="vec_id")
+    identified = embeddings.where(F.col("vec_id").isNotNull())
+    rows = identified.select(F.col("vec_id").cast("long"), "label", "embedding")
     points, copies = _distinct_points(rows)
     graph, recall = neighbour_graph(points, descent)
     roots = connected_components(graph.where("n_linked > 0").mapInArrow(_links, LINK_SCHEMA))
@@ -126,7 +127,8 @@ def neighbour_graph(points: DataFrame, descent: Descent) -> tuple[DataFrame, flo
     for iteration in range(1, descent.max_iterations + 1):
         floors = graph.select("vec_id", F.get("cosines", descent.list_size - 1).alias("floor"))
         bounded = points.join(floors, "vec_id", "left").fillna({"floor": float("-inf")})
-        groups = _pivots(graph, descent, iteration).union(cells(descent.later_partitions, iteration))
+        fresh_cells = cells(descent.later_partitions, iteration)
+        groups = _pivots(graph, descent, iteration).union(fresh_cells)
         graph = _merged(graph.union(_proposals(bounded, groups, descent)), descent)
         before, totals = totals, _link_totals(graph)
         if (totals <= before * (1 + descent.settled_growth)).all():
@@ -138,7 +140,7 @@ def neighbour_graph(points: DataFrame, descent: Descent) -> tuple[DataFrame, flo
 
 
 def audit(points: DataFrame, graph: DataFrame, descent: Descent, seed: int) -> float:
-    """The mean share of their links that sampled vectors have, by comparing them with all others."""
+    """The mean share of their links that sampled vectors have, by brute force."""
     drawn = points.orderBy(F.xxhash64("vec_id", F.lit(seed))).limit(descent.audit_size)
     columns = [column.combine_chunks() for column in drawn.drop("copies").toArrow().columns]
     sample = points.sparkSession.sparkContext.broadcast(_as_arrays(*columns))
@@ -169,8 +171,8 @@ def _distinct_points(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     labelled = rows.where(is_usable & F.col("label").isNotNull())
     usable = stage(labelled.groupBy("vec_id").agg(first).select("vec_id", "first.*"))
     identity = ["space", "embedding"]
-    counted = usable.groupBy(*identity).agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
-    points = stage(counted.select("vec_id", *identity, "copies"))
+    counts = F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")
+    points = stage(usable.groupBy(*identity).agg(*counts).select("vec_id", *identity, "copies"))
     named = points.select(*identity, F.col("vec_id").alias("point"))
     return points, attach(usable, named, identity).select("vec_id", "point")
 
@@ -261,7 +263,7 @@ def _promising_pairs(descent: Descent, rows: pa.RecordBatch) -> Iterator[Arrays]
 
 
 def _merge(descent: Descent, batches: Batches) -> Iterator[pa.RecordBatch]:
-    """Unite each vector's lists into one of ``list_size``, doubled for as long as it is saturated."""
+    """Unite each vector's lists into one of ``list_size``, doubled while it is saturated."""
     for rows in whole_groups(batches, "vec_id", _list_lengths, MERGED_ENTRIES):
         neighbours, bounds = flat_values(rows["neighbours"])
         ids = rows["vec_id"].to_numpy()[owners(bounds)]

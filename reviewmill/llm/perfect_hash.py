@@ -1,4 +1,4 @@
-"""A minimal perfect hash function by hash and displace (Belazzougui, Botelho & Dietzfelbinger 2009).
+"""Minimal perfect hashing by hash and displace (Belazzougui, Botelho & Dietzfelbinger 2009).
 
 Keys fall into buckets of two on average. Each bucket has a pilot: a seed under which its keys
 hash to free slots or, for a single key, the slot itself as a negative number. So n keys fill
@@ -28,7 +28,7 @@ def slots_of(keys: np.ndarray, pilots: np.ndarray, n_keys: int) -> np.ndarray:
 
 
 def find_pilots(keys: np.ndarray) -> np.ndarray:
-    """The pilots for distinct integer keys. The fullest buckets choose first, while there is room."""
+    """The pilots for distinct integer keys. The fullest buckets choose first."""
     n_keys, buckets = len(keys), buckets_of(keys, len(keys))
     sizes = np.bincount(buckets, minlength=bucket_count(n_keys))
     by_bucket, starts = keys[np.argsort(buckets)], bounds_of(sizes)

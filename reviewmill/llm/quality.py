@@ -47,7 +47,8 @@ def classify_quality(
     """
     keys = [f"level{depth}" for depth in range(len(levels))]
     located = documents.select(F.col("doc_id").cast("long"), whole_text(), *levels)
-    weighed = stage(weigh_texts(located.toDF("doc_id", "text", *keys).dropna(subset="doc_id"), judges))
+    identified = located.toDF("doc_id", "text", *keys).dropna(subset="doc_id")
+    weighed = stage(weigh_texts(identified, judges))
 
     result, outputs, passes = weighed.withColumn("votes", F.col("n_words") > 0), [], F.col("votes")
     for place, (name, judge) in enumerate(judges.items()):
@@ -55,7 +56,8 @@ def classify_quality(
         text, site, score = (f"{name}_{part}" for part in ("text", "site", "score"))
         result = result.withColumn(text, _sigmoid(evidence + judge.prior_log_odds))
         result = with_site_rate(result, keys, F.when(F.col("votes"), F.col(text)), site)
-        result = result.withColumn(score, _sigmoid(evidence + F.log(F.col(site) / (1 - F.col(site)))))
+        prior = F.log(F.col(site) / (1 - F.col(site)))
+        result = result.withColumn(score, _sigmoid(evidence + prior))
         outputs, passes = [*outputs, text, site, score], passes & (F.col(score) >= KEEP_FROM)
     return result.select("doc_id", passes.alias("kept"), *outputs)
 

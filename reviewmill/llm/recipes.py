@@ -44,7 +44,7 @@ def multilingual_codec(spark: SparkSession, tokenizers: str | None = None) -> By
 
 
 def quality_verdicts(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Keep what is neither junk nor toxic. Without URLs, a source is a host and a language a path."""
+    """Keep what is neither junk nor toxic. A source serves as host and a language as path."""
     passes = (F.col("quality") == 1).alias("quality"), (F.col("toxic") == 0).alias("civility")
     judges = fit_judges(documents, labels.select("doc_id", *passes))
     return classify_quality(documents, judges, ["source", "lang"])

@@ -63,6 +63,7 @@ MAX_HEAVY_MINIMIZERS = 2**20
 PIECE_TYPES = ("u1", "<i8", "<i4", "u1")
 # Then, per stretch already known to repeat, its document, start and end.
 SPAN_TYPES = ("<i8", "<i4", "<i4")
+SPANS_SCHEMA = "doc_id bigint, starts array<int>, ends array<int>"
 RESULT_SCHEMA = """
     doc_id bigint, n_bytes bigint, kept binary, removed array<struct<start: int, end: int>>
 """
@@ -88,8 +89,8 @@ def remove_repeated_passages(
         partial(_sort_buckets, window), "doc_id bigint, start int, end int"
     )
     by_document = repeats.repartition("doc_id").sortWithinPartitions("doc_id")
-    spans = by_document.mapInArrow(_merge_spans, "doc_id bigint, starts array<int>, ends array<int>")
-    return texts.join(stage(spans), "doc_id", "left").mapInArrow(_cut, RESULT_SCHEMA)
+    spans = stage(by_document.mapInArrow(_merge_spans, SPANS_SCHEMA))
+    return texts.join(spans, "doc_id", "left").mapInArrow(_cut, RESULT_SCHEMA)
 
 
 def later_copies(

@@ -13,7 +13,7 @@ from reviewmill.llm.hashing import mixed
 
 REGISTERS = 256
 REGISTER_TYPE = np.dtype("<u2")
-# The ratio of neighbouring levels and the rate of the values, as the paper chooses them for 16 bits.
+# The ratio of neighbouring levels and the rate of the values, as in the paper for 16 bits.
 BASE = 1.001
 RATE = 20.0
 # A pair is given up only if its estimate is this many standard errors below the threshold.

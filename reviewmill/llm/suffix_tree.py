@@ -206,9 +206,9 @@ def _left_out_chance(weight: Column) -> Column:
 
 def _with_nodes(rows: DataFrame, nodes: np.ndarray, *fields: str) -> DataFrame:
     """There are at most ``max_depth / min_share`` nodes, however large the corpus."""
-    spark = rows.sparkSession
-    columns = {"node": np.arange(len(nodes), dtype=np.int32), **{at: nodes[at].copy() for at in fields}}
-    return rows.join(F.broadcast(spark.createDataFrame(pa.table(columns))), "node")
+    columns = {name: nodes[name].copy() for name in fields}
+    table = pa.table({"node": np.arange(len(nodes), dtype=np.int32), **columns})
+    return rows.join(F.broadcast(rows.sparkSession.createDataFrame(table)), "node")
 
 
 def _tokens(rows: pa.RecordBatch) -> Arrays:
@@ -268,7 +268,8 @@ def _pack_tokens(nodes: Broadcast, lanes: Broadcast, batches: Batches) -> Iterat
         return symbols, nearest[longest], rows["doc_id"].to_numpy().repeat(lengths)
 
     def parcels() -> Iterator[tuple[int, Arrays]]:
-        for symbols, states, doc_ids in gathered(map(in_context, text_pieces(batches)), BLOCK_TOKENS):
+        pieces = map(in_context, text_pieces(batches))
+        for symbols, states, doc_ids in gathered(pieces, BLOCK_TOKENS):
             for bucket, tokens in by_bucket(symbols % (len(lanes.value) - 1)):
                 own_lanes = range(*lanes.value[bucket : bucket + 2])
                 for lane, sent in zip(own_lanes, np.array_split(tokens, len(own_lanes))):
@@ -292,7 +293,8 @@ def _score_lanes(
                     continue
                 table = table or _Counts(nodes.value, n_symbols, *map(np.concatenate, zip(*held)))
                 symbols, codes, states, doc_ids = unpacked(parcel, TOKEN_TYPES)
-                yield _per_document(doc_ids, np.ones(len(codes)), *table.score(symbols, codes, states))
+                scores = table.score(symbols, codes, states)
+                yield _per_document(doc_ids, np.ones(len(codes)), *scores)
 
     parcels = (
         (bucket, tuple(column[rows] for column in columns))
@@ -313,7 +315,7 @@ class _Counts:
         self._smoothed_total = self._totals[ROOT] + n_symbols + 1
 
     def score(self, symbols: np.ndarray, codes: np.ndarray, states: np.ndarray) -> Arrays:
-        """Per token: whether it is known, and its log10 probability at the root and in its state."""
+        """Per token: if it is known, and its log10 probability at the root and in its state."""
         seen = self._counts[self._index.get_indexer(symbols)][codes]
         at_root = (seen + 1) / self._smoothed_total
         chances, left = np.zeros(len(codes)), np.ones(len(codes))

@@ -36,7 +36,7 @@ MAX_EXAMPLES = 40_000
 MAX_TELLTALES = 4096
 # A telltale is in this many failing examples or more, and this share of those that have it fail.
 TELLTALE_EXAMPLES = 4
-TELLTALE_PRECISION = 0.85
+TELLTALE_SHARE = 0.85
 PENALTY = 1e-4
 # Kinds of byte whose share of a text is measured.
 BYTE_KINDS = (
@@ -51,7 +51,7 @@ BYTE_KINDS = (
 
 @dataclass(frozen=True)
 class Judge:
-    """The model for one criterion. Its log odds, less the examples' own, are the text's evidence."""
+    """The model for one criterion. Its log odds, less the examples' own, are the evidence."""
 
     telltales: np.ndarray
     strengths: np.ndarray
@@ -74,7 +74,8 @@ def fit_judges(
     criteria = [name for name in labels.columns if name != "doc_id"]
     verdicts = labels.groupBy("doc_id").agg(F.array(*map(F.min, criteria)).alias("passes"))
     drawn = verdicts.join(texts, "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"))
-    examples = texts.join(pin(drawn.limit(max_examples)), "doc_id").where(F.col("text").rlike(r"\S"))
+    worded = texts.where(F.col("text").rlike(r"\S"))
+    examples = worded.join(pin(drawn.limit(max_examples)), "doc_id")
     examples = stage(examples.withColumn("names_words", F.hash("doc_id") % 2 == 0))
     naming, weighing = examples.where("names_words"), examples.where("NOT names_words")
 
@@ -107,7 +108,7 @@ def _with_telltales(examples: DataFrame) -> Judge:
     counts = examples.distinct().mapInArrow(count, schema).groupBy("word").agg(failing, having)
     failing, having = F.col("failing"), F.col("having")
     strength = F.log(failing / (having - failing + 1)).alias("strength")
-    telling = counts.where((failing >= TELLTALE_EXAMPLES) & (failing >= TELLTALE_PRECISION * having))
+    telling = counts.where(failing >= F.greatest(F.lit(TELLTALE_EXAMPLES), TELLTALE_SHARE * having))
     best = telling.select("word", strength).orderBy(F.desc("strength"), "word").limit(MAX_TELLTALES)
     words, strengths = (column.to_numpy() for column in best.toArrow().columns)
     return Judge(words.view(np.uint64), strengths)

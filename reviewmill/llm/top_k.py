@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from reviewmill.llm.batches import Arrays, Batches
 from reviewmill.llm.vectors import is_finite, padded_matrix
 from reviewmill.operators.numbering import sum_before
-from reviewmill.operators.staging import Staged, scratch_path, stage_measured
+from reviewmill.operators.staging import scratch_path, stage
 
 BINS = 256
 # The queries that are broadcast at once, and the most components that they may have together.
@@ -61,24 +61,25 @@ def search_top_k(
     64 bits as the nearest that fits.
     """
     spark, path = queries.sparkSession, scratch_path(queries.sparkSession, "matches")
-    (queries, n_queries, _), candidates = _one_per_id(queries), _one_per_id(candidates).rows
+    queries, candidates = _one_per_id(queries), _one_per_id(candidates)
     squares = F.reduce("vector", F.lit(0.0), lambda total, at: total + F.pow(at, 2))
     longest = candidates.agg(F.max(F.sqrt(squares))).first()[0] or 0.0
     width = queries.agg(F.max(F.size("vector"))).first()[0] or 1
-    blocks = max(1, ceil(n_queries / min(block_queries, ceil(BLOCK_COMPONENTS / width))))
+    blocks = max(1, ceil(queries.count() / min(block_queries, ceil(BLOCK_COMPONENTS / width))))
 
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    rank = F.row_number().over(order).alias("rank")
     for block in range(blocks):
         chosen = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).toArrow()
         vectors = padded_matrix(chosen["vector"].combine_chunks())
         matches = _search_block(chosen["vec_id"].to_numpy(), vectors, candidates, k, longest)
-        ranked = matches.select("query_id", F.row_number().over(order).alias("rank"), "vec_id", "score")
+        ranked = matches.select("query_id", rank, "vec_id", "score")
         ranked.where(F.col("rank") <= k).write.mode("append").parquet(path)
     return spark.read.parquet(path)
 
 
-def _one_per_id(vectors: DataFrame) -> Staged:
-    return stage_measured(vectors.groupBy("vec_id").agg(F.min("vector").alias("vector")))
+def _one_per_id(vectors: DataFrame) -> DataFrame:
+    return stage(vectors.groupBy("vec_id").agg(F.min("vector").alias("vector")))
 
 
 def _search_block(
@@ -101,8 +102,9 @@ def _deciding_bins(counted: DataFrame, wanted: np.ndarray) -> Arrays:
     """Per query the bin of its last result, the count of that bin and that of all before it."""
     totals = counted.groupBy("query", "bin").agg(F.sum("n").alias("n"))
     placed = totals.withColumn("before", sum_before("n", ["query"], ["bin"]))
-    leading = placed.where(F.col("before") < int(wanted.max())).toArrow().sort_by([("bin", "descending")])
-    query, bins, counts, before = (column.to_numpy() for column in leading.columns)
+    leading = placed.where(F.col("before") < int(wanted.max())).toArrow()
+    last_first = leading.sort_by([("bin", "descending")])
+    query, bins, counts, before = (column.to_numpy() for column in last_first.columns)
     reached = np.flatnonzero(before < wanted[query])
     last = reached[np.unique(query[reached], return_index=True)[1]]
     return query[last], bins[last], counts[last], before[last]
@@ -132,7 +134,9 @@ def _scale(brackets: np.ndarray) -> Arrays:
     return low, span, span // BINS + 1
 
 
-def _histograms(block: Broadcast, brackets: Broadcast, batches: Batches) -> Iterator[pa.RecordBatch]:
+def _histograms(
+    block: Broadcast, brackets: Broadcast, batches: Batches
+) -> Iterator[pa.RecordBatch]:
     """A task's counts, up to the bin in which it alone has all the results that are wanted."""
     counts = np.zeros((len(brackets.value), BINS), np.int64)
     is_open = brackets.value["open"]

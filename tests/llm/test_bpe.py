@@ -17,6 +17,7 @@ from tests.llm.corpus import document, documents_table
 from tests.support.compare import assert_rows, stored
 
 SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
+BORDER_BYTES = b"a\x80\x9f\xa0\xbf\xc2\xe0\xed\xf0\xf4\xff"
 
 
 @pytest.fixture(scope="module")
@@ -114,7 +115,7 @@ def test_a_vocabulary_without_all_bytes_is_refused():
 
 
 @settings(max_examples=500)
-@given(st.lists(st.lists(st.sampled_from(b"a\x80\x9f\xa0\xbf\xc2\xe0\xed\xf0\xf4\xff"), max_size=5)))
+@given(st.lists(st.lists(st.sampled_from(BORDER_BYTES), max_size=5)))
 def test_streaming_gives_the_same_text_however_the_ids_arrive(chunks):
     stream = StreamDecoder({rank: token for token, rank in SINGLE_BYTES.items()})
     text = "".join(map(stream.push, chunks)) + stream.finish()

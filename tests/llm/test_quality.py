@@ -46,12 +46,13 @@ def test_a_doubtful_text_shares_the_fate_of_its_site_and_a_clear_one_does_not(sp
         "bad": [junk(seed) for seed in range(200, 400)] + [prose(1, 40)],
         "mixed": [doubtful] * 80,
     }
-    cases = [(site, text) for site, own in texts.items() for text in own]
-    passes = [text.islower() or (text == doubtful and at % 2 == 0) for at, (_, text) in enumerate(cases)]
-    cases += [("good", doubtful), ("bad", doubtful), ("new", doubtful)]
-    table = documents_table(spark, [document(at, text, source=site) for at, (site, text) in enumerate(cases)])
+    cases = [(text, "en", site) for site, own in texts.items() for text in own]
+    passes = [True] * 200 + [False] * 201 + [True] + [False, True] * 40
+    cases += [(doubtful, "en", site) for site in ("good", "bad", "new")]
+    table = documents_table(spark, [document(at, *case) for at, case in enumerate(cases)])
     labels = small_table(spark, list(enumerate(passes)), "doc_id bigint, fine boolean")
-    found = by_key(records(classify_quality(table, fit_judges(table, labels), ["source", "lang"])), "doc_id")
+    verdicts = classify_quality(table, fit_judges(table, labels), ["source", "lang"])
+    found = by_key(records(verdicts), "doc_id")
 
     on_good, on_bad, on_new = (found[len(passes) + at] for at in range(3))
     assert on_good["fine_text"] == on_bad["fine_text"] == pytest.approx(0.5, abs=0.2)
@@ -68,7 +69,8 @@ def test_shrunken_rates_beat_both_the_raw_and_the_global_ones(spark):
             truth = pick.betavariate(15 * centre, 15 * (1 - centre))
             count = pick.choice([2, 3, 5, 40])
             votes += [(host, path, truth, float(pick.random() < truth)) for _ in range(count)]
-    host, path, truth, vote, rate = np.array([tuple(row.values()) for row in site_rates(spark, votes)]).T
+    rated = [tuple(row.values()) for row in site_rates(spark, votes)]
+    host, path, truth, vote, rate = np.array(rated).T
     site = (host * 10 + path).astype(int)
     raw = (np.bincount(site, vote)[site] - vote) / (np.bincount(site)[site] - 1)
     shrunken, unshrunken, flat = (np.mean((at - truth) ** 2) for at in (rate, raw, vote.mean()))
@@ -83,20 +85,22 @@ def test_sites_that_differ_only_by_chance_all_get_the_global_rate(spark):
 
 
 def test_without_usable_labels_only_wordless_documents_go(spark, awkward, awkward_rows):
-    labels = small_table(spark, [(500, 1, None), (500, 1, None), (None, 0, 1), (7777, 0, 1)], LABEL_SCHEMA)
+    useless = [(500, 1, None), (500, 1, None), (None, 0, 1), (7777, 0, 1)]
+    labels = small_table(spark, useless, LABEL_SCHEMA)
     expected = [{**row, "kept": bool(words(row["text"]))} for row in identified(awkward_rows)]
     assert_rows(quality_verdicts(awkward, labels).select("doc_id", "kept"), expected)
 
 
 def test_awkward_documents_all_get_probabilities(spark, awkward, awkward_rows):
     labels = [(row["doc_id"], at % 2, at % 3 // 2) for at, row in enumerate(awkward_rows)]
-    found = records(quality_verdicts(awkward, small_table(spark, labels, LABEL_SCHEMA)).drop("doc_id"))
+    verdicts = quality_verdicts(awkward, small_table(spark, labels, LABEL_SCHEMA))
+    found = records(verdicts.drop("doc_id"))
     assert len(found) == len(identified(awkward_rows))
     assert all(0 <= value <= 1 for row in found for value in row.values())
 
 
 def test_a_url_gives_its_host_and_first_folder(spark):
-    urls = ["https://WWW.Example.org/de/a/b.html?x=1", "http://example.org/index", "not a url", None]
+    urls = ["https://WWW.Example.org/de/a/b?x=1", "http://example.org/index", "not a url", None]
     table = small_table(spark, [(url,) for url in urls], "url string")
     levels = [("example.org", "de"), ("example.org", ""), (None, None), (None, None)]
     assert table.select(*url_levels("url")).collect() == levels

@@ -43,7 +43,7 @@ def by_library(rows: list[dict], path: str, end_id: int) -> list[dict]:
     return results
 
 
-def test_the_sample_corpus_reads_back_as_the_library_encodes_it(spark, sample_tables, tokenizer_path):
+def test_the_sample_corpus_reads_back_as_it_was_encoded(spark, sample_tables, tokenizer_path):
     expected = by_library(stored(sample_tables, "documents"), tokenizer_path, 2)
     assert_rows(queries.token_store_checksums(spark, sample_tables), expected)
 

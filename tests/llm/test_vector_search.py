@@ -1,6 +1,7 @@
 """NN-descent and top-k search against comparing every vector with every other."""
 
 import math
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
@@ -52,7 +53,7 @@ def planted() -> list[tuple]:
 
 
 def is_usable(vec_id: int | None, vector: list | None) -> bool:
-    return None not in (vec_id, vector) and all(at is not None and math.isfinite(at) for at in vector)
+    return None not in (vec_id, vector) and None not in vector and all(map(math.isfinite, vector))
 
 
 def links_by_all_pairs(rows: list[tuple]) -> list[dict]:
@@ -64,9 +65,9 @@ def links_by_all_pairs(rows: list[tuple]) -> list[dict]:
         ids, units = list(space), np.array(list(space.values()))
         links += [(ids[a], ids[b]) for a, b in np.argwhere(units @ units.T >= 0.93) if a != b]
     ids = [row[0] for row in rows if row[0] is not None]
-    roots, degrees = smallest_reachable(ids, links), np.bincount([a for a, _ in links], None, len(ids))
+    roots, degrees = smallest_reachable(ids, links), Counter(a for a, _ in links)
     return [
-        {"vec_id": at, "n_links": int(degrees[at]), "component_id": roots[at], "kept": roots[at] == at}
+        {"vec_id": at, "n_links": degrees[at], "component_id": roots[at], "kept": roots[at] == at}
         for at in ids
     ]
 
@@ -75,7 +76,8 @@ def best_by_all_pairs(rows: list[tuple], every: int, k: int) -> list[dict]:
     usable = {at: [math.floor(64 * x) for x in own] for at, own, _ in rows if is_usable(at, own)}
     results = []
     for query in (at for at in usable if at % every == 0):
-        scores = {at: sum(map(int.__mul__, usable[query], usable[at])) for at in usable.keys() - {query}}
+        others = usable.keys() - {query}
+        scores = {at: sum(map(int.__mul__, usable[query], usable[at])) for at in others}
         scores = {at: max(-(2**63), min(score, 2**63 - 1)) for at, score in scores.items()}
         for rank, at in enumerate(sorted(scores, key=lambda at: (-scores[at], at))[:k], 1):
             results.append({"query_id": query, "rank": rank, "vec_id": at, "score": scores[at]})
