@@ -41,7 +41,7 @@ from reviewmill.llm.hashing import mixed
 from reviewmill.llm.perfect_hash import PILOT_TYPE, bucket_count, buckets_of, find_pilots, slots_of
 from reviewmill.llm.word_cache import ID_TYPE, WordCache
 from reviewmill.operators.numbering import sum_before
-from reviewmill.operators.staging import pin, small_table, stage_measured
+from reviewmill.operators.staging import pin, small_table, stage
 from reviewmill.operators.workers import per_worker
 from reviewmill.settings import SHUFFLE_PARTITIONS
 from reviewmill.sources import filesystem
@@ -87,7 +87,7 @@ class TokenStore:
 
         in_order = identified_texts(documents).repartitionByRange(tasks, "doc_id")
         encoder = per_worker(spark, _text_encoder, definition)
-        places, n_documents, _ = stage_measured(
+        places = stage(
             in_order.sortWithinPartitions("doc_id", "text")
             .withColumn("shard", F.spark_partition_id())
             .mapInArrow(
@@ -98,7 +98,7 @@ class TokenStore:
         starts = sum_before("n_tokens", [], ["shard"])
         shards.withColumn("start", starts).write.parquet(f"{folder}/shards")
 
-        n_parts = max(tasks, ceil(n_documents / PART_KEYS))
+        n_parts = max(tasks, ceil(places.count() / PART_KEYS))
         first = F.min(F.struct("shard", "offset", "n_tokens")).alias("first")
         keyed = places.groupBy("doc_id").agg(first).select("doc_id", "first.*", _part_of(n_parts))
         parts = keyed.groupBy("part").applyInArrow(
