@@ -1,7 +1,8 @@
 """Tokenizing each distinct word once, for tokenizers that split texts before they merge bytes.
 
-Their split never lets a token run from a visible character on into white space. A text can
-therefore be cut at those places, and its ids are those of the resulting words, one after another.
+Their split never lets a token run from a visible character on into white space, nor from a letter
+into anything else. A text can therefore be cut at those places, and its ids are those of the
+resulting words, one after another.
 """
 
 from collections.abc import Callable, Sequence
@@ -34,7 +35,7 @@ class WordCache:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the bounds of each text's ids."""
         data, bounds = flat_bytes(texts)
-        cuts = _word_bounds(data, bounds)
+        cuts = safe_cuts(data, bounds)
         words = as_binary(data, cuts).dictionary_encode()
         encoded = pa.array(self._look_up(words.dictionary.to_numpy(False)), pa.large_binary())
         ids, word_bounds = flat_bytes(encoded.take(words.indices))
@@ -53,11 +54,13 @@ class WordCache:
         return found
 
 
-def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """The ends of the texts, and each ASCII white space that follows anything but white space."""
+def safe_cuts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+    """The ends of the texts, and those of the places between words that ASCII bytes reveal."""
+    is_letter = (data | 32) - ord("a") < 26
     is_space = (data == ord(" ")) | (data - ord("\t") <= ord("\r") - ord("\t"))
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = is_space[1:] & ~is_space[:-1]
+    is_cut[1:-1] |= is_letter[:-1] & ~is_letter[1:] & (data[1:] < 128)
     doubtful = np.flatnonzero(is_cut[1:] & (data >= 0x80))
     endings = data[doubtful - 1].astype(np.int32) << 8 | data[doubtful]
     is_cut[doubtful[np.isin(endings, WIDE_SPACE_ENDINGS)] + 1] = False
