@@ -5,6 +5,7 @@ as they are (Berglund, Martens & van der Merwe 2024). So a nondeterministic mach
 walks the trie of tokens and may close a token wherever that may follow the one before.
 """
 
+import marshal
 from array import array
 from collections.abc import Iterable, Mapping
 from functools import lru_cache
@@ -16,6 +17,9 @@ Guess = tuple[tuple[int, ...], bytes]
 MAX_TRANSITIONS = 2**18
 MAX_REMEMBERED_PAIRS = 2**17
 END = 256
+SYMBOLS = END + 1
+# This version of the format writes equal values alike, whichever objects they share.
+PLAIN_MARSHALLING = 2
 
 # Well-formed UTF-8 by its first byte: that byte's range, the second's range, and the length.
 UTF8_SEQUENCES = (
@@ -71,18 +75,20 @@ class Transducer:
         """The most bytes that any state met so far has read without emitting them."""
         return max(
             sum(len(self._tokens[token]) for token in closed) + len(opened)
-            for (closed, opened), *_ in self._states
+            for (closed, opened), *_ in map(marshal.loads, self._guesses)
         )
 
     def _forget(self) -> None:
-        """States are numbered in steps, so that state plus symbol identifies a transition."""
-        start = (((), b""),)
-        self._states: dict[tuple[Guess, ...], int] = {start: 0}
-        self._guesses = {0: start}
+        """States are numbered in steps, so that state plus symbol identifies a transition.
+
+        Their guesses are kept marshalled, which takes a fifth of the room that the tuples do.
+        """
+        self._guesses = [marshal.dumps([((), b"")], PLAIN_MARSHALLING)]
+        self._states = {self._guesses[0]: 0}
         self._transitions: dict[int, tuple[int, bytes]] = {END: (0, b"")}
 
     def _determinise(self, state: int, symbol: int) -> tuple[int, bytes]:
-        guesses, target = self._guesses[state], 0
+        guesses, target = marshal.loads(self._guesses[state // SYMBOLS]), 0
         certain = self._closed(guesses)
         if symbol != END:
             byte = bytes([symbol])
@@ -91,12 +97,16 @@ class Transducer:
             for closed, _ in guesses:
                 while closed[: len(certain)] != certain:
                     certain = certain[:-1]
-            pending = tuple((closed[len(certain) :], opened) for closed, opened in guesses)
-            target = self._states.setdefault(pending, len(self._states) * (END + 1))
-            self._guesses.setdefault(target, pending)
+            target = self._state_of([(closed[len(certain) :], rest) for closed, rest in guesses])
         transition = self._transitions[state + symbol] = target, array("i", certain).tobytes()
         return transition
 
+    def _state_of(self, guesses: list[Guess]) -> int:
+        if (key := marshal.dumps(guesses, PLAIN_MARSHALLING)) not in self._states:
+            self._states[key] = len(self._guesses) * SYMBOLS
+            self._guesses.append(key)
+        return self._states[key]
+
     def _closed(self, guesses: Iterable[Guess]) -> tuple[int, ...]:
         """The tokens of the one guess that can end here: encodings are unique."""
         for closed, opened in guesses:

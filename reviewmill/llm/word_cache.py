@@ -19,7 +19,7 @@ WIDE_SPACES = [
     for code in (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
 ]
 WIDE_SPACE_ENDINGS = [int.from_bytes(space.encode()[-2:]) for space in WIDE_SPACES]
-CACHE_BYTES = 2**26
+CACHE_BYTES = 48 * 2**20
 # What Python needs to hold a word and its ids, besides their bytes.
 ENTRY_BYTES = 120
 
