@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reviewmill.operators.joins import attach
 from reviewmill.operators.numbering import sum_before
-from reviewmill.operators.staging import pin
+from reviewmill.operators.staging import pin, stage
 from reviewmill.settings import HOT_GROUP_ROWS
 
 # Bands per doubling of the value, for each pass before the last.
@@ -25,9 +25,10 @@ def exact_quantiles(
     rows: DataFrame, keys: Sequence[str], value: str, probabilities: Mapping[str, float]
 ) -> DataFrame:
     """One row per group that has values, with a linearly interpolated column per probability."""
-    number = F.col(value).cast("double")
+    number = F.col("_value")
     bands = {f"_band{level}": _band(number, steps) for level, steps in enumerate(BAND_RESOLUTIONS)}
-    values = rows.where(number.isNotNull()).withColumns({**bands, "_value": number})
+    numbers = rows.select(*keys, F.col(value).cast("double").alias("_value"))
+    values = stage(numbers.where(number.isNotNull())).withColumns(bands)
 
     path = list(keys)
     candidates = values.withColumns({"_below": F.lit(0), "_total": F.lit(None).cast("long")})

@@ -133,11 +133,13 @@ def test_upsert_updates_every_repeat_and_inserts_the_rest(spark, configure, hot_
     ]
 
 
-def test_only_a_lookup_within_the_limit_is_broadcast(spark, configure):
-    configure({BROADCAST_ROWS.key: 10})
-    small, large = pin(spark.range(10)), pin(spark.range(11))
-    assert (small.count(), bool(small.inputFiles())) == (10, False)
-    assert (large.count(), bool(large.inputFiles())) == (11, True)
+def test_only_a_lookup_within_the_limit_is_broadcast(spark, configure, capsys):
+    configure({BROADCAST_ROWS.key: 10, "spark.sql.autoBroadcastJoinThreshold": -1})
+    for rows, is_broadcast in ((10, True), (11, False)):
+        lookup = pin(spark.range(rows))
+        spark.range(100).join(lookup, "id").explain()
+        assert ("BroadcastHashJoin" in capsys.readouterr().out) == is_broadcast
+        assert lookup.count() == rows and lookup.inputFiles()
 
 
 def test_scratch_lies_in_the_shared_folder_and_ends_with_its_scope(spark):
