@@ -1,19 +1,38 @@
 """Arrow batches inside a task: as NumPy arrays, in pieces of bounded size, or by whole groups."""
 
+import ctypes
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 Batches = Iterable[pa.RecordBatch]
 Arrays = tuple[np.ndarray, ...]
 
 # Text is worked on in pieces of this size, whose temporary arrays stay near the processor.
-TEXT_BYTES = 2**21
+TEXT_BYTES = 2**20
 # What a row weighs besides its text, so that a piece never has too many rows either.
 ROW_BYTES = 512
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batch_bytes(spark: SparkSession) -> None:
+    """Lower the session's Arrow batches from Spark's 64 MB, unless the user has chosen a size.
+
+    A batch is held several times over outside the executor's heap, where nothing else bounds it.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, 4 * TEXT_BYTES)
+
+
+def release_freed_memory() -> None:
+    """A worker outlives its task, and its allocators would keep the peak of every earlier job."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -76,10 +95,12 @@ def stretches(weights: np.ndarray, limit: int) -> Iterable[tuple[int, int]]:
 
 def text_pieces(batches: Batches) -> Iterator[pa.RecordBatch]:
     """The rows in pieces of about ``TEXT_BYTES`` of ``text``. No text is cut."""
+    release_freed_memory()
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).to_numpy()
         for first, last in stretches(sizes + ROW_BYTES, TEXT_BYTES):
             yield batch[first:last]
+    release_freed_memory()
 
 
 def whole_groups(

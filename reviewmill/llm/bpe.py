@@ -18,7 +18,15 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewmill.llm.batches import Batches, as_lists, bounds_of, flat_bytes, stretches, text_pieces
+from reviewmill.llm.batches import (
+    Batches,
+    as_lists,
+    bounds_of,
+    flat_bytes,
+    limit_batch_bytes,
+    stretches,
+    text_pieces,
+)
 from reviewmill.llm.documents import id_and_text
 from reviewmill.llm.transducer import REPLACEMENT, StreamDecoder, Transducer
 from reviewmill.llm.word_cache import WordCache
@@ -38,6 +46,7 @@ class BytePairCodec:
     """
 
     def __init__(self, spark: SparkSession, ranks_path: str):
+        limit_batch_bytes(spark)
         self._coder = per_worker(spark, _Coder, Path(ranks_path).read_bytes(), _too_new())
 
     def encode(self, documents: DataFrame, with_decoded: bool = False) -> DataFrame:

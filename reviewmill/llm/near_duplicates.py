@@ -30,6 +30,7 @@ from reviewmill.llm.batches import (
     as_binary,
     bounds_of,
     flat_bytes,
+    limit_batch_bytes,
     run_bounds,
     text_pieces,
     whole_groups,
@@ -76,6 +77,7 @@ def find_near_duplicates(
     with a null id are left out; rows that share an id each get a row, in the same component.
     ``block_shingles`` bounds the memory of a task and has no effect on the result.
     """
+    limit_batch_bytes(documents.sparkSession)
     texts = identified_texts(documents).withColumn("text_hash", F.xxhash64("text"))
     sketches = stage(texts.mapInArrow(partial(_sketch_texts, similarity), SKETCH_SCHEMA))
     first = F.min(F.struct("doc_id", "text_hash", "n_shingles", "registers")).alias("first")

@@ -23,6 +23,7 @@ from reviewmill.llm.batches import (
     as_lists,
     bounds_of,
     flat_bytes,
+    limit_batch_bytes,
     owners,
     run_bounds,
     text_pieces,
@@ -71,6 +72,7 @@ def fit_judges(
     judge finds no evidence in any text.
     """
     spark, texts = documents.sparkSession, identified_texts(documents)
+    limit_batch_bytes(spark)
     criteria = [name for name in labels.columns if name != "doc_id"]
     verdicts = labels.groupBy("doc_id").agg(F.array(*map(F.min, criteria)).alias("passes"))
     drawn = verdicts.join(texts, "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"))
@@ -89,6 +91,7 @@ def fit_judges(
 
 def weigh_texts(rows: DataFrame, judges: Mapping[str, Judge]) -> DataFrame:
     """Replace ``text`` by ``n_words`` and by ``evidence``: each judge's log likelihood ratio."""
+    limit_batch_bytes(rows.sparkSession)
     shared = rows.sparkSession.sparkContext.broadcast([vars(judge) for judge in judges.values()])
     schema = f"{rows.drop('text').schema.toDDL()}, n_words bigint, evidence array<double>"
     return rows.mapInArrow(partial(_weigh, shared), schema)
@@ -100,8 +103,8 @@ def _with_telltales(examples: DataFrame) -> Judge:
             texts, words, _ = _tallies(*word_hashes(rows["text"]))
             fails = ~rows["label"].to_numpy(False)[texts]
             table = pa.table({"word": words.view(np.int64), "fails": fails.astype(np.int64)})
-            counted = table.group_by("word").aggregate([("fails", "sum"), ("fails", "count")])
-            yield from counted.to_batches()
+            by_word = table.group_by("word", use_threads=False)
+            yield from by_word.aggregate([("fails", "sum"), ("fails", "count")]).to_batches()
 
     schema = "word bigint, fails_sum bigint, fails_count bigint"
     failing, having = F.sum("fails_sum").alias("failing"), F.sum("fails_count").alias("having")
