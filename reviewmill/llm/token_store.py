@@ -13,6 +13,7 @@ writes files under names of its own, and only those of successful attempts enter
 lost or repeated task can neither damage nor duplicate anything.
 """
 
+import os
 import uuid
 from collections.abc import Callable, Iterator
 from functools import partial
@@ -22,7 +23,6 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
@@ -32,6 +32,7 @@ from reviewmill.llm.batches import (
     Batches,
     as_binary,
     bounds_of,
+    flat_bytes,
     run_bounds,
     stretches,
     text_pieces,
@@ -39,18 +40,20 @@ from reviewmill.llm.batches import (
 from reviewmill.llm.documents import identified_texts
 from reviewmill.llm.hashing import mixed
 from reviewmill.llm.perfect_hash import PILOT_TYPE, bucket_count, buckets_of, find_pilots, slots_of
-from reviewmill.llm.word_cache import ID_TYPE, WordCache
+from reviewmill.llm.word_cache import ID_TYPE, WordCache, safe_cuts
 from reviewmill.operators.numbering import sum_before
 from reviewmill.operators.staging import pin, small_table, stage
 from reviewmill.operators.workers import per_worker
 from reviewmill.settings import SHUFFLE_PARTITIONS
 from reviewmill.sources import filesystem
+from reviewmill.sources.filesystem import in_task
 
 # The fingerprint is a one-to-one hash of the id, so an absent id never passes for a stored one.
 SLOT = np.dtype([("fingerprint", "<u8"), ("offset", "<i8"), ("shard", "<i4"), ("n_tokens", "<u4")])
 FINGERPRINT_SEED = 1
 PART_KEYS = 2**20
 FETCHED_IDS = 2**20
+JOINED_WORDS = 128
 # Stretches of a file that lie closer together than this are read in one request.
 BRIDGED_BYTES = 2**12
 PLACE_SCHEMA = "doc_id bigint, shard int, offset bigint, n_tokens bigint"
@@ -87,12 +90,11 @@ class TokenStore:
 
         in_order = identified_texts(documents).repartitionByRange(tasks, "doc_id")
         encoder = per_worker(spark, _text_encoder, definition)
+        write_shard = partial(_write_shard, folder, encoder, end_id, id_type)
         places = stage(
             in_order.sortWithinPartitions("doc_id", "text")
             .withColumn("shard", F.spark_partition_id())
-            .mapInArrow(
-                partial(_write_shard, folder, encoder, end_id, id_type), f"{PLACE_SCHEMA}, file string"
-            )
+            .mapInArrow(write_shard, f"{PLACE_SCHEMA}, file string")
         )
         shards = places.groupBy("shard", "file").agg(F.sum("n_tokens").alias("n_tokens"))
         starts = sum_before("n_tokens", [], ["shard"])
@@ -110,7 +112,7 @@ class TokenStore:
         return cls(spark, folder)
 
     def shards(self) -> DataFrame:
-        """``shard``, ``file``, ``n_tokens`` and the ``start`` of each in the whole stream of ids."""
+        """``shard``, ``file``, ``n_tokens`` and the ``start`` of each in the stream of all ids."""
         return self._spark.read.parquet(f"{self._folder}/shards")
 
     def locate(self, keys: DataFrame) -> DataFrame:
@@ -144,17 +146,24 @@ def _part_of(n_parts: int) -> Column:
 
 def _text_encoder(definition: str) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
     """From texts to their ids and bounds; word by word where the tokenizer's split allows it."""
+    # Spark has given this task one core, so a thread pool would only get in the other tasks' way.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
     def encode(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = [each.ids for each in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        found = [tokenizer.encode_batch_fast([at], add_special_tokens=False)[0].ids for at in texts]
         return np.fromiter(chain.from_iterable(found), ID_TYPE), bounds_of(list(map(len, found)))
 
     def encode_words(words: list[bytes]) -> np.ndarray:
-        return as_binary(*encode(list(map(bytes.decode, words)))).to_numpy(False)
+        """A call costs more than a word, so words are run together wherever they split again."""
+        data, bounds = flat_bytes(pa.array(words, pa.large_binary()))
+        stays_apart = ~np.isin(bounds, safe_cuts(data, bounds[:0]))
+        stays_apart[::JOINED_WORDS] = stays_apart[-1] = True
+        ids, _ = encode(as_binary(data, bounds[stays_apart]).cast(pa.string()).to_pylist())
+        return as_binary(ids, np.searchsorted(bounds_of(token_bytes[ids]), bounds)).to_numpy(False)
 
     split = tokenizer.pre_tokenizer
     if (
@@ -164,6 +173,8 @@ def _text_encoder(definition: str) -> Callable[[pa.Array], tuple[np.ndarray, np.
         and not split.add_prefix_space
         and all(added.special for added in tokenizer.get_added_tokens_decoder().values())
     ):
+        spellings = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
+        token_bytes = np.array([len(spelling or "") for spelling in spellings])
         return WordCache(encode_words).encode
     return lambda texts: encode(texts.to_pylist())
 
@@ -174,8 +185,9 @@ def _write_shard(
     pieces = text_pieces(batches)
     if (first := next(pieces, None)) is None:
         return
-    encode, file, written = encoder(), f"ids/{first['shard'][0].as_py():06}-{uuid.uuid4().hex}.bin", 0
-    store, path = _resolve(folder, file)
+    encode, written = encoder(), 0
+    file = f"ids/{first['shard'][0].as_py():06}-{uuid.uuid4().hex}.bin"
+    store, path = in_task(f"{folder}/{file}")
     with store.open_output_stream(path) as shard:
         for rows in chain([first], pieces):
             ids, bounds = encode(rows["text"])
@@ -201,7 +213,7 @@ def _write_part(folder: str, places: pa.Table) -> pa.Table:
     for name in ("offset", "shard", "n_tokens"):
         slots[name][order] = places[name].to_numpy()
     file = f"index/{part.as_py():06}-{uuid.uuid4().hex}.mph"
-    store, path = _resolve(folder, file)
+    store, path = in_task(f"{folder}/{file}")
     with store.open_output_stream(path) as index:
         index.write(pilots.tobytes() + slots.tobytes())
     return pa.table({"part": [part], "file": [file], "n_keys": [len(keys)]})
@@ -246,7 +258,7 @@ def _by_file(
     """Each run of rows with the same file ``number``, and that file, open."""
     for batch in batches:
         for first, last in pairwise(run_bounds(batch[number].to_numpy()).tolist()):
-            store, path = _resolve(folder, batch["file"][first].as_py())
+            store, path = in_task(f"{folder}/{batch['file'][first]}")
             with store.open_input_file(path) as file:
                 yield file, batch[first:last]
 
@@ -271,11 +283,3 @@ def _read(
         for row, begin, end in zip(*(column.tolist() for column in places)):
             found[row] = data[begin:end]
     return np.frombuffer(b"".join(found), kind)
-
-
-def _resolve(folder: str, file: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """Arrow's file system for a path as Hadoop writes it."""
-    scheme, _, rest = f"{folder}/{file}".partition(":")
-    if scheme == "file":
-        return pyarrow.fs.LocalFileSystem(), rest
-    return pyarrow.fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")
