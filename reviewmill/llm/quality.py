@@ -100,7 +100,7 @@ def _prior_strength(groups: DataFrame, own: Column, parent: Column) -> float:
     not explain is the correlation within a group. A group that is most of its parent lies near
     that rate anyway, and counts less.
     """
-    centre = parent["total"] / parent["n"]
+    centre = F.try_divide(parent["total"], parent["n"])
     by_chance = centre * (1 - centre) * (1 - own["n"] / parent["n"])
     excess = F.sum(own["n"] * F.pow(own["total"] / own["n"] - centre, 2) - by_chance)
     correlation = groups.agg(F.try_divide(excess, F.sum((own["n"] - 1) * by_chance))).first()[0]
