@@ -1,5 +1,7 @@
 """64-bit hashes of numbers, words and word shingles, for whole arrays at a time."""
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -14,6 +16,8 @@ MULTIPLIERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 LONG_WORD = 32
 # By the number of bytes to keep.
 LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
+# By byte: the ASCII letters and digits, and every part of a character beyond ASCII.
+IS_LETTER = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
 
 
 def mixed(numbers: np.ndarray, seed: int | np.ndarray = 0) -> np.ndarray:
@@ -41,24 +45,23 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
     A word is a run of anything but ASCII white space, with A to Z in lower case.
     """
-    data, bounds = flat_bytes(texts)
-    data = data | (data - ord("A") < 26).view(np.uint8) * np.uint8(32)
+    data, bounds = _in_lower_case(texts)
     in_word = (data != ord(" ")) & (data - ord("\t") > ord("\r") - ord("\t"))
-    apart = np.ones(len(data) + 1, bool)
-    apart[1:-1] = in_word[1:] != in_word[:-1]
-    apart[bounds] = True
-    starts = np.flatnonzero(in_word & apart[:-1])
-    lengths = np.flatnonzero(in_word & apart[1:]) + 1 - starts
+    starts, lengths = _runs(in_word, bounds)
+    return _run_hashes(data, starts, lengths), np.searchsorted(starts, bounds)
 
-    blocks = eight_bytes_at(data)
-    hashes = mixed(blocks[starts] & LOW_BYTES[np.minimum(lengths, 8)], lengths)
-    for done in range(8, LONG_WORD, 8):
-        longer = np.flatnonzero(lengths > done)
-        block = blocks[starts[longer] + done] & LOW_BYTES[np.minimum(lengths[longer] - done, 8)]
-        hashes[longer] = mixed(hashes[longer] ^ block)
-    for word in np.flatnonzero(lengths > LONG_WORD).tolist():
-        hashes[word] = xxhash.xxh3_64_intdigest(data[starts[word] : starts[word] + lengths[word]])
-    return hashes, np.searchsorted(starts, bounds)
+
+def word_forms(texts: pa.Array, stem_bytes: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
+    """A row of hashes for every run of letters, and the bounds of each text's rows.
+
+    The first is that of the whole word, without the punctuation around it. The others are those of
+    its stems, of up to eight bytes; a word that is too short for one repeats its own hash.
+    """
+    data, bounds = _in_lower_case(texts)
+    starts, lengths = _runs(IS_LETTER[data], bounds)
+    whole, heads = _run_hashes(data, starts, lengths), eight_bytes_at(data)[starts]
+    stems = [np.where(lengths < size, whole, mixed(heads & LOW_BYTES[size])) for size in stem_bytes]
+    return np.column_stack([whole, *stems]), np.searchsorted(starts, bounds)
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -81,3 +84,29 @@ def distinct(values: np.ndarray) -> np.ndarray:
     ordered, is_first = np.sort(values), np.ones(len(values), bool)
     is_first[1:] = ordered[1:] != ordered[:-1]
     return ordered[is_first]
+
+
+def _in_lower_case(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    data, bounds = flat_bytes(texts)
+    return data | (data - ord("A") < 26).view(np.uint8) * np.uint8(32), bounds
+
+
+def _runs(in_word: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The start and length of each word. None continues into the next text."""
+    apart = np.ones(len(in_word) + 1, bool)
+    apart[1:-1] = in_word[1:] != in_word[:-1]
+    apart[bounds] = True
+    starts = np.flatnonzero(in_word & apart[:-1])
+    return starts, np.flatnonzero(in_word & apart[1:]) + 1 - starts
+
+
+def _run_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    blocks = eight_bytes_at(data)
+    hashes = mixed(blocks[starts] & LOW_BYTES[np.minimum(lengths, 8)], lengths)
+    for done in range(8, LONG_WORD, 8):
+        longer = np.flatnonzero(lengths > done)
+        block = blocks[starts[longer] + done] & LOW_BYTES[np.minimum(lengths[longer] - done, 8)]
+        hashes[longer] = mixed(hashes[longer] ^ block)
+    for word in np.flatnonzero(lengths > LONG_WORD).tolist():
+        hashes[word] = xxhash.xxh3_64_intdigest(data[starts[word] : starts[word] + lengths[word]])
+    return hashes

@@ -1,11 +1,12 @@
 """What a text says about its own quality: a logistic model on its style and its telltale words.
 
 Style is the same in every language: repetition, capitals, symbols, word lengths. Telltale words
-are learned: those that occur almost only in labelled examples which fail a criterion.
+are learned: those that occur almost only in labelled examples which fail a criterion. So are their
+stems, which catch the inflections and compounds that are too rare to be learned one by one.
 """
 
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from math import log
 
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewmill.llm.batches import (
@@ -29,7 +30,7 @@ from reviewmill.llm.batches import (
     text_pieces,
 )
 from reviewmill.llm.documents import identified_texts
-from reviewmill.llm.hashing import mixed, positions_in, word_hashes
+from reviewmill.llm.hashing import mixed, positions_in, word_forms, word_hashes
 from reviewmill.operators.concurrency import in_parallel
 from reviewmill.operators.staging import pin, stage, stage_for_fitting
 
@@ -38,6 +39,7 @@ MAX_TELLTALES = 4096
 # A telltale is in this many failing examples or more, and this share of those that have it fail.
 TELLTALE_EXAMPLES = 4
 TELLTALE_SHARE = 0.85
+STEM_BYTES = (4, 6, 8)
 PENALTY = 1e-4
 # Kinds of byte whose share of a text is measured.
 BYTE_KINDS = (
@@ -52,10 +54,14 @@ BYTE_KINDS = (
 
 @dataclass(frozen=True)
 class Judge:
-    """The model for one criterion. Its log odds, less the examples' own, are the evidence."""
+    """The model for one criterion. Its log odds, less the examples' own, are the evidence.
+
+    ``failing`` and ``passing`` count the examples that have each of the ``telltales``.
+    """
 
     telltales: np.ndarray
-    strengths: np.ndarray
+    failing: np.ndarray
+    passing: np.ndarray
     coefficients: np.ndarray | None = None
     intercept: float = 0.0
     prior_log_odds: float = 0.0
@@ -66,10 +72,10 @@ def fit_judges(
 ) -> dict[str, Judge]:
     """A judge for each boolean column of ``labels``, which is true where a document passes.
 
-    At most ``max_examples`` labelled documents are used, picked by a hash of their id. One half
-    names the telltales and the other weighs them, so that words which merely happen to be in a few
-    failing examples gain no credit. A null label is no example; without both kinds of example, a
-    judge finds no evidence in any text.
+    At most ``max_examples`` labelled documents are used, picked by a hash of their id, and copies
+    count once. Each is weighed by the telltales of all the others, so that words which merely
+    happen to be in a few failing examples gain no credit. A null label is no example; without both
+    kinds of example, a judge finds no evidence in any text.
     """
     spark, texts = documents.sparkSession, identified_texts(documents)
     limit_batch_bytes(spark)
@@ -77,14 +83,12 @@ def fit_judges(
     verdicts = labels.groupBy("doc_id").agg(F.array(*map(F.min, criteria)).alias("passes"))
     drawn = verdicts.join(texts, "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"))
     worded = texts.where(F.col("text").rlike(r"\S"))
-    examples = worded.join(pin(drawn.limit(max_examples)), "doc_id")
-    examples = stage(examples.withColumn("names_words", F.hash("doc_id") % 2 == 0))
-    naming, weighing = examples.where("names_words"), examples.where("NOT names_words")
+    labelled = worded.join(pin(drawn.limit(max_examples)), "doc_id")
+    examples = stage(labelled.select("text", "passes").distinct())
 
     def fit(criterion: int) -> Judge:
-        label = F.col("passes")[criterion].alias("label")
-        judge = _with_telltales(naming.select("text", label).dropna())
-        return _with_weights(judge, weighing.select("text", label).dropna())
+        own = examples.select("text", F.col("passes")[criterion].alias("label")).dropna()
+        return _with_weights(_with_telltales(own), own)
 
     return dict(zip(criteria, in_parallel(spark, fit, range(len(criteria)))))
 
@@ -100,27 +104,33 @@ def weigh_texts(rows: DataFrame, judges: Mapping[str, Judge]) -> DataFrame:
 def _with_telltales(examples: DataFrame) -> Judge:
     def count(batches: Batches) -> Iterator[pa.RecordBatch]:
         for rows in text_pieces(batches):
-            texts, words, _ = _tallies(*word_hashes(rows["text"]))
+            holders, forms = _distinct_forms(rows["text"])
+            texts, words, _ = _tallies(forms.ravel(), holders.repeat(forms.shape[1]))
             fails = ~rows["label"].to_numpy(False)[texts]
             table = pa.table({"word": words.view(np.int64), "fails": fails.astype(np.int64)})
             by_word = table.group_by("word", use_threads=False)
             yield from by_word.aggregate([("fails", "sum"), ("fails", "count")]).to_batches()
 
     schema = "word bigint, fails_sum bigint, fails_count bigint"
-    failing, having = F.sum("fails_sum").alias("failing"), F.sum("fails_count").alias("having")
-    counts = examples.distinct().mapInArrow(count, schema).groupBy("word").agg(failing, having)
-    failing, having = F.col("failing"), F.col("having")
-    strength = F.log(failing / (having - failing + 1)).alias("strength")
-    telling = counts.where(failing >= F.greatest(F.lit(TELLTALE_EXAMPLES), TELLTALE_SHARE * having))
-    best = telling.select("word", strength).orderBy(F.desc("strength"), "word").limit(MAX_TELLTALES)
-    words, strengths = (column.to_numpy() for column in best.toArrow().columns)
-    return Judge(words.view(np.uint64), strengths)
+    failing, passing = F.sum("fails_sum"), F.sum("fails_count") - F.sum("fails_sum")
+    by_word = examples.mapInArrow(count, schema).groupBy("word")
+    counts = by_word.agg(failing.alias("failing"), passing.alias("passing"))
+    failing, passing = F.col("failing"), F.col("passing")
+    # This includes the words that tell only once a passing example is left out.
+    telling = counts.where(_tells(failing, passing - 1))
+    best = telling.orderBy(F.desc(failing / (passing + 1)), "word").limit(MAX_TELLTALES)
+    words, *tallies = (column.to_numpy() for column in best.toArrow().columns)
+    return Judge(words.view(np.uint64), *tallies)
+
+
+def _tells(failing: Column | np.ndarray, passing: Column | np.ndarray) -> Column | np.ndarray:
+    return (failing >= TELLTALE_EXAMPLES) & (failing >= TELLTALE_SHARE * (failing + passing))
 
 
 def _with_weights(judge: Judge, examples: DataFrame) -> Judge:
     def measure(batches: Batches) -> Iterator[pa.RecordBatch]:
         for rows in text_pieces(batches):
-            (features,) = _features(rows["text"], [judge])[1:]
+            _, features = _features(rows["text"], [judge], rows["label"].to_numpy(False))
             bounds = np.arange(len(rows) + 1) * features.shape[1]
             yield pa.record_batch({"label": rows["label"], "x": as_lists(features.ravel(), bounds)})
 
@@ -128,11 +138,11 @@ def _with_weights(judge: Judge, examples: DataFrame) -> Judge:
     passing, failing = measured.agg(F.count_if("label"), F.count_if(~F.col("label"))).first()
     prior = log((passing + 1) / (failing + 1))
     if not passing or not failing:
-        return Judge(judge.telltales, judge.strengths, prior_log_odds=prior)
+        return replace(judge, prior_log_odds=prior)
     points = measured.select(F.col("label").cast("double"), array_to_vector("x").alias("features"))
     model = LogisticRegression(regParam=PENALTY, tol=1e-4).fit(points)
     weights = model.coefficients.toArray()
-    return Judge(judge.telltales, judge.strengths, weights, model.intercept, prior)
+    return replace(judge, coefficients=weights, intercept=model.intercept, prior_log_odds=prior)
 
 
 def _weigh(shared: Broadcast, batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -149,12 +159,15 @@ def _weigh(shared: Broadcast, batches: Batches) -> Iterator[pa.RecordBatch]:
         yield others.append_column("n_words", pa.array(n_words)).append_column("evidence", lists)
 
 
-def _features(texts: pa.Array, judges: list[Judge]) -> Arrays:
-    """Each text's number of words, and then for each judge a row of measures per text."""
+def _features(texts: pa.Array, judges: list[Judge], labels: np.ndarray | None = None) -> Arrays:
+    """Each text's number of words, and then for each judge a row of measures per text.
+
+    Texts that were examples come with their ``labels``, and are taken out of the judge's counts.
+    """
     words, bounds = word_hashes(texts)
     n_words, count = np.diff(bounds), len(texts)
-    owner, distinct, times = _tallies(words, bounds)
-    pair_owner, _, _ = _tallies(mixed(words) ^ np.roll(words, 1) * _is_inner(bounds), bounds)
+    pairs = mixed(words) ^ np.roll(words, 1) * _is_inner(bounds)
+    (owner, _, times), (pair_owner, _, _) = (_tallies(at, owners(bounds)) for at in (words, pairs))
     most = np.zeros(count, np.int64)
     np.maximum.at(most, owner, times - 1)
     echoes = np.diff(bounds_of((words == np.roll(words, 1)) & _is_inner(bounds))[bounds])
@@ -166,17 +179,40 @@ def _features(texts: pa.Array, judges: list[Judge]) -> Arrays:
     sizes, per_word = np.maximum(np.diff(byte_bounds), 1), 1 / np.maximum(n_words, 1)
     shares = np.column_stack([*(kinds / sizes), *([most, echoes, *repeats] * per_word)])
     style = [shares, np.sqrt(shares), np.log1p(n_words), np.log(sizes * per_word)]
+    holders, forms = _distinct_forms(texts)
 
     def telltale_measures(judge: Judge) -> list[np.ndarray]:
-        places = positions_in(judge.telltales, distinct)
-        holders, strengths = owner[places >= 0], judge.strengths[places[places >= 0]]
+        strengths = _strengths(judge, forms, None if labels is None else labels[holders])
+        tellers, strengths = holders[strengths > 0], strengths[strengths > 0]
         strongest = np.zeros(count)
-        np.maximum.at(strongest, holders, strengths)
-        return [strongest, strongest**2, np.log1p(np.bincount(holders, minlength=count))]
+        np.maximum.at(strongest, tellers, strengths)
+        number, total = np.bincount(tellers, None, count), np.bincount(tellers, strengths, count)
+        return [strongest, strongest**2, *np.log1p([number, total]), np.sqrt(total * per_word)]
 
     return n_words, *(np.column_stack(style + telltale_measures(judge)) for judge in judges)
 
 
+def _distinct_forms(texts: pa.Array) -> Arrays:
+    """The text and the row of ``word_forms`` for the distinct words of each text."""
+    forms, bounds = word_forms(texts, STEM_BYTES)
+    holders = owners(bounds)
+    order = np.argsort(keys := mixed(forms[:, 0], holders))
+    once = order[run_bounds(keys[order])[:-1]]
+    return holders[once], forms[once]
+
+
+def _strengths(judge: Judge, forms: np.ndarray, labels: np.ndarray | None) -> np.ndarray:
+    """Per word, the log odds of failing by its most telling form, or 0."""
+    places = positions_in(judge.telltales, forms.ravel()).reshape(forms.shape)
+    words, found = np.nonzero(places >= 0)[0], places[places >= 0]
+    failing, passing = judge.failing[found], judge.passing[found]
+    if labels is not None:
+        failing, passing = failing - ~labels[words], passing - labels[words]
+    odds = np.ones(len(forms))
+    np.maximum.at(odds, words, failing / (passing + 1) * _tells(failing, passing))
+    return np.log(odds)
+
+
 def _is_inner(bounds: np.ndarray) -> np.ndarray:
     """Whether each word has another before it in its text."""
     is_inner = np.ones(bounds[-1] + 1, bool)
@@ -184,9 +220,8 @@ def _is_inner(bounds: np.ndarray) -> np.ndarray:
     return is_inner[:-1]
 
 
-def _tallies(hashes: np.ndarray, bounds: np.ndarray) -> Arrays:
+def _tallies(hashes: np.ndarray, texts: np.ndarray) -> Arrays:
     """Text, hash and count for the distinct hashes of each text."""
-    texts = owners(bounds)
     order = np.argsort(keys := mixed(hashes, texts))
     runs = run_bounds(keys[order])
     return texts[order[runs[:-1]]], hashes[order[runs[:-1]]], np.diff(runs)

@@ -17,6 +17,7 @@ from tests.llm.corpus import document, documents_table, identified, prose, words
 from tests.support.compare import assert_rows, by_key, records
 
 LABEL_SCHEMA = "doc_id bigint, quality int, toxic int"
+FINE_SCHEMA = "doc_id bigint, fine boolean"
 VOTE_SCHEMA = "host int, path int, truth double, vote double"
 
 
@@ -33,7 +34,27 @@ def test_held_out_junk_and_abuse_go_and_clean_documents_stay(spark):
     clean = mean(row["kept"] for row in judged if row["quality"] and not row["toxic"])
     junk = mean(row["kept"] for row in judged if not row["quality"])
     toxic = mean(row["kept"] for row in judged if row["toxic"])
-    assert clean > 0.98 and junk < 0.05 and toxic < 0.3, (clean, junk, toxic)
+    assert clean > 0.99 and junk < 0.05 and toxic < 0.05, (clean, junk, toxic)
+
+
+def test_an_unseen_form_of_a_telltale_is_caught_despite_its_punctuation(spark):
+    # The insult and its endings are made up for the test, and no ending occurs twice.
+    texts = [f"{prose(at, 30)} {f'wretch{at}' if at % 4 == 0 else 'sha'}" for at in range(400)]
+    texts += [f"{prose(400, 30)} (wretchish)", f"{prose(401, 30)} (wrenish)"]
+    table = documents_table(spark, [document(*case) for case in enumerate(texts)])
+    labels = small_table(spark, [(at, at % 4 > 0) for at in range(400)], FINE_SCHEMA)
+    verdicts = classify_quality(table, fit_judges(table, labels), ["source"])
+    found = by_key(records(verdicts), "doc_id")
+    assert not found[400]["kept"] and found[401]["kept"]
+
+
+def test_words_that_fail_only_by_chance_reject_nothing(spark):
+    pick = random.Random(2)
+    table = documents_table(spark, [document(at, prose(at, 300)) for at in range(600)])
+    labels = [(at, pick.random() > 0.33) for at in range(600)]
+    judges = fit_judges(table, small_table(spark, labels, FINE_SCHEMA))
+    assert len(judges["fine"].telltales) > 20
+    assert mean(row["kept"] for row in records(classify_quality(table, judges, ["source"]))) > 0.97
 
 
 def test_a_doubtful_text_shares_the_fate_of_its_site_and_a_clear_one_does_not(spark):
@@ -50,7 +71,7 @@ def test_a_doubtful_text_shares_the_fate_of_its_site_and_a_clear_one_does_not(sp
     passes = [True] * 200 + [False] * 201 + [True] + [False, True] * 40
     cases += [(doubtful, "en", site) for site in ("good", "bad", "new")]
     table = documents_table(spark, [document(at, *case) for at, case in enumerate(cases)])
-    labels = small_table(spark, list(enumerate(passes)), "doc_id bigint, fine boolean")
+    labels = small_table(spark, list(enumerate(passes)), FINE_SCHEMA)
     verdicts = classify_quality(table, fit_judges(table, labels), ["source", "lang"])
     found = by_key(records(verdicts), "doc_id")
 
