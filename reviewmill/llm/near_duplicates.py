@@ -103,8 +103,18 @@ def find_near_duplicates(
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """``documents``, with all their columns, less those that have a near copy with a smaller id."""
-    return without_rejected(documents, find_near_duplicates(documents, similarity))
+    """``documents``, with all their columns, less those that have a near copy with a smaller id.
+
+    Of rows that have both the same id and the same text, one stays. Rows with a null id go.
+    """
+    verdicts = stage(find_near_duplicates(documents, similarity).select("doc_id", "kept"))
+    left = without_rejected(documents, verdicts)
+    repeated = pin(verdicts.where("kept").groupBy("doc_id").count().where("count > 1"))
+    if repeated.isEmpty():
+        return left
+    same_id = left["doc_id"] == repeated["doc_id"]
+    once = left.join(repeated, same_id, "left_semi").dropDuplicates(["doc_id", "text"])
+    return left.join(repeated, same_id, "left_anti").union(once)
 
 
 def _neighbourhoods(classes: DataFrame, width: int) -> DataFrame:
