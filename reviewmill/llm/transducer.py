@@ -8,14 +8,14 @@ walks the trie of tokens and may close a token wherever that may follow the one
 import marshal
 from array import array
 from collections.abc import Iterable, Mapping
-from functools import lru_cache
 from itertools import pairwise
 
 # The tokens that a guess has closed but not yet emitted, and the bytes of its open token.
 Guess = tuple[tuple[int, ...], bytes]
 
 MAX_TRANSITIONS = 2**18
-MAX_REMEMBERED_PAIRS = 2**17
+# A prime, so that pairs of tokens spread evenly over the slots.
+PAIR_SLOTS = 2**19 - 1
 END = 256
 SYMBOLS = END + 1
 # This version of the format writes equal values alike, whichever objects they share.
@@ -56,7 +56,8 @@ class Transducer:
         self._ranks = ranks
         self._tokens = {rank: token for token, rank in ranks.items()}
         self._prefixes = {token[:end] for token in ranks for end in range(1, len(token) + 1)}
-        self._is_stable = lru_cache(MAX_REMEMBERED_PAIRS)(self._survives_merging)
+        self._id_count = max(self._tokens) + 1
+        self._verdicts = array("q", [-1]) * PAIR_SLOTS
         self._forget()
 
     def encode(self, piece: bytes) -> bytes:
@@ -111,10 +112,19 @@ class Transducer:
         """The tokens of the one guess that can end here: encodings are unique."""
         for closed, opened in guesses:
             token = self._ranks.get(opened)
-            if token is not None and self._is_stable(*closed[-1:], token):
+            if token is not None and self._may_follow(closed, token):
                 return (*closed, token)
         return ()
 
+    def _may_follow(self, closed: tuple[int, ...], token: int) -> bool:
+        """A slot remembers the last pair that fell into it, with its verdict in the lowest bit."""
+        pair = (closed[-1] + 1) * self._id_count + token if closed else token
+        remembered = self._verdicts[slot := pair % PAIR_SLOTS]
+        if remembered >> 1 != pair:
+            remembered = pair << 1 | self._survives_merging(*closed[-1:], token)
+            self._verdicts[slot] = remembered
+        return remembered & 1 == 1
+
     def _survives_merging(self, *tokens: int) -> bool:
         """Whether merging the tokens' bytes, lowest rank first, ends in just these tokens."""
         wanted, ranks = [self._tokens[token] for token in tokens], self._ranks

@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from reviewmill.llm.batches import as_binary, flat_bytes
 
@@ -19,39 +20,52 @@ WIDE_SPACES = [
     for code in (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
 ]
 WIDE_SPACE_ENDINGS = [int.from_bytes(space.encode()[-2:]) for space in WIDE_SPACES]
-CACHE_BYTES = 48 * 2**20
-# What Python needs to hold a word and its ids, besides their bytes.
-ENTRY_BYTES = 120
+CACHE_BYTES = 12 * 2**20
 
 
 class WordCache:
-    """Encodes texts through ``encode_words``, which gives each word's ids as ``ID_TYPE`` bytes."""
+    """Encodes texts through ``encode_words``, which gives each word's ids as ``ID_TYPE`` bytes.
+
+    Words and ids are held in two Arrow arrays, which take a fifth of the room of Python objects.
+    When these are full, the words that have not come again since the last time are forgotten.
+    """
 
     def __init__(self, encode_words: Callable[[list[bytes]], Sequence[bytes]]):
         self._encode_words = encode_words
-        self._known: dict[bytes, bytes] = {}
-        self._size = 0
+        self._words = self._ids = pa.array([], pa.binary())
+        self._came_again = np.zeros(0, bool)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the bounds of each text's ids."""
         data, bounds = flat_bytes(texts)
         cuts = safe_cuts(data, bounds)
         words = as_binary(data, cuts).dictionary_encode()
-        encoded = pa.array(self._look_up(words.dictionary.to_numpy(False)), pa.large_binary())
+        self._make_room()
+        entries = self._entries_of(words.dictionary)
+        encoded = self._ids.take(entries).cast(pa.large_binary())
         ids, word_bounds = flat_bytes(encoded.take(words.indices))
         return ids.view(ID_TYPE), word_bounds[np.searchsorted(cuts, bounds)] // ID_TYPE.itemsize
 
-    def _look_up(self, words: np.ndarray) -> np.ndarray:
-        if self._size > CACHE_BYTES:
-            self._known, self._size = {}, 0
-        found = np.fromiter(map(self._known.get, words), object, len(words))
-        is_new = np.equal(found, None)
-        new_words = words[is_new].tolist()
-        new_ids = self._encode_words(new_words) if new_words else []
-        found[is_new] = np.fromiter(new_ids, object, len(new_ids))
-        self._known.update(zip(new_words, new_ids))
-        self._size += sum(map(len, [*new_words, *new_ids])) + ENTRY_BYTES * len(new_words)
-        return found
+    def _make_room(self) -> None:
+        if self._words.nbytes + self._ids.nbytes > CACHE_BYTES:
+            self._words = self._words.filter(self._came_again)
+            self._ids = self._ids.filter(self._came_again)
+            self._came_again = np.zeros(len(self._words), bool)
+
+    def _entries_of(self, words: pa.Array) -> np.ndarray:
+        """Where each of some distinct words is held; new ones are encoded and added first."""
+        places = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
+        (met,) = np.nonzero(places >= 0)
+        self._came_again[met] = True
+        entries = np.full(len(words), -1)
+        entries[places[met]] = met
+        if len(new_words := words.filter(entries < 0)):
+            entries[entries < 0] = len(self._words) + np.arange(len(new_words))
+            new_ids = pa.array(self._encode_words(new_words.to_numpy(False).tolist()), pa.binary())
+            self._words = pa.concat_arrays([self._words, new_words])
+            self._ids = pa.concat_arrays([self._ids, new_ids])
+            self._came_again = np.pad(self._came_again, (0, len(new_words)))
+        return entries
 
 
 def safe_cuts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:

@@ -102,6 +102,13 @@ def test_forgetting_states_changes_no_id(ranks, library, monkeypatch):
         assert ids_of(machine, word) == library.encode_ordinary(word)
 
 
+def test_pairs_that_share_a_slot_keep_their_own_verdicts(ranks, library, monkeypatch):
+    monkeypatch.setattr("reviewmill.llm.transducer.PAIR_SLOTS", 3)
+    machine = Transducer(ranks)
+    for word in ("unforgettableness", "Donaudampfschiff", "anticonstitutionnellement"):
+        assert ids_of(machine, word) == library.encode_ordinary(word)
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.text("ab", min_size=2, max_size=5), unique=True), st.text("ab", min_size=1))
 def test_any_ranking_of_any_tokens_is_encoded_like_the_library(tokens, piece):
