@@ -9,16 +9,19 @@ A context's distribution is its own frequencies mixed with its parent's distribu
 counts with one added. Divergence is measured leaving one occurrence out at a time; on plain
 counts, every context would seem to diverge merely because most words are rare.
 
-The contexts are few, since each holds a fixed share of the corpus, so they are broadcast. The
-counts of the words after them grow with the corpus and stay distributed: tokens travel to them.
-Words are identified by 64-bit hashes.
+Words, contexts and counts all grow with the corpus, so all stay distributed, on a square grid. A
+gram is a context and the symbol after it. Its row is given by the newest word of the context, which
+all its suffixes share, and its column by the symbol. With a copy of its row's contexts and its
+column's word counts, a cell thus has all that its grams need. Words and contexts are identified by
+64-bit hashes.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextvars import copy_context
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import chain
-from math import ceil, log
+from math import ceil, log, sqrt
 
 import numpy as np
 import pandas as pd
@@ -27,81 +30,99 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewmill.llm.batches import Arrays, Batches, bounds_of, gathered, run_bounds, text_pieces
+from reviewmill.llm.batches import (
+    Arrays,
+    Batches,
+    gathered,
+    release_freed_memory,
+    run_bounds,
+    text_pieces,
+)
 from reviewmill.llm.documents import id_and_text, identified_texts
-from reviewmill.llm.hashing import GOLDEN, mixed, positions_in, scaled, word_hashes
+from reviewmill.llm.hashing import mixed, scaled, word_hashes
 from reviewmill.llm.parcels import PARCEL_SCHEMA, by_bucket, delivered, opened, packed, unpacked
 from reviewmill.operators.joins import union_all
-from reviewmill.operators.staging import stage
+from reviewmill.operators.staging import scratch_scope, stage
+from reviewmill.operators.workers import per_worker
 from reviewmill.settings import SHUFFLE_PARTITIONS
 
-ROOT, END = 0, 0
-# ``key`` stands for the context less its newest word, and that word. ``total`` counts the tokens
-# after it, and ``weight`` is the share of its own frequencies: zero unless it is retained.
-NODE = np.dtype([("key", "i8"), ("parent", "i4"), ("total", "i8"), ("weight", "f8")])
+# A blank fills the places before a gram's context. No node contains one.
+END, BLANK = 0, 1
 WEIGHTS = (0.01, 0.03, 0.1, 0.2, 0.35, 0.5, 0.7, 0.85, 0.95, 0.99)
-# The tokens that a task counts or packs at once, and the counts that it holds while scoring.
-BLOCK_TOKENS = 2**21
-BUCKET_COUNTS = 2**20
-
-# Parcels: symbol, node and count; the distinct symbols, and each token's place among them, node and
-# document; a document with its tokens, known tokens and two scores.
-COUNT_TYPES = ("<i8", "<i4", "<i8")
-TOKEN_TYPES = ("<i8", "<i4", "<i4", "<i8")
+# The tokens that a task counts or packs at once, those of an average cell, and the grams in a
+# stored parcel.
+BLOCK_TOKENS = 2**19
+CELL_TOKENS = 2**20
+PARCEL_GRAMS = 2**15
+# These two only make parcels smaller: the words that travel as short codes instead of hashes, and
+# the size of the filter that tells which of a token's older words cannot matter.
+CODED_WORDS = 2**19
+FILTER_BITS = 2**25
+
+# Parcels: the codes of grams' words, the hashes of those without one, and each gram's count or
+# document; a context with its total and weight; a document with its tokens, known tokens and two
+# scores. Unpacked, grams are one array per word, oldest first, and then that count or document.
+GRAM_TYPES = ("<i4", "<i8", "<i8")
+NODE_TYPES = ("<i8", "<i8", "<f8")
 SUM_TYPES = ("<i8", "<i4", "<i4", "<f8", "<f8")
+# What a cell receives, in this order.
+NODES, COUNTS, ASKED = b"0", b"1", b"2"
+CONTEXT_SCHEMA = "context bigint, row int, total bigint"
 SCORE_SCHEMA = "doc_id bigint, n_tokens double, n_known double, base_score double, score double"
 
+SharedGrid = Callable[[], "_Grid"]
+
 
 @dataclass(frozen=True)
 class Growth:
-    """A context is tested if it precedes ``min_share`` of all tokens and ``min_count`` at least."""
+    """A context is tested if it precedes ``min_count`` tokens, however large the corpus."""
 
     max_depth: int = 3
-    min_share: float = 1e-4
     min_count: int = 5
 
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """The tested contexts, and the ``count`` of each ``symbol`` after each retained ``node``.
+    """The tested contexts, the counts of all words and those of the words after retained contexts.
+
+    A node's ``total`` counts the tokens after it, and its ``weight`` is the share of its own
+    frequencies: zero unless it is retained. A context after which no word repeats cannot diverge,
+    and is not listed.
 
     Tokens are a text's words, with A to Z in lower case, and then one end mark. So a null or empty
     text is one token. Texts of any length are read whole, and no context crosses their ends.
     """
 
-    nodes: np.ndarray
+    nodes: DataFrame
+    words: DataFrame
     counts: DataFrame
-    n_symbols: int
-
-    @property
-    def n_tokens(self) -> int:
-        return int(self.nodes["total"][ROOT])
+    lanes: DataFrame
+    grid: SharedGrid
+    depth: int
+    n_tokens: int
 
     @classmethod
     def fit(cls, documents: DataFrame, growth: Growth = Growth()) -> "SuffixTree":
         """Learn from every row, repeated or not. Without any, every token has probability one."""
-        texts, nodes = id_and_text(documents), np.zeros(1, NODE)
-        levels = [_count_level(texts, nodes, 0)]
-        n_tokens, n_symbols = levels[0].agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
-        nodes["total"] = n_tokens
-        chance = F.col("count") / (n_tokens + n_symbols)
-        predicted = levels[0].where("count > 1").select("node", "symbol", chance.alias("chance"))
-
-        frequent = max(growth.min_count, 2, growth.min_share * n_tokens)
-        for depth in range(1, growth.max_depth + 1):
-            if not len(longer := _longer_contexts(nodes, levels[-1], frequent)):
-                break
-            nodes = np.concatenate([nodes, longer])
-            levels.append(_count_level(texts, nodes, depth))
-            inherited = predicted.toDF("parent", "symbol", "chance")
-            repeated = _with_nodes(levels[-1].where("count > 1"), nodes, "parent", "total")
-            repeated = stage(repeated.join(inherited, ["parent", "symbol"]))
-            _retain_divergent(nodes, repeated, threshold=log(n_tokens))
-            chance = _left_out_chance(F.col("weight")).alias("chance")
-            predicted = _with_nodes(repeated, nodes, "weight").select("node", "symbol", chance)
-        weighted = _with_nodes(union_all(levels), nodes, "weight")
-        retained = weighted.where((F.col("node") == ROOT) | (F.col("weight") > 0))
-        return cls(nodes, retained.select("symbol", "node", "count"), n_symbols)
+        spark, texts = documents.sparkSession, id_and_text(documents).select("text")
+        counted = texts.mapInArrow(_count_words, "symbol bigint, n bigint")
+        words = stage(counted.groupBy("symbol").agg(F.sum("n").alias("count")))
+        n_tokens, n_symbols = words.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
+        side = ceil(sqrt(max(SHUFFLE_PARTITIONS.of(spark), n_tokens / CELL_TOKENS)))
+        grid = per_worker(spark, _Grid, side, _commonest(words, n_tokens), n_tokens + n_symbols + 1)
+
+        depth, lasting = max(1, growth.max_depth), partial(copy_context().run, stage)
+        with scratch_scope(spark):
+            sent = delivered(texts.mapInArrow(partial(_pack_grams, grid, depth), PARCEL_SCHEMA))
+            schema = f"{PARCEL_SCHEMA}, level int, tokens bigint"
+            cells = stage(sent.mapInArrow(partial(_count_cells, grid), schema))
+            nodes = lasting(_grow(grid, words, cells, growth, threshold=log(max(1, n_tokens))))
+            grams = cells.where("level IS NULL")
+            met = _in_cells(grid, nodes.where("weight > 0"), [], grams)
+            counts = lasting(met.mapInArrow(partial(_retained_counts, grid), PARCEL_SCHEMA))
+            needed = F.ceil(F.sum("tokens") / (2 * max(1, n_tokens) / side**2)).cast("int")
+            lanes = lasting(grams.groupBy("bucket").agg(needed.alias("lanes")).where("lanes > 1"))
+        return cls(nodes, words, counts, lanes, grid, depth, n_tokens)
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Per row ``doc_id``, ``n_tokens``, ``n_known`` and two log10 probabilities of its text.
@@ -109,13 +130,14 @@ class SuffixTree:
         ``score`` is the tree's and ``base_score`` that of its root alone. Rows with a null id are
         left out. Rows that share an id are taken for copies, and each gets their mean.
         """
-        spark, texts = documents.sparkSession, identified_texts(documents)
-        nodes, lanes = map(spark.sparkContext.broadcast, (self.nodes, self._lanes()))
-        counts = self.counts.mapInArrow(partial(_pack_counts, lanes), PARCEL_SCHEMA)
-        tokens = texts.mapInArrow(partial(_pack_tokens, nodes, lanes), PARCEL_SCHEMA)
-        both = counts.withColumn("turn", F.lit(0)).union(tokens.withColumn("turn", F.lit(1)))
-        score_lanes = partial(_score_lanes, nodes, self.n_symbols, SHUFFLE_PARTITIONS.of(spark))
-        sums = delivered(both, "turn").mapInArrow(score_lanes, PARCEL_SCHEMA)
+        spark, texts, grid = documents.sparkSession, identified_texts(documents), self.grid
+        retained = self.nodes.where("weight > 0")
+        bits = spark.sparkContext.broadcast(_filter_of(retained))
+        tokens = texts.mapInArrow(partial(_pack_tokens, grid, self.depth, bits), PARCEL_SCHEMA)
+        words = self.words.mapInArrow(partial(_pack_words, grid), PARCEL_SCHEMA)
+        met = _in_cells(grid, retained, [words, self.counts], tokens, self.lanes)
+        score_cells = partial(_score_cells, grid, SHUFFLE_PARTITIONS.of(spark))
+        sums = met.mapInArrow(score_cells, PARCEL_SCHEMA)
         parts = delivered(sums).mapInArrow(_unpack_sums, SCORE_SCHEMA)
 
         copies = texts.select("doc_id", F.lit(1).alias("copies"))
@@ -129,74 +151,103 @@ class SuffixTree:
             .drop("copies")
         )
 
-    def _lanes(self) -> np.ndarray:
-        """The bounds of each bucket's lanes.
 
-        Symbols are dealt into buckets whose counts fit into a task. A bucket with more than twice
-        its share of the tokens gets several lanes, each with a copy of its counts.
-        """
-        spark = self.counts.sparkSession
-        buckets = max(SHUFFLE_PARTITIONS.of(spark), ceil(self.counts.count() / BUCKET_COUNTS))
-        words = self.counts.where(F.col("node") == ROOT)
-        needed = F.ceil(F.sum("count") / (2 * max(1, self.n_tokens) / buckets)).alias("lanes")
-        per_bucket = words.groupBy(F.pmod("symbol", F.lit(buckets))).agg(needed)
-        lanes = np.ones(buckets, np.int64)
-        for bucket, count in per_bucket.where("lanes > 1").collect():
-            lanes[bucket] = count
-        return bounds_of(lanes)
-
-
-def _count_level(texts: DataFrame, nodes: np.ndarray, depth: int) -> DataFrame:
-    """The ``count`` of every ``symbol`` after every ``node`` of this depth."""
-    keys = texts.sparkSession.sparkContext.broadcast(nodes["key"])
-
-    def occurrences(rows: pa.RecordBatch) -> Arrays:
-        symbols, _ = _tokens(rows)
-        states = np.full(len(symbols), ROOT, np.int32)
-        for _ in range(depth):
-            states = _one_word_longer(keys.value, states, symbols)
-        return states[states >= 0], symbols[states >= 0]
-
-    def count(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for states, symbols in gathered(map(occurrences, text_pieces(batches)), BLOCK_TOKENS):
-            order = np.argsort(pairs := _key(states, symbols))
-            bounds = run_bounds(pairs[order])
-            firsts = order[bounds[:-1]]
-            counted = {"node": states[firsts], "symbol": symbols[firsts], "n": np.diff(bounds)}
-            yield from pa.table(counted).to_batches(2**16)
-
-    counted = texts.select("text").mapInArrow(count, "node int, symbol bigint, n bigint")
-    return stage(counted.groupBy("node", "symbol").agg(F.sum("n").alias("count")))
-
-
-def _longer_contexts(nodes: np.ndarray, level: DataFrame, frequent: float) -> np.ndarray:
-    """A context and a word that often follows it make the next context. An end starts afresh."""
-    continues = (F.col("node") == ROOT) | (F.col("symbol") != END)
-    found = level.where(continues & (F.col("count") >= frequent)).toArrow()
-    ordered = found.sort_by([("node", "ascending"), ("symbol", "ascending")])
-    shorter, symbols, counts = (column.to_numpy() for column in ordered.columns)
-    longer = np.zeros(len(ordered), NODE)
-    suffixes = _node_of(nodes["key"], nodes["parent"][shorter], symbols)
-    longer["key"], longer["total"] = _key(shorter, symbols), counts
-    longer["parent"] = np.where(shorter == ROOT, ROOT, suffixes)
-    return longer
-
-
-def _retain_divergent(nodes: np.ndarray, repeated: DataFrame, threshold: float) -> None:
+class _Grid:
+    """Which cell a gram belongs to, and how it is written on its way there."""
+
+    def __init__(self, side: int, common: np.ndarray, smoothed_total: int):
+        self.side, self.smoothed_total = side, smoothed_total
+        self._common, self._index = common, pd.Index(common)
+
+    def dealt(self, grams: Arrays) -> Iterator[tuple[int, Arrays]]:
+        *_, newest, symbols, _ = grams
+        for cell, rows in by_bucket(newest % self.side * self.side + symbols % self.side):
+            yield cell, _taken(grams, rows)
+
+    def coded(self, grams: Arrays) -> Arrays:
+        words = np.concatenate(grams[:-1])
+        places = self._index.get_indexer(words)
+        return places + 1, words[places < 0], grams[-1]
+
+    def decoded(self, parcel: Sequence[bytes]) -> Arrays:
+        codes, rare, values = unpacked(parcel, GRAM_TYPES)
+        words = self._common[codes - 1]
+        words[codes == 0] = rare
+        return *words.reshape(-1, len(values)), values
+
+    def stored(self, grams: Arrays) -> Iterator[tuple[pa.RecordBatch, int]]:
+        """Counted grams as small parcels, each with the tokens that it stands for."""
+        for first in range(0, len(grams[0]), PARCEL_GRAMS):
+            for cell, part in self.dealt(_taken(grams, slice(first, first + PARCEL_GRAMS))):
+                yield next(packed([(cell, self.coded(part))], GRAM_TYPES)), int(part[-1].sum())
+
+
+class _Cell:
+    """The nodes of a cell's row, and the counts of its column's words and of its own grams."""
+
+    def __init__(self, smoothed_total: int, nodes: list[Arrays], counts: list[Arrays]):
+        # Looking up what is absent gives -1, and so these last entries.
+        absent = np.array([BLANK]), np.zeros(1, np.int64), np.zeros(1)
+        contexts, self.totals, self._weights = map(np.concatenate, zip(*nodes, absent))
+        grams, self._counts = map(np.concatenate, zip(*counts, absent[:2]))
+        self._contexts, self._grams = pd.Index(contexts), pd.Index(grams)
+        self._smoothed_total = smoothed_total
+
+    def nodes_of(self, contexts: np.ndarray) -> np.ndarray:
+        return self._contexts.get_indexer(contexts)
+
+    def chances(self, words: Sequence[np.ndarray], left_out: int = 0) -> Arrays:
+        """Per gram: if its symbol is known, and its probability at the root and in its context."""
+        seen = self._counts[self._grams.get_indexer(words[-1])]
+        at_root = (seen - left_out + 1) / (self._smoothed_total - left_out)
+        chances = at_root.copy()
+        for depth in range(1, len(words)):
+            nodes = self.nodes_of(contexts := _key(words[-1 - depth : -1]))
+            rows = np.flatnonzero(self._weights[nodes])
+            weights, totals = self._weights[nodes[rows]], self.totals[nodes[rows]]
+            counts = self._counts[self._grams.get_indexer(_key([contexts[rows], words[-1][rows]]))]
+            own = (counts - left_out) / (totals - left_out)
+            chances[rows] = weights * own + (1 - weights) * chances[rows]
+        return seen > 0, at_root, chances
+
+
+def _grow(
+    grid: SharedGrid, words: DataFrame, cells: DataFrame, growth: Growth, threshold: float
+) -> DataFrame:
+    """The nodes of all levels. ``cells`` has the repeated grams of each ``level``."""
+    frequent, row = max(growth.min_count, 2), F.pmod("symbol", F.lit(grid().side)).cast("int")
+    contexts = words.where(F.col("count") >= frequent).select("symbol", row, "count")
+    contexts = contexts.toDF("context", "row", "total")
+    counts = [words.where("count > 1").mapInArrow(partial(_pack_words, grid), PARCEL_SCHEMA)]
+    nodes = contexts.withColumn("weight", F.lit(0.0)).limit(0)
+    for depth in range(1, growth.max_depth + 1):
+        repeated = cells.where(F.col("level") == depth)
+        known = nodes.where("weight > 0").union(contexts.withColumn("weight", F.lit(0.0)))
+        inherited = _in_cells(grid, known, counts, repeated).mapInArrow(
+            partial(_inherited_chances, grid), f"{CONTEXT_SCHEMA}, count bigint, chance double"
+        )
+        nodes = nodes.union(stage(_weighted(inherited, threshold)))
+        contexts = repeated.mapInArrow(partial(_longer_contexts, grid, frequent), CONTEXT_SCHEMA)
+        counts.append(repeated)
+    return nodes
+
+
+def _weighted(repeated: DataFrame, threshold: float) -> DataFrame:
     """Give a node its best weight if that gains more than ``threshold`` in log likelihood.
 
     The gain is the node's total times its divergence from the parent. A word that follows it only
     once has no count left to predict it, so ``repeated`` need only hold the others.
     """
-    gains = [
-        F.sum(F.col("count") * F.log(_left_out_chance(F.lit(weight)) / F.col("chance")))
-        for weight in WEIGHTS
-    ]
-    summed = repeated.groupBy("node").agg(F.sum("count"), *gains).toArrow()
-    tested, explained, *gains = (column.to_numpy() for column in summed.columns)
-    weights = np.array(WEIGHTS)
-    gains = np.array(gains) + np.outer(np.log1p(-weights), nodes["total"][tested] - explained)
-    nodes["weight"][tested] = weights[gains.argmax(axis=0)] * (gains.max(axis=0) > threshold)
+
+    def gain(weight: float) -> Column:
+        ratio = _left_out_chance(F.lit(weight)) / F.col("chance")
+        unexplained = F.col("total") - F.sum("count")
+        return (F.sum(F.col("count") * F.log(ratio)) + unexplained * log(1 - weight)).alias("gain")
+
+    best = F.greatest(*[F.struct(gain(at), F.lit(at).alias("weight")) for at in WEIGHTS])
+    weight = F.when(F.col("best.gain") > threshold, F.col("best.weight")).otherwise(0.0)
+    tested = repeated.groupBy("context", "row", "total").agg(best.alias("best"))
+    return tested.withColumn("weight", weight).drop("best")
 
 
 def _left_out_chance(weight: Column) -> Column:
@@ -204,11 +255,67 @@ def _left_out_chance(weight: Column) -> Column:
     return weight * (F.col("count") - 1) / (F.col("total") - 1) + (1 - weight) * F.col("chance")
 
 
-def _with_nodes(rows: DataFrame, nodes: np.ndarray, *fields: str) -> DataFrame:
-    """There are at most ``max_depth / min_share`` nodes, however large the corpus."""
-    columns = {name: nodes[name].copy() for name in fields}
-    table = pa.table({"node": np.arange(len(nodes), dtype=np.int32), **columns})
-    return rows.join(F.broadcast(rows.sparkSession.createDataFrame(table)), "node")
+def _commonest(words: DataFrame, n_tokens: int) -> np.ndarray:
+    """The blank and the words that are worth a code, the most frequent first."""
+    common = words.where(F.col("count") > max(1, n_tokens // (16 * CODED_WORDS)))
+    ranked = common.orderBy(F.desc("count"), "symbol").limit(CODED_WORDS).toArrow()
+    return np.insert(ranked["symbol"].to_numpy(), 0, BLANK)
+
+
+def _filter_of(nodes: DataFrame) -> np.ndarray:
+    """A bit for each remainder of a hash. A context whose bit is clear is not among ``nodes``."""
+    slots = nodes.select(F.pmod("context", F.lit(FILTER_BITS)).cast("int").alias("slot"))
+    found = slots.groupBy(F.expr("slot div 64")).agg(F.expr("bit_or(shiftleft(1L, slot % 64))"))
+    places, values = (column.to_numpy() for column in found.toArrow().columns)
+    bits = np.zeros(FILTER_BITS // 64, np.int64)
+    bits[places] = values
+    return bits
+
+
+def _in_cells(
+    grid: SharedGrid,
+    nodes: DataFrame,
+    counts: Sequence[DataFrame],
+    asked: DataFrame,
+    lanes: DataFrame | None = None,
+) -> DataFrame:
+    """Deliver to each cell its nodes, its counts and the grams that are ``asked`` about.
+
+    A cell with more than twice its share of the tokens has several ``lanes``. Each gets a part of
+    what is asked and a copy of the rest.
+    """
+    sent = nodes.mapInArrow(partial(_pack_nodes, grid), PARCEL_SCHEMA)
+    parcels = union_all(
+        part.select("bucket", "contents", F.lit(turn).alias("turn"))
+        for turn, part in [(NODES, sent), *((COUNTS, part) for part in counts), (ASKED, asked)]
+    )
+    if lanes is not None:
+        count = F.coalesce("lanes", F.lit(1))
+        one, each = F.array(F.pmod(F.hash("contents"), count)), F.sequence(F.lit(0), count - 1)
+        parcels = (
+            parcels.join(F.broadcast(lanes), "bucket", "left")
+            .withColumn("lane", F.explode(F.when(F.col("turn") == ASKED, one).otherwise(each)))
+            .withColumn("bucket", F.col("bucket") + F.col("lane") * (grid().side ** 2 + 1))
+        )
+    marked = F.array_append("contents", F.col("turn")).alias("contents")
+    return delivered(parcels.select("bucket", marked, "turn"), "turn")
+
+
+def _answers(grid: _Grid, batches: Batches, answer: Callable[..., Iterable]) -> Iterator:
+    """A cell's nodes and counts arrive first and are held; the asked grams stream past them."""
+    for parcels in opened(batches):
+        nodes, counts = [], []
+        for *parcel, turn in parcels:
+            if turn == NODES:
+                nodes.append(unpacked(parcel, NODE_TYPES))
+            elif turn == COUNTS:
+                *words, values = grid.decoded(parcel)
+                counts.append((_key(words), values))
+            else:
+                asked = map(grid.decoded, chain([parcel], (later[:-1] for later in parcels)))
+                yield from answer(_Cell(grid.smoothed_total, nodes, counts), asked)
+    nodes = counts = None
+    release_freed_memory()
 
 
 def _tokens(rows: pa.RecordBatch) -> Arrays:
@@ -217,116 +324,184 @@ def _tokens(rows: pa.RecordBatch) -> Arrays:
     return np.insert(words.view(np.int64), bounds[1:], END), np.diff(bounds) + 1
 
 
-def _key(states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-    return symbols + (states.astype(np.uint64) * GOLDEN).view(np.int64)
+def _in_context(symbols: np.ndarray, depth: int) -> list[np.ndarray]:
+    """The ``depth`` words before each token, oldest first, and the token itself.
 
+    The last token is an end mark, so it serves as the one before the first.
+    """
+    words = [np.roll(symbols, 1), symbols]
+    while len(words) <= depth:
+        words.insert(0, np.where(words[-2] == END, BLANK, np.roll(words[0], 1)))
+    return words
 
-def _node_of(keys: np.ndarray, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-    """The node for each context with a symbol appended, or -1."""
-    found = positions_in(np.ascontiguousarray(keys[1:]), _key(states, symbols))
-    return found + (found >= 0)
 
+def _key(words: Sequence[np.ndarray]) -> np.ndarray:
+    return reduce(lambda older, word: mixed(older).view(np.int64) + word, words)
 
-def _one_word_longer(keys: np.ndarray, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-    """From the node for the last n words before each token to that for n + 1, or -1.
 
-    The last token is an end mark, so it serves as the one before the first.
-    """
-    known, longer = np.flatnonzero(states >= 0), np.full(len(states), -1, np.int32)
-    longer[known] = _node_of(keys, states[known], symbols[known])
-    return np.roll(longer, 1)
+def _taken(columns: Sequence[np.ndarray], rows: np.ndarray | slice) -> Arrays:
+    return tuple(column[rows] for column in columns)
 
 
-def _nearest_retained(nodes: np.ndarray) -> np.ndarray:
-    """For each node its longest retained suffix: itself, an ancestor or the root."""
-    nearest = np.where(nodes["weight"] > 0, np.arange(len(nodes)), nodes["parent"])
-    while not np.array_equal(further := nearest[nearest], nearest):
-        nearest = further
-    return nearest.astype(np.int32)
+def _summed(grams: Sequence[np.ndarray]) -> Arrays:
+    """Each gram once, with the sum of its counts, in the order in which they first occur."""
+    codes, distinct = pd.factorize(_key(grams[:-1]))
+    rows = np.empty(len(distinct), np.int64)
+    rows[codes] = np.arange(len(codes))
+    return *_taken(grams[:-1], rows), np.bincount(codes, grams[-1]).astype(np.int64)
 
 
-def _pack_counts(lanes: Broadcast, batches: Batches) -> Iterator[pa.RecordBatch]:
-    def parcels() -> Iterator[tuple[int, Arrays]]:
-        arrays = (tuple(column.to_numpy() for column in batch.columns) for batch in batches)
-        for columns in gathered(arrays, BLOCK_TOKENS):
-            for bucket, rows in by_bucket(columns[0] % (len(lanes.value) - 1)):
-                rows = rows[np.argsort(columns[0][rows])]
-                for lane in range(*lanes.value[bucket : bucket + 2]):
-                    yield lane, tuple(column[rows] for column in columns)
+def _merged(parts: Iterable[Arrays]) -> Arrays:
+    """``_summed`` over all parts; copies are merged whenever they could have doubled the size."""
+    held, size, limit = [], 0, 2 * CELL_TOKENS
 
-    return packed(parcels(), COUNT_TYPES)
+    def merge() -> Arrays:
+        joined = tuple(map(np.concatenate, zip(*held)))
+        held.clear()
+        release_freed_memory()
+        return _summed(joined)
 
+    for part in parts:
+        held.append(part)
+        if (size := size + len(part[0])) > limit:
+            held.append(merge())
+            size = len(held[0][0])
+            limit = max(limit, 2 * size)
+    return merge()
 
-def _pack_tokens(nodes: Broadcast, lanes: Broadcast, batches: Batches) -> Iterator[pa.RecordBatch]:
-    nearest = _nearest_retained(nodes.value)
 
-    def in_context(rows: pa.RecordBatch) -> Arrays:
-        symbols, lengths = _tokens(rows)
-        states = longest = np.full(len(symbols), ROOT, np.int32)
-        while (states := _one_word_longer(nodes.value["key"], states, symbols)).max() >= 0:
-            longest = np.maximum(longest, states)
-        return symbols, nearest[longest], rows["doc_id"].to_numpy().repeat(lengths)
+def _count_words(batches: Batches) -> Iterator[pa.RecordBatch]:
+    for (symbols,) in gathered((_tokens(at)[:1] for at in text_pieces(batches)), 4 * BLOCK_TOKENS):
+        counted = np.unique(symbols, return_counts=True)
+        yield from pa.table(list(counted), ["symbol", "n"]).to_batches(2**16)
+
+
+def _pack_grams(grid: SharedGrid, depth: int, batches: Batches) -> Iterator[pa.RecordBatch]:
+    pieces = (_in_context(_tokens(rows)[0], depth) for rows in text_pieces(batches))
+    parcels = (
+        (cell, grid().coded(_summed(grams)))
+        for words in gathered(pieces, BLOCK_TOKENS)
+        for cell, grams in grid().dealt((*words, np.ones(len(words[0]), np.int8)))
+    )
+    return packed(parcels, GRAM_TYPES)
 
-    def parcels() -> Iterator[tuple[int, Arrays]]:
-        pieces = map(in_context, text_pieces(batches))
-        for symbols, states, doc_ids in gathered(pieces, BLOCK_TOKENS):
-            for bucket, tokens in by_bucket(symbols % (len(lanes.value) - 1)):
-                own_lanes = range(*lanes.value[bucket : bucket + 2])
-                for lane, sent in zip(own_lanes, np.array_split(tokens, len(own_lanes))):
-                    codes, distinct = pd.factorize(symbols[sent])
-                    yield lane, (distinct, codes, states[sent], doc_ids[sent])
 
-    return packed(parcels(), TOKEN_TYPES)
+def _count_cells(grid: SharedGrid, batches: Batches) -> Iterator[pa.RecordBatch]:
+    """All of a cell's grams without a level, and under each level its repeated grams that deep."""
 
+    def labelled(grams: Arrays, level: int | None) -> Iterator[pa.RecordBatch]:
+        for parcel, tokens in grid().stored(grams):
+            parcel = parcel.append_column("level", pa.array([level], pa.int32()))
+            yield parcel.append_column("tokens", pa.array([tokens], pa.int64()))
 
-def _score_lanes(
-    nodes: Broadcast, n_symbols: int, tasks: int, batches: Batches
+    def levels(grams: Arrays) -> Iterator[pa.RecordBatch]:
+        # Grams that end alike compress better side by side.
+        grams = _taken(grams, np.argsort(grams[-3] << 32 | grams[-2] & 2**32 - 1))
+        yield from labelled(grams, None)
+        for depth in range(len(grams) - 2, 0, -1):
+            yield from labelled(_taken(grams, (grams[-1] > 1) & (grams[0] != BLANK)), depth)
+            if depth > 1:
+                grams = _summed(grams[1:])
+
+    for parcels in opened(batches):
+        yield from levels(_merged(map(grid().decoded, parcels)))
+        release_freed_memory()
+
+
+def _longer_contexts(grid: SharedGrid, frequent: int, batches: Batches) -> Iterator[pa.RecordBatch]:
+    """A context and a word that often follows it make the next context. An end starts afresh."""
+    for grams in map(grid().decoded, chain.from_iterable(opened(batches))):
+        *words, totals = _taken(grams, (grams[-1] >= frequent) & (grams[-2] != END))
+        rows = (words[-1] % grid().side).astype(np.int32)
+        yield pa.record_batch({"context": _key(words), "row": rows, "total": totals})
+
+
+def _inherited_chances(grid: SharedGrid, batches: Batches) -> Iterator[pa.RecordBatch]:
+    """For the grams of each context under test, the parent's chance with one of them left out."""
+
+    def answer(cell: _Cell, asked: Iterable[Arrays]) -> Iterator[pa.RecordBatch]:
+        for grams in asked:
+            nodes = cell.nodes_of(contexts := _key(grams[:-2]))
+            *words, counts, contexts, nodes = _taken((*grams, contexts, nodes), nodes >= 0)
+            rows, chances = (words[-2] % grid().side).astype(np.int32), cell.chances(words, 1)[-1]
+            columns = [contexts, rows, cell.totals[nodes], counts, chances]
+            yield pa.record_batch(columns, ["context", "row", "total", "count", "chance"])
+
+    return _answers(grid(), batches, answer)
+
+
+def _retained_counts(grid: SharedGrid, batches: Batches) -> Iterator[pa.RecordBatch]:
+    """The count of every symbol after each of the delivered nodes."""
+
+    def answer(cell: _Cell, asked: Iterable[Arrays]) -> Iterator[pa.RecordBatch]:
+        def retained(grams: Arrays) -> Arrays:
+            return _summed(_taken(grams, cell.nodes_of(_key(grams[:-2])) >= 0))
+
+        found = [[retained(grams[cut:]) for cut in range(len(grams) - 2)] for grams in asked]
+        for level in zip(*found):
+            yield from (parcel for parcel, _ in grid().stored(_merged(level)))
+
+    return _answers(grid(), batches, answer)
+
+
+def _blocks(batches: Batches) -> Iterator[Arrays]:
+    arrays = (tuple(column.to_numpy() for column in batch.columns) for batch in batches)
+    return gathered(arrays, BLOCK_TOKENS)
+
+
+def _pack_words(grid: SharedGrid, batches: Batches) -> Iterator[pa.RecordBatch]:
+    def parcels(side: int) -> Iterator[tuple[int, Arrays]]:
+        for counted in _blocks(batches):
+            for column, rows in by_bucket(counted[0] % side):
+                coded = grid().coded(_taken(counted, rows))
+                yield from ((cell, coded) for cell in range(column, side**2, side))
+
+    return packed(parcels(grid().side), GRAM_TYPES)
+
+
+def _pack_nodes(grid: SharedGrid, batches: Batches) -> Iterator[pa.RecordBatch]:
+    def parcels(side: int) -> Iterator[tuple[int, Arrays]]:
+        for contexts, rows, totals, weights in _blocks(batches):
+            for row, own in by_bucket(rows):
+                nodes = _taken((contexts, totals, weights), own)
+                yield from ((row * side + column, nodes) for column in range(side))
+
+    return packed(parcels(grid().side), NODE_TYPES)
+
+
+def _pack_tokens(
+    grid: SharedGrid, depth: int, bits: Broadcast, batches: Batches
 ) -> Iterator[pa.RecordBatch]:
-    """A lane's counts arrive first and are held; its tokens stream past them."""
-
-    def sums() -> Iterator[Arrays]:
-        for parcels in opened(batches):
-            held, table = [tuple(np.empty(0, kind) for kind in COUNT_TYPES)], None
-            for parcel in parcels:
-                if len(parcel) == len(COUNT_TYPES):
-                    held.append(unpacked(parcel, COUNT_TYPES))
-                    continue
-                table = table or _Counts(nodes.value, n_symbols, *map(np.concatenate, zip(*held)))
-                symbols, codes, states, doc_ids = unpacked(parcel, TOKEN_TYPES)
-                scores = table.score(symbols, codes, states)
-                yield _per_document(doc_ids, np.ones(len(codes)), *scores)
+    def in_context(rows: pa.RecordBatch) -> Arrays:
+        symbols, lengths = _tokens(rows)
+        words, may_matter = _in_context(symbols, depth), np.zeros(len(symbols), bool)
+        for oldest in range(depth - 1):
+            slots = _key(words[oldest:-1]) % FILTER_BITS
+            may_matter |= (bits.value[slots >> 6] >> (slots & 63) & 1).astype(bool)
+            words[oldest] = np.where(may_matter, words[oldest], BLANK)
+        return *words, rows["doc_id"].to_numpy().repeat(lengths)
 
     parcels = (
-        (bucket, tuple(column[rows] for column in columns))
-        for columns in gathered(sums(), BLOCK_TOKENS // 2)
-        for bucket, rows in by_bucket(scaled(mixed(columns[0]), tasks))
+        (cell, grid().coded(grams))
+        for block in gathered(map(in_context, text_pieces(batches)), BLOCK_TOKENS)
+        for cell, grams in grid().dealt(block)
     )
-    return packed(parcels, SUM_TYPES)
-
-
-class _Counts:
-    """The counts of one bucket's symbols after all retained contexts."""
-
-    def __init__(self, nodes: np.ndarray, n_symbols: int, *rows: np.ndarray):
-        symbols, states, counts = rows
-        self._index, self._counts = pd.Index(_key(states, symbols)), np.append(counts, 0)
-        self._weights, self._totals = nodes["weight"].copy(), nodes["total"].copy()
-        self._fallbacks = _nearest_retained(nodes)[nodes["parent"]]
-        self._smoothed_total = self._totals[ROOT] + n_symbols + 1
-
-    def score(self, symbols: np.ndarray, codes: np.ndarray, states: np.ndarray) -> Arrays:
-        """Per token: if it is known, and its log10 probability at the root and in its state."""
-        seen = self._counts[self._index.get_indexer(symbols)][codes]
-        at_root = (seen + 1) / self._smoothed_total
-        chances, left = np.zeros(len(codes)), np.ones(len(codes))
-        tokens = np.arange(len(codes))
-        while (is_deep := states != ROOT).any():
-            tokens, states = tokens[is_deep], states[is_deep]
-            counts = self._counts[self._index.get_indexer(_key(states, symbols[codes[tokens]]))]
-            chances[tokens] += left[tokens] * self._weights[states] * counts / self._totals[states]
-            left[tokens] *= 1 - self._weights[states]
-            states = self._fallbacks[states]
-        return seen > 0, np.log10(at_root), np.log10(chances + left * at_root)
+    return packed(parcels, GRAM_TYPES)
+
+
+def _score_cells(grid: SharedGrid, tasks: int, batches: Batches) -> Iterator[pa.RecordBatch]:
+    def sums(cell: _Cell, asked: Iterable[Arrays]) -> Iterator[Arrays]:
+        for *words, doc_ids in asked:
+            is_known, *chances = cell.chances(words)
+            yield _per_document(doc_ids, np.ones(len(doc_ids)), is_known, *np.log10(chances))
+
+    def parcels() -> Iterator[tuple[int, Arrays]]:
+        for block in gathered(_answers(grid(), batches, sums), BLOCK_TOKENS):
+            columns = _per_document(*block)
+            for bucket, rows in by_bucket(scaled(mixed(columns[0]), tasks)):
+                yield bucket, _taken(columns, rows)
+
+    return packed(parcels(), SUM_TYPES)
 
 
 def _per_document(doc_ids: np.ndarray, *values: np.ndarray) -> Arrays:

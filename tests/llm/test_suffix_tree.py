@@ -7,7 +7,7 @@ from math import log, log10
 
 import pytest
 
-from reviewmill.llm import queries
+from reviewmill.llm import queries, suffix_tree
 from reviewmill.llm.suffix_tree import WEIGHTS, Growth, SuffixTree
 from tests.llm.corpus import document, documents_table, identified, words
 from tests.support.compare import assert_rows, records, stored
@@ -24,9 +24,8 @@ class PlainTree:
                     self.counts[context[start:]][token] += 1
         self.totals = {context: after.total() for context, after in self.counts.items()}
         self.n_tokens, self.n_symbols = self.counts[()].total(), len(self.counts[()])
-        frequent = max(growth.min_count, growth.min_share * self.n_tokens)
         for context in sorted(filter(None, self.counts), key=len):
-            if self.totals[context] >= frequent:
+            if self.totals[context] >= growth.min_count:
                 gain, weight = max((self.gain(context, weight), weight) for weight in WEIGHTS)
                 self.weights[context] = weight if gain > log(self.n_tokens) else 0
 
@@ -92,8 +91,8 @@ def test_a_source_with_one_long_memory_and_one_hot_word_is_recovered(spark):
     tree = SuffixTree.fit(documents_table(spark, training))
     plain = PlainTree([row["text"] for row in training])
     assert plain.weights["a", "b"] == max(WEIGHTS)
-    assert (tree.nodes["weight"] > 0).sum() == sum(map(bool, plain.weights.values())) < 20
-    assert len(tree.nodes) > 100
+    assert tree.nodes.where("weight > 0").count() == sum(map(bool, plain.weights.values())) < 20
+    assert tree.nodes.count() > 100
     for context in (("a", "b"), ("e", "e", "b"), (END,)):
         total = sum(plain.chance(context, token) for token in (*"abcde", END, "unknown"))
         assert total == pytest.approx(1)
@@ -104,6 +103,28 @@ def test_a_source_with_one_long_memory_and_one_hot_word_is_recovered(spark):
     assert sum(row["score"] - row["base_score"] for row in map(plain.scored, unseen)) > 50
 
 
+def test_rare_contexts_are_retained_however_much_other_text_there_is(spark):
+    rare = ["p m n x", "q m n y", "r k n z"] * 12
+    rows = [document(at, text) for at, text in enumerate(rare + ["filler " * 5000] * 40)]
+    plain, table = PlainTree([row["text"] for row in rows]), documents_table(spark, rows)
+    assert plain.totals["k", "n"] < plain.n_tokens / 10_000
+    assert plain.weights["k", "n"] and plain.weights["p",]
+    tree = SuffixTree.fit(table)
+    assert_rows(tree.score(table), map(plain.scored, rows))
+    assert tree.nodes.where("weight > 0").count() == sum(map(bool, plain.weights.values()))
+    assert not tree.lanes.isEmpty()
+
+
+@pytest.mark.parametrize("depth", [0, 4])
+def test_other_depths_and_words_without_a_code_are_scored_alike(spark, monkeypatch, depth):
+    monkeypatch.setattr(suffix_tree, "CODED_WORDS", 2)
+    texts = ["p l m n x", "q l m n y", "r k m n z", "m n", ""] * 30
+    rows = [document(at, text) for at, text in enumerate(texts)]
+    plain, table = PlainTree(texts, Growth(depth)), documents_table(spark, rows)
+    assert max((len(at) for at, weight in plain.weights.items() if weight), default=0) == depth
+    assert_rows(SuffixTree.fit(table, Growth(depth)).score(table), map(plain.scored, rows))
+
+
 def test_a_tree_without_documents_knows_nothing(no_documents, awkward):
     tree = SuffixTree.fit(no_documents)
     assert {(row["n_known"], row["score"]) for row in records(tree.score(awkward))} == {(0, 0.0)}
