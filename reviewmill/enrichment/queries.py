@@ -1,5 +1,6 @@
 """Named queries that learn a text model from the reviews in a folder and apply it to them."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +13,11 @@ from reviewmill.enrichment.sentiment import LearnedSentiment, score_texts, senti
 from reviewmill.features.base import KEY, LANGUAGE
 from reviewmill.features.embeddings import VECTOR_COLUMNS
 from reviewmill.schema import SENTIMENT_CLASSES
+from reviewmill.sources.filesystem import exists
 from reviewmill.sources.tables import read_spread, read_table
 
+log = logging.getLogger(__name__)
+
 
 def language_detection(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every review, by a detector learned from the tagged train reviews."""
@@ -47,17 +51,31 @@ def pretrained_text_inference(
     encoder_model: str | None = None,
     sentiment_model: str | None = None,
     sentiment_classes: Sequence[str] = SENTIMENT_CLASSES,
+    learn_missing: bool = False,
 ) -> DataFrame:
     """Vectors of all three texts and the sentiment of body and headline, by a user's ONNX models.
 
     The model folders default to ``encoder_model`` and ``sentiment_model`` beside the tables.
-    ``sentiment_classes`` is the order of that model's outputs.
+    ``sentiment_classes`` is the order of that model's outputs. With ``learn_missing``, a model that
+    is neither named nor beside the tables is learned from the reviews, and a warning says so.
     """
-    encoder = OnnxTextModel(encoder_model or f"{folder}/encoder_model")
-    sentiment = OnnxTextModel(sentiment_model or f"{folder}/sentiment_model")
+
+    def pretrained(given: str | None, name: str) -> OnnxTextModel | None:
+        if given or not learn_missing or exists(spark, f"{folder}/{name}"):
+            return OnnxTextModel(given or f"{folder}/{name}")
+        log.warning("%s has no %s; using a model learned from its reviews instead", folder, name)
+        return None
+
     reviews = read_spread(spark, folder, "silver_reviews")
-    encoded = encode_reviews(reviews, PretrainedEncoder(encoder))
-    scored = score_body_and_headline(encoded, PretrainedSentiment(sentiment, sentiment_classes))
+    if model := pretrained(encoder_model, "encoder_model"):
+        encoder = PretrainedEncoder(model)
+    else:
+        encoder = LearnedEncoder.fit(reviews)
+    if model := pretrained(sentiment_model, "sentiment_model"):
+        sentiment = PretrainedSentiment(model, sentiment_classes)
+    else:
+        sentiment = LearnedSentiment.fit(reviews, read_table(spark, folder, "review_annotations"))
+    scored = score_body_and_headline(encode_reviews(reviews, encoder), sentiment)
     return scored.select(KEY, *VECTOR_COLUMNS, "body_probs", "headline_probs")
 
 
