@@ -137,5 +137,5 @@ def _search(
 ) -> DataFrame:
     snapshot = latest_features(spark, folder)
     search = tuning.random_search(Experiment(snapshot), learner, grid, draws)
-    Scorer.fit(snapshot, search.best).save(spark, scratch_path(spark, "scorer"))
+    Scorer.fit(snapshot, search.final).save(spark, scratch_path(spark, "scorer"))
     return search.table(spark)
