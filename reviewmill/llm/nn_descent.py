@@ -8,7 +8,8 @@ hyperplanes are compared too: that fills the first lists and frees those that ar
 A list whose entries are all links is saturated, and is doubled until it has room again, so no link
 is ever pushed out. Its owner does not visit all those pivots, but only the one with the smallest
 hash, where its whole cluster gathers. When the links stop growing, a sample is audited by brute
-force, and the descent goes on if too few of its links were found.
+force, and the descent goes on if too few of its links were found. The sample grows until it holds
+enough links to judge by, so in a table that has hardly any, all pairs are compared.
 
 Identical vectors are one node with a count. Different ones that are all linked with each other do
 each list the rest, so time and space for such a cluster grow with its number of links.
@@ -72,7 +73,9 @@ class Descent:
     block_size: int = 256
     # The links have settled when an iteration adds no more than this share.
     settled_growth: float = 0.001
+    # Blocks of this many vectors are audited until so many of them have had a true link.
     audit_size: int = 2048
+    audit_linked: int = 100
     target_recall: float = 0.99
     max_iterations: int = 20
 
@@ -84,6 +87,7 @@ def find_similar_vectors(embeddings: DataFrame, descent: Descent = Descent()) ->
     null, empty, zero or has a null or non-finite component, links with nothing. ``component_id`` is
     the smallest id that links lead to, and that vector is the one kept. Rows with a null id are
     left out. Rows that share an id are one vector, the first in sort order, and each gets its row.
+    ``audited_recall`` is null if no two different vectors are linked, as nothing could be missed.
     """
     identified = embeddings.where(F.col("vec_id").isNotNull())
     rows = identified.select(F.col("vec_id").cast("long"), "label", "embedding")
@@ -109,11 +113,11 @@ def find_similar_vectors(embeddings: DataFrame, descent: Descent = Descent()) ->
         F.zeroifnull("n_links").alias("n_links"),
         component.alias("component_id"),
         (component == F.col("vec_id")).alias("kept"),
-        F.lit(recall).alias("audited_recall"),
+        F.lit(recall).cast("double").alias("audited_recall"),
     )
 
 
-def neighbour_graph(points: DataFrame, descent: Descent) -> tuple[DataFrame, float]:
+def neighbour_graph(points: DataFrame, descent: Descent) -> tuple[DataFrame, float | None]:
     """The lists in ``LIST_SCHEMA``, and the share of links that the last audit found in them."""
     levels = F.greatest(F.ceil(F.log2(F.count("*") / descent.cell_size)), F.lit(0))
     sized = points.join(pin(points.groupBy("space").agg(levels.alias("levels"))), "space")
@@ -132,18 +136,34 @@ def neighbour_graph(points: DataFrame, descent: Descent) -> tuple[DataFrame, flo
         graph = _merged(graph.union(_proposals(bounded, groups, descent)), descent)
         before, totals = totals, _link_totals(graph)
         if (totals <= before * (1 + descent.settled_growth)).all():
-            if (recall := audit(points, graph, descent, iteration)) >= descent.target_recall:
+            recall = audit(points, graph, descent, iteration)
+            if recall is None or recall >= descent.target_recall:
                 return graph, recall
     recall = audit(points, graph, descent, 0)
-    log.warning("Stopped after %d iterations at a recall of %.4f", descent.max_iterations, recall)
+    log.warning("Stopped after %d iterations at a recall of %s", descent.max_iterations, recall)
     return graph, recall
 
 
-def audit(points: DataFrame, graph: DataFrame, descent: Descent, seed: int) -> float:
-    """The mean share of their links that sampled vectors have, by brute force."""
-    drawn = points.orderBy(F.xxhash64("vec_id", F.lit(seed))).limit(descent.audit_size)
-    columns = [column.combine_chunks() for column in drawn.drop("copies").toArrow().columns]
-    sample = points.sparkSession.sparkContext.broadcast(_as_arrays(*columns))
+def audit(points: DataFrame, graph: DataFrame, descent: Descent, seed: int) -> float | None:
+    """The mean share of their links that sampled vectors have; None if the table has no link."""
+    # This hash of a single long never ties, so each block can go on where the last one ended.
+    rest = ticketed = points.drop("copies").withColumn("ticket", F.xxhash64("vec_id", F.lit(seed)))
+    shares, linked = 0.0, 0
+    while len(drawn := rest.orderBy("ticket").limit(descent.audit_size).toArrow()):
+        *columns, tickets = (column.combine_chunks() for column in drawn.columns)
+        more_shares, more_linked = _audit_block(points, graph, descent, _as_arrays(*columns))
+        shares, linked = shares + more_shares, linked + more_linked
+        if linked >= descent.audit_linked or len(drawn) < descent.audit_size:
+            break
+        rest = ticketed.where(F.col("ticket") > pc.max(tickets).as_py())
+    return shares / linked if linked else None
+
+
+def _audit_block(
+    points: DataFrame, graph: DataFrame, descent: Descent, block: Arrays
+) -> tuple[float, int]:
+    """By brute force, the summed shares of the vectors that have a true link, and their number."""
+    sample = points.sparkSession.sparkContext.broadcast(block)
 
     def count_links(batches: Batches) -> Iterator[pa.RecordBatch]:
         ids, spaces, units = sample.value
@@ -160,7 +180,9 @@ def audit(points: DataFrame, graph: DataFrame, descent: Descent, seed: int) -> f
     counted = points.drop("copies").mapInArrow(count_links, "vec_id bigint, n bigint")
     truth = counted.groupBy("vec_id").agg(F.sum("n").alias("n"))
     share = F.zeroifnull("n_linked") / F.col("n")
-    return truth.join(graph, "vec_id", "left").agg(F.coalesce(F.avg(share), F.lit(1.0))).first()[0]
+    sums = truth.join(graph, "vec_id", "left").agg(F.zeroifnull(F.sum(share)), F.count("*")).first()
+    sample.destroy()
+    return tuple(sums)
 
 
 def _distinct_points(rows: DataFrame) -> tuple[DataFrame, DataFrame]:

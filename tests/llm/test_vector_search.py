@@ -104,6 +104,23 @@ def test_the_descent_itself_mends_a_poor_start_and_the_audit_tells(spark):
     assert recalls[0] < 0.8 and recalls[1] >= 0.99
 
 
+def test_the_audit_goes_on_until_it_has_seen_the_rare_links(spark):
+    pick = np.random.default_rng(3)
+    loners = list(pick.normal(size=(200, WIDTH)))
+    rows = numbered([*loners, *(at_cosine(at, 0.94, pick) for at in loners[:7])], [1] * 207)
+    poor = Descent(first_partitions=1, cell_size=4, audit_size=40, max_iterations=0)
+    found = records(find_similar_vectors(table(spark, rows), poor))
+    recall = sum(row["n_links"] for row in found) / 14
+    assert 0 < recall < 1
+    assert found[0]["audited_recall"] == pytest.approx(recall)
+
+
+def test_no_recall_is_claimed_without_any_link(spark):
+    found = find_similar_vectors(table(spark, numbered(list(np.eye(5)), [1] * 5)))
+    assert dict(found.dtypes)["audited_recall"] == "double"
+    assert [row["audited_recall"] for row in records(found)] == [None] * 5
+
+
 def test_no_vectors_give_no_links_and_no_matches(spark):
     nothing = table(spark, [])
     assert find_similar_vectors(nothing).isEmpty()
