@@ -34,15 +34,15 @@ from reviewmill.llm.batches import (
     Arrays,
     Batches,
     gathered,
+    limit_batch_bytes,
     release_freed_memory,
-    run_bounds,
     text_pieces,
 )
 from reviewmill.llm.documents import id_and_text, identified_texts
 from reviewmill.llm.hashing import mixed, scaled, word_hashes
 from reviewmill.llm.parcels import PARCEL_SCHEMA, by_bucket, delivered, opened, packed, unpacked
 from reviewmill.operators.joins import union_all
-from reviewmill.operators.staging import scratch_scope, stage
+from reviewmill.operators.staging import scratch_scope, stage, stage_large_rows
 from reviewmill.operators.workers import per_worker
 from reviewmill.settings import SHUFFLE_PARTITIONS
 
@@ -105,23 +105,27 @@ class SuffixTree:
     def fit(cls, documents: DataFrame, growth: Growth = Growth()) -> "SuffixTree":
         """Learn from every row, repeated or not. Without any, every token has probability one."""
         spark, texts = documents.sparkSession, id_and_text(documents).select("text")
+        limit_batch_bytes(spark)
         counted = texts.mapInArrow(_count_words, "symbol bigint, n bigint")
         words = stage(counted.groupBy("symbol").agg(F.sum("n").alias("count")))
         n_tokens, n_symbols = words.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
         side = ceil(sqrt(max(SHUFFLE_PARTITIONS.of(spark), n_tokens / CELL_TOKENS)))
         grid = per_worker(spark, _Grid, side, _commonest(words, n_tokens), n_tokens + n_symbols + 1)
 
-        depth, lasting = max(1, growth.max_depth), partial(copy_context().run, stage)
+        depth, lasting = max(1, growth.max_depth), copy_context().run
         with scratch_scope(spark):
             sent = delivered(texts.mapInArrow(partial(_pack_grams, grid, depth), PARCEL_SCHEMA))
             schema = f"{PARCEL_SCHEMA}, level int, tokens bigint"
-            cells = stage(sent.mapInArrow(partial(_count_cells, grid), schema))
-            nodes = lasting(_grow(grid, words, cells, growth, threshold=log(max(1, n_tokens))))
+            cells = stage_large_rows(sent.mapInArrow(partial(_count_cells, grid), schema))
+            grown = _grow(grid, words, cells, growth, threshold=log(max(1, n_tokens)))
+            nodes = lasting(stage, grown)
             grams = cells.where("level IS NULL")
             met = _in_cells(grid, nodes.where("weight > 0"), [], grams)
-            counts = lasting(met.mapInArrow(partial(_retained_counts, grid), PARCEL_SCHEMA))
+            retained = met.mapInArrow(partial(_retained_counts, grid), PARCEL_SCHEMA)
+            counts = lasting(stage_large_rows, retained)
             needed = F.ceil(F.sum("tokens") / (2 * max(1, n_tokens) / side**2)).cast("int")
-            lanes = lasting(grams.groupBy("bucket").agg(needed.alias("lanes")).where("lanes > 1"))
+            crowded = grams.groupBy("bucket").agg(needed.alias("lanes")).where("lanes > 1")
+            lanes = lasting(stage, crowded)
         return cls(nodes, words, counts, lanes, grid, depth, n_tokens)
 
     def score(self, documents: DataFrame) -> DataFrame:
@@ -131,6 +135,7 @@ class SuffixTree:
         left out. Rows that share an id are taken for copies, and each gets their mean.
         """
         spark, texts, grid = documents.sparkSession, identified_texts(documents), self.grid
+        limit_batch_bytes(spark)
         retained = self.nodes.where("weight > 0")
         bits = spark.sparkContext.broadcast(_filter_of(retained))
         tokens = texts.mapInArrow(partial(_pack_tokens, grid, self.depth, bits), PARCEL_SCHEMA)
@@ -227,8 +232,11 @@ def _grow(
             partial(_inherited_chances, grid), f"{CONTEXT_SCHEMA}, count bigint, chance double"
         )
         nodes = nodes.union(stage(_weighted(inherited, threshold)))
-        contexts = repeated.mapInArrow(partial(_longer_contexts, grid, frequent), CONTEXT_SCHEMA)
-        counts.append(repeated)
+        if depth < growth.max_depth:
+            # Unstaged, finding and packing them would keep two Python workers alive for each core.
+            longer = partial(_longer_contexts, grid, frequent)
+            contexts = stage(repeated.mapInArrow(longer, CONTEXT_SCHEMA))
+            counts.append(repeated)
     return nodes
 
 

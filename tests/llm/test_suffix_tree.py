@@ -8,6 +8,7 @@ from math import log, log10
 import pytest
 
 from reviewmill.llm import queries, suffix_tree
+from reviewmill.llm.batches import BATCH_BYTES_SETTING
 from reviewmill.llm.suffix_tree import WEIGHTS, Growth, SuffixTree
 from tests.llm.corpus import document, documents_table, identified, words
 from tests.support.compare import assert_rows, records, stored
@@ -129,3 +130,17 @@ def test_a_tree_without_documents_knows_nothing(no_documents, awkward):
     tree = SuffixTree.fit(no_documents)
     assert {(row["n_known"], row["score"]) for row in records(tree.score(awkward))} == {(0, 0.0)}
     assert tree.score(no_documents).isEmpty()
+
+
+def test_fitting_needs_small_batches_and_one_python_worker_a_task(spark, monkeypatch, capsys):
+    in_cells = suffix_tree._in_cells
+
+    def explained(grid, nodes, *parcels):
+        nodes.explain()
+        return in_cells(grid, nodes, *parcels)
+
+    monkeypatch.setattr(suffix_tree, "_in_cells", explained)
+    spark.conf.unset(BATCH_BYTES_SETTING)
+    SuffixTree.fit(documents_table(spark, [document(1, "a b c " * 9)]), Growth(max_depth=2))
+    assert "MapInArrow" not in capsys.readouterr().out
+    assert spark.conf.get(BATCH_BYTES_SETTING, None) is not None
