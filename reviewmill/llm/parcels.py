@@ -41,7 +41,7 @@ def packed(parcels: Iterable[tuple[int, Arrays]], types: Sequence[str]) -> Itera
         typed = [np.ascontiguousarray(*pair) for pair in zip(arrays, types, strict=True)]
         planes = [array.view(np.uint8).reshape(-1, array.itemsize).T for array in typed]
         buckets.append(bucket)
-        contents.append([compress(plane.tobytes()) for plane in planes])
+        contents.append([compress(plane.ravel()) for plane in planes])
         size += sum(map(len, contents[-1]))
         if size >= SENT_BYTES:
             yield pa.record_batch([buckets, contents], schema)
@@ -53,7 +53,7 @@ def packed(parcels: Iterable[tuple[int, Arrays]], types: Sequence[str]) -> Itera
 def unpacked(contents: Sequence[bytes], types: Sequence[str]) -> Arrays:
     def array(content: bytes, kind: np.dtype) -> np.ndarray:
         planes = np.frombuffer(zstandard.decompress(content), np.uint8).reshape(kind.itemsize, -1)
-        return planes.T.ravel().view(kind)
+        return np.stack(planes, axis=1).ravel().view(kind)
 
     return tuple(map(array, contents, map(np.dtype, types)))
 

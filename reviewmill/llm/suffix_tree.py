@@ -39,7 +39,7 @@ from reviewmill.llm.batches import (
     text_pieces,
 )
 from reviewmill.llm.documents import id_and_text, identified_texts
-from reviewmill.llm.hashing import mixed, scaled, word_hashes
+from reviewmill.llm.hashing import HashIndex, mixed, scaled, word_hashes
 from reviewmill.llm.parcels import PARCEL_SCHEMA, by_bucket, delivered, opened, packed, unpacked
 from reviewmill.operators.joins import union_all
 from reviewmill.operators.staging import scratch_scope, stage, stage_large_rows
@@ -55,14 +55,17 @@ BLOCK_TOKENS = 2**19
 CELL_TOKENS = 2**20
 PARCEL_GRAMS = 2**15
 # These two only make parcels smaller: the words that travel as short codes instead of hashes, and
-# the size of the filter that tells which of a token's older words cannot matter.
+# the size of the filters that tell which of a token's older words cannot matter.
 CODED_WORDS = 2**19
 FILTER_BITS = 2**25
-
-# Parcels: the codes of grams' words, the hashes of those without one, and each gram's count or
-# document; a context with its total and weight; a document with its tokens, known tokens and two
-# scores. Unpacked, grams are one array per word, oldest first, and then that count or document.
-GRAM_TYPES = ("<i4", "<i8", "<i8")
+# Among so many remainders, the coded words are few enough for ranks of two bytes.
+MIN_DIVISOR = 9
+
+# Parcels: the three bytes of the codes of grams' words, the hashes of those without one, and each
+# gram's count or document; a context with its total and weight; a document with its tokens, known
+# tokens and two scores. Unpacked, grams are one array per word, oldest first, and then that count
+# or document.
+GRAM_TYPES = ("u1", "u1", "u1", "<i8", "<i8")
 NODE_TYPES = ("<i8", "<i8", "<f8")
 SUM_TYPES = ("<i8", "<i4", "<i4", "<f8", "<f8")
 # What a cell receives, in this order.
@@ -114,7 +117,9 @@ class SuffixTree:
 
         depth, lasting = max(1, growth.max_depth), copy_context().run
         with scratch_scope(spark):
-            sent = delivered(texts.mapInArrow(partial(_pack_grams, grid, depth), PARCEL_SCHEMA))
+            frequent = words.where(F.col("count") >= growth.min_count)
+            pack = partial(_pack_grams, grid, depth, _filter_of(frequent, "symbol"))
+            sent = delivered(texts.mapInArrow(pack, PARCEL_SCHEMA))
             schema = f"{PARCEL_SCHEMA}, level int, tokens bigint"
             cells = stage_large_rows(sent.mapInArrow(partial(_count_cells, grid), schema))
             grown = _grow(grid, words, cells, growth, threshold=log(max(1, n_tokens)))
@@ -137,7 +142,7 @@ class SuffixTree:
         spark, texts, grid = documents.sparkSession, identified_texts(documents), self.grid
         limit_batch_bytes(spark)
         retained = self.nodes.where("weight > 0")
-        bits = spark.sparkContext.broadcast(_filter_of(retained))
+        bits = _filter_of(retained, "context")
         tokens = texts.mapInArrow(partial(_pack_tokens, grid, self.depth, bits), PARCEL_SCHEMA)
         words = self.words.mapInArrow(partial(_pack_words, grid), PARCEL_SCHEMA)
         met = _in_cells(grid, retained, [words, self.counts], tokens, self.lanes)
@@ -158,33 +163,61 @@ class SuffixTree:
 
 
 class _Grid:
-    """Which cell a gram belongs to, and how it is written on its way there."""
+    """Which cell a gram belongs to, and how it is written on its way there.
+
+    A word's code is a byte for the remainder of its hash and two for its rank among the common
+    words with that remainder, or zero. A cell fixes the remainders of its grams' last two words,
+    which therefore take no room once compressed.
+    """
 
     def __init__(self, side: int, common: np.ndarray, smoothed_total: int):
         self.side, self.smoothed_total = side, smoothed_total
-        self._common, self._index = common, pd.Index(common)
-
-    def dealt(self, grams: Arrays) -> Iterator[tuple[int, Arrays]]:
-        *_, newest, symbols, _ = grams
-        for cell, rows in by_bucket(newest % self.side * self.side + symbols % self.side):
-            yield cell, _taken(grams, rows)
+        self._index, self._divisor = HashIndex(common), min(side * ceil(MIN_DIVISOR / side), 2**8)
+        remainders = common % self._divisor
+        ranks = pd.Series(remainders).groupby(remainders).cumcount().to_numpy() + 1
+        self._ranks = np.append(ranks * (ranks < 2**16), 0).astype(np.uint16)
+        self._common = np.zeros((ranks.max() + 1, self._divisor), np.int64)
+        self._common[ranks, remainders] = common
+
+    def dealt(
+        self, tokens: Arrays, depth: int, combine: Callable[[Arrays], Arrays] = tuple
+    ) -> Iterator[tuple[int, Arrays]]:
+        """By cell, the coded grams of ``tokens``: symbols, their contexts' lengths and values.
+
+        A word is looked up once, however many grams it is in, and goes by a small number till then.
+        """
+        symbols, lengths, values = tokens
+        numbers, words = pd.factorize(symbols)
+        numbers, words = numbers.astype(np.int32) + 1, np.insert(words, 0, BLANK)
+        codes, columns = self._codes(words), (words % self.side).astype(np.int32).take(numbers)
+        ages = np.arange(depth, -1, -1)[:, None]
+        for cell, rows in by_bucket(np.roll(columns, 1) * self.side + columns):
+            grams = numbers.take(rows - ages, mode="wrap") * (ages <= lengths.take(rows))
+            *grams, own = combine((*grams, values.take(rows)))
+            *parts, uncoded = _split_codes(codes.take(grams := np.concatenate(grams)))
+            yield cell, (*parts, words.take(grams.take(uncoded)), own)
 
     def coded(self, grams: Arrays) -> Arrays:
-        words = np.concatenate(grams[:-1])
-        places = self._index.get_indexer(words)
-        return places + 1, words[places < 0], grams[-1]
+        *parts, uncoded = _split_codes(self._codes(words := np.concatenate(grams[:-1])))
+        return *parts, words.take(uncoded), grams[-1]
 
     def decoded(self, parcel: Sequence[bytes]) -> Arrays:
-        codes, rare, values = unpacked(parcel, GRAM_TYPES)
-        words = self._common[codes - 1]
-        words[codes == 0] = rare
+        low, middle, high, rare, values = unpacked(parcel, GRAM_TYPES)
+        ranks = middle.astype(np.int32) << 8 | low
+        words = self._common.take(ranks * self._divisor + high)
+        words[np.flatnonzero(ranks == 0)] = rare
         return *words.reshape(-1, len(values)), values
 
     def stored(self, grams: Arrays) -> Iterator[tuple[pa.RecordBatch, int]]:
-        """Counted grams as small parcels, each with the tokens that it stands for."""
+        """One cell's counted grams as small parcels, each with the tokens that it stands for."""
         for first in range(0, len(grams[0]), PARCEL_GRAMS):
-            for cell, part in self.dealt(_taken(grams, slice(first, first + PARCEL_GRAMS))):
-                yield next(packed([(cell, self.coded(part))], GRAM_TYPES)), int(part[-1].sum())
+            *_, newest, symbols, counts = part = _taken(grams, slice(first, first + PARCEL_GRAMS))
+            cell = int(newest[0] % self.side * self.side + symbols[0] % self.side)
+            yield next(packed([(cell, self.coded(part))], GRAM_TYPES)), int(counts.sum())
+
+    def _codes(self, words: np.ndarray) -> np.ndarray:
+        ranks = self._ranks.take(self._index.positions(words))
+        return (words % self._divisor).astype(np.int32) << 16 | ranks
 
 
 class _Cell:
@@ -195,22 +228,24 @@ class _Cell:
         absent = np.array([BLANK]), np.zeros(1, np.int64), np.zeros(1)
         contexts, self.totals, self._weights = map(np.concatenate, zip(*nodes, absent))
         grams, self._counts = map(np.concatenate, zip(*counts, absent[:2]))
-        self._contexts, self._grams = pd.Index(contexts), pd.Index(grams)
+        self._contexts, self._grams = HashIndex(contexts), HashIndex(grams)
         self._smoothed_total = smoothed_total
 
     def nodes_of(self, contexts: np.ndarray) -> np.ndarray:
-        return self._contexts.get_indexer(contexts)
+        return self._contexts.positions(contexts)
 
     def chances(self, words: Sequence[np.ndarray], left_out: int = 0) -> Arrays:
         """Per gram: if its symbol is known, and its probability at the root and in its context."""
-        seen = self._counts[self._grams.get_indexer(words[-1])]
+        seen = self._counts[self._grams.positions(words[-1])]
         at_root = (seen - left_out + 1) / (self._smoothed_total - left_out)
         chances = at_root.copy()
         for depth in range(1, len(words)):
-            nodes = self.nodes_of(contexts := _key(words[-1 - depth : -1]))
-            rows = np.flatnonzero(self._weights[nodes])
-            weights, totals = self._weights[nodes[rows]], self.totals[nodes[rows]]
-            counts = self._counts[self._grams.get_indexer(_key([contexts[rows], words[-1][rows]]))]
+            rows = np.flatnonzero(words[-1 - depth] != BLANK)
+            nodes = self.nodes_of(contexts := _key(_taken(words[-1 - depth : -1], rows)))
+            retained = np.flatnonzero(self._weights[nodes] > 0)
+            rows, nodes, contexts = _taken((rows, nodes, contexts), retained)
+            weights, totals = self._weights[nodes], self.totals[nodes]
+            counts = self._counts[self._grams.positions(_key([contexts, words[-1][rows]]))]
             own = (counts - left_out) / (totals - left_out)
             chances[rows] = weights * own + (1 - weights) * chances[rows]
         return seen > 0, at_root, chances
@@ -270,14 +305,19 @@ def _commonest(words: DataFrame, n_tokens: int) -> np.ndarray:
     return np.insert(ranked["symbol"].to_numpy(), 0, BLANK)
 
 
-def _filter_of(nodes: DataFrame) -> np.ndarray:
-    """A bit for each remainder of a hash. A context whose bit is clear is not among ``nodes``."""
-    slots = nodes.select(F.pmod("context", F.lit(FILTER_BITS)).cast("int").alias("slot"))
+def _filter_of(rows: DataFrame, column: str) -> Broadcast:
+    """A bit for each remainder of a hash. A hash whose bit is clear is not in ``column``."""
+    slots = rows.select(F.pmod(column, F.lit(FILTER_BITS)).cast("int").alias("slot"))
     found = slots.groupBy(F.expr("slot div 64")).agg(F.expr("bit_or(shiftleft(1L, slot % 64))"))
     places, values = (column.to_numpy() for column in found.toArrow().columns)
     bits = np.zeros(FILTER_BITS // 64, np.int64)
     bits[places] = values
-    return bits
+    return rows.sparkSession.sparkContext.broadcast(bits)
+
+
+def _passes(bits: Broadcast, hashes: np.ndarray) -> np.ndarray:
+    slots = hashes & FILTER_BITS - 1
+    return (bits.value.take(slots >> 6) >> (slots & 63) & 1).astype(bool)
 
 
 def _in_cells(
@@ -332,15 +372,34 @@ def _tokens(rows: pa.RecordBatch) -> Arrays:
     return np.insert(words.view(np.int64), bounds[1:], END), np.diff(bounds) + 1
 
 
-def _in_context(symbols: np.ndarray, depth: int) -> list[np.ndarray]:
-    """The ``depth`` words before each token, oldest first, and the token itself.
+def _frequent_lengths(symbols: np.ndarray, depth: int, frequent: Broadcast) -> np.ndarray:
+    """Per token, the longest context that could be tested, as none of its words is rare; or one.
 
     The last token is an end mark, so it serves as the one before the first.
     """
-    words = [np.roll(symbols, 1), symbols]
-    while len(words) <= depth:
-        words.insert(0, np.where(words[-2] == END, BLANK, np.roll(words[0], 1)))
-    return words
+    lengths, is_frequent = np.ones(len(symbols), np.int32), _passes(frequent, symbols)
+    goes_on = np.roll(is_frequent, 1)
+    for length in range(2, depth + 1):
+        goes_on &= np.roll(symbols != END, length - 1) & np.roll(is_frequent, length)
+        lengths += goes_on
+    return lengths
+
+
+def _retained_lengths(symbols: np.ndarray, depth: int, retained: Broadcast) -> np.ndarray:
+    """Per token, the longest context that could be among the ``retained`` ones; or one."""
+    lengths, goes_on = np.ones(len(symbols), np.int32), np.ones(len(symbols), bool)
+    contexts = np.roll(symbols, 1)
+    for length in range(2, depth + 1):
+        goes_on &= np.roll(symbols != END, length - 1)
+        contexts = np.roll(_key([contexts, symbols]), 1)
+        lengths[goes_on & _passes(retained, contexts)] = length
+    return lengths
+
+
+def _split_codes(codes: np.ndarray) -> Arrays:
+    """The three bytes of the codes, which compress better apart, and where there is no rank."""
+    low, middle, high = ((codes >> shift).astype(np.uint8) for shift in (0, 8, 16))
+    return low, middle, high, np.flatnonzero(low | middle == 0)
 
 
 def _key(words: Sequence[np.ndarray]) -> np.ndarray:
@@ -348,7 +407,10 @@ def _key(words: Sequence[np.ndarray]) -> np.ndarray:
 
 
 def _taken(columns: Sequence[np.ndarray], rows: np.ndarray | slice) -> Arrays:
-    return tuple(column[rows] for column in columns)
+    if isinstance(rows, slice):
+        return tuple(column[rows] for column in columns)
+    rows = np.flatnonzero(rows) if rows.dtype == bool else rows
+    return tuple(column.take(rows) for column in columns)
 
 
 def _summed(grams: Sequence[np.ndarray]) -> Arrays:
@@ -384,13 +446,15 @@ def _count_words(batches: Batches) -> Iterator[pa.RecordBatch]:
         yield from pa.table(list(counted), ["symbol", "n"]).to_batches(2**16)
 
 
-def _pack_grams(grid: SharedGrid, depth: int, batches: Batches) -> Iterator[pa.RecordBatch]:
-    pieces = (_in_context(_tokens(rows)[0], depth) for rows in text_pieces(batches))
-    parcels = (
-        (cell, grid().coded(_summed(grams)))
-        for words in gathered(pieces, BLOCK_TOKENS)
-        for cell, grams in grid().dealt((*words, np.ones(len(words[0]), np.int8)))
-    )
+def _pack_grams(
+    grid: SharedGrid, depth: int, bits: Broadcast, batches: Batches
+) -> Iterator[pa.RecordBatch]:
+    def in_context(rows: pa.RecordBatch) -> Arrays:
+        symbols, _ = _tokens(rows)
+        return symbols, _frequent_lengths(symbols, depth, bits), np.ones(len(symbols), np.int8)
+
+    blocks = gathered(map(in_context, text_pieces(batches)), BLOCK_TOKENS)
+    parcels = chain.from_iterable(grid().dealt(block, depth, _summed) for block in blocks)
     return packed(parcels, GRAM_TYPES)
 
 
@@ -482,24 +546,16 @@ def _pack_tokens(
 ) -> Iterator[pa.RecordBatch]:
     def in_context(rows: pa.RecordBatch) -> Arrays:
         symbols, lengths = _tokens(rows)
-        words, may_matter = _in_context(symbols, depth), np.zeros(len(symbols), bool)
-        for oldest in range(depth - 1):
-            slots = _key(words[oldest:-1]) % FILTER_BITS
-            may_matter |= (bits.value[slots >> 6] >> (slots & 63) & 1).astype(bool)
-            words[oldest] = np.where(may_matter, words[oldest], BLANK)
-        return *words, rows["doc_id"].to_numpy().repeat(lengths)
-
-    parcels = (
-        (cell, grid().coded(grams))
-        for block in gathered(map(in_context, text_pieces(batches)), BLOCK_TOKENS)
-        for cell, grams in grid().dealt(block)
-    )
-    return packed(parcels, GRAM_TYPES)
+        doc_ids = rows["doc_id"].to_numpy().repeat(lengths)
+        return symbols, _retained_lengths(symbols, depth, bits), doc_ids
+
+    blocks = gathered(map(in_context, text_pieces(batches)), BLOCK_TOKENS)
+    return packed(chain.from_iterable(grid().dealt(block, depth) for block in blocks), GRAM_TYPES)
 
 
 def _score_cells(grid: SharedGrid, tasks: int, batches: Batches) -> Iterator[pa.RecordBatch]:
     def sums(cell: _Cell, asked: Iterable[Arrays]) -> Iterator[Arrays]:
-        for *words, doc_ids in asked:
+        for *words, doc_ids in gathered(asked, PARCEL_GRAMS):
             is_known, *chances = cell.chances(words)
             yield _per_document(doc_ids, np.ones(len(doc_ids)), is_known, *np.log10(chances))
 

@@ -5,10 +5,12 @@ import zlib
 from collections import Counter, defaultdict
 from math import log, log10
 
+import numpy as np
 import pytest
 
 from reviewmill.llm import queries, suffix_tree
 from reviewmill.llm.batches import BATCH_BYTES_SETTING
+from reviewmill.llm.hashing import mixed
 from reviewmill.llm.suffix_tree import WEIGHTS, Growth, SuffixTree
 from tests.llm.corpus import document, documents_table, identified, words
 from tests.support.compare import assert_rows, records, stored
@@ -144,3 +146,31 @@ def test_fitting_needs_small_batches_and_one_python_worker_a_task(spark, monkeyp
     SuffixTree.fit(documents_table(spark, [document(1, "a b c " * 9)]), Growth(max_depth=2))
     assert "MapInArrow" not in capsys.readouterr().out
     assert spark.conf.get(BATCH_BYTES_SETTING, None) is not None
+
+
+def test_contexts_are_counted_only_as_far_back_as_they_could_be_tested(spark, monkeypatch):
+    grow, stored_grams = suffix_tree._grow, []
+
+    def recorded(grid, counted, cells, *arguments, **named):
+        parcels = cells.where("level IS NULL").collect()
+        stored_grams.extend(len(grid().decoded(parcel.contents)[0]) for parcel in parcels)
+        return grow(grid, counted, cells, *arguments, **named)
+
+    monkeypatch.setattr(suffix_tree, "_grow", recorded)
+    texts = [f"once{at} m n z" for at in range(200)] + ["five m n x"] * 5 + ["four m n y"] * 4
+    rows = [document(at, text) for at, text in enumerate(texts)]
+    plain, table = PlainTree(texts), documents_table(spark, rows)
+    assert plain.weights["five", "m", "n"]
+    assert_rows(SuffixTree.fit(table).score(table), map(plain.scored, rows))
+    assert sum(stored_grams) == 2 * 200 + 12
+
+
+@pytest.mark.parametrize("side", [11, 200, 300])
+def test_a_word_takes_no_room_for_what_its_cell_tells(side):
+    common = np.insert(mixed(np.arange(200 * side)).view(np.int64), 0, suffix_tree.BLANK)
+    grid, count = suffix_tree._Grid(side, common, 1), 20_000
+    pairs = np.random.default_rng(3).choice(common[common % side == 4], (2, count))
+    ((parcel, _),) = grid.stored((*pairs, np.ones(count, np.int64)))
+    contents = parcel["contents"][0].as_py()
+    np.testing.assert_array_equal(grid.decoded(contents)[:2], pairs)
+    assert sum(map(len, contents)) < (1.05 if side <= 256 else 2) * pairs.size
