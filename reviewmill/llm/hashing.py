@@ -44,27 +44,29 @@ class HashIndex:
     """Where each of some distinct hashes stands, for many lookups.
 
     Hashes are spread evenly, so their leading bits serve as places in a table. The few that find
-    their place taken go to a further index, scrambled anew.
+    their place taken go to a further index, scrambled anew. An entry's lowest bit tells whether any
+    did, so that looking for an absent hash rarely goes on there.
     """
 
     def __init__(self, hashes: np.ndarray):
         self._hashes, bits = hashes.view(np.uint64), (4 * len(hashes)).bit_length()
         self._shift, self._table = 64 - bits, np.zeros(2**bits, np.int32)
         places, positions = self._places(self._hashes), np.arange(len(hashes), dtype=np.int32)
-        self._table[places] = positions
-        moved = np.flatnonzero(self._hashes.take(self._table.take(places)) != self._hashes)
+        self._table[places] = positions << 1
+        moved = np.flatnonzero(self._hashes.take(self._table.take(places) >> 1) != self._hashes)
+        self._table[places.take(moved)] |= 1
         self._moved = np.append(moved, -1)
         self._further = HashIndex(mixed(hashes.take(moved))) if len(moved) else None
 
     def positions(self, hashes: np.ndarray) -> np.ndarray:
         """The position of each hash, or -1. The index must not be empty."""
         hashes = hashes.view(np.uint64)
-        found = self._table.take(self._places(hashes)).astype(np.int64)
-        others = np.flatnonzero(self._hashes.take(found) != hashes)
-        if self._further and len(others):
+        entries = self._table.take(self._places(hashes))
+        found = (entries >> 1).astype(np.int64)
+        differs = (self._hashes.take(found) != hashes).view(np.int8)
+        found |= -differs
+        if len(others := np.flatnonzero((entries.astype(np.int8) & differs).view(bool))):
             found[others] = self._moved.take(self._further.positions(mixed(hashes.take(others))))
-        else:
-            found[others] = -1
         return found
 
     def _places(self, hashes: np.ndarray) -> np.ndarray:

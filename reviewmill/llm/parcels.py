@@ -4,7 +4,7 @@ A Spark row costs more than a record of a few bytes does, in time and on disk. S
 sorts, stores and recovers the parcels; only their contents are opaque to it.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import groupby, pairwise
 from operator import itemgetter
 
@@ -19,6 +19,9 @@ from reviewmill.settings import SHUFFLE_PARTITIONS
 
 PARCEL_SCHEMA = "bucket int, contents array<binary>"
 SENT_BYTES = 2**22
+# For bytes of uneven frequency that repeat only by chance. Referring to a short repeat takes more
+# room and time than coding its bytes, so only long and recent ones are looked for.
+BY_FREQUENCY = {"strategy": zstandard.STRATEGY_FAST, "min_match": 7, "hash_log": 6}
 
 
 def by_bucket(buckets: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -29,12 +32,17 @@ def by_bucket(buckets: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         yield int(narrow[order[first]]), order[first:last]
 
 
-def packed(parcels: Iterable[tuple[int, Arrays]], types: Sequence[str]) -> Iterator[pa.RecordBatch]:
+def packed(
+    parcels: Iterable[tuple[int, Arrays]],
+    types: Sequence[str],
+    compression: Mapping[str, int] | None = None,
+) -> Iterator[pa.RecordBatch]:
     """Rows in ``PARCEL_SCHEMA`` from pairs of a bucket and its arrays, stored as ``types``.
 
     Bytes of the same significance are put side by side, where they compress far better.
     """
-    compress = zstandard.ZstdCompressor().compress
+    settings = zstandard.ZstdCompressionParameters(**compression) if compression else None
+    compress = zstandard.ZstdCompressor(compression_params=settings).compress
     schema = pa.schema({"bucket": pa.int32(), "contents": pa.list_(pa.binary())})
     buckets, contents, size = [], [], 0
     for bucket, arrays in parcels:

@@ -36,11 +36,21 @@ from reviewmill.llm.batches import (
     gathered,
     limit_batch_bytes,
     release_freed_memory,
+    run_bounds,
+    stretches,
     text_pieces,
 )
 from reviewmill.llm.documents import id_and_text, identified_texts
 from reviewmill.llm.hashing import HashIndex, mixed, scaled, word_hashes
-from reviewmill.llm.parcels import PARCEL_SCHEMA, by_bucket, delivered, opened, packed, unpacked
+from reviewmill.llm.parcels import (
+    BY_FREQUENCY,
+    PARCEL_SCHEMA,
+    by_bucket,
+    delivered,
+    opened,
+    packed,
+    unpacked,
+)
 from reviewmill.operators.joins import union_all
 from reviewmill.operators.staging import scratch_scope, stage, stage_large_rows
 from reviewmill.operators.workers import per_worker
@@ -168,6 +178,9 @@ class _Grid:
     A word's code is a byte for the remainder of its hash and two for its rank among the common
     words with that remainder, or zero. A cell fixes the remainders of its grams' last two words,
     which therefore take no room once compressed.
+
+    Grams that are only summed and stored again go by numbers, which spares looking words up: a
+    common word's place in the table of codes, and any other word's hash.
     """
 
     def __init__(self, side: int, common: np.ndarray, smoothed_total: int):
@@ -177,7 +190,7 @@ class _Grid:
         ranks = pd.Series(remainders).groupby(remainders).cumcount().to_numpy() + 1
         self._ranks = np.append(ranks * (ranks < 2**16), 0).astype(np.uint16)
         self._common = np.zeros((ranks.max() + 1, self._divisor), np.int64)
-        self._common[ranks, remainders] = common
+        self._common[0], self._common[ranks, remainders] = np.arange(self._divisor), common
 
     def dealt(
         self, tokens: Arrays, depth: int, combine: Callable[[Arrays], Arrays] = tuple
@@ -198,22 +211,34 @@ class _Grid:
             yield cell, (*parts, words.take(grams.take(uncoded)), own)
 
     def coded(self, grams: Arrays) -> Arrays:
-        *parts, uncoded = _split_codes(self._codes(words := np.concatenate(grams[:-1])))
+        """The words may be given by their hashes or by their numbers."""
+        places = (words := np.concatenate(grams[:-1])).astype(np.int32)
+        ranks = places // self._divisor
+        codes = places - ranks * self._divisor << 16 | ranks
+        hashed = np.flatnonzero((words < self._divisor) | (words >= self._common.size))
+        codes[hashed] = self._codes(words.take(hashed))
+        *parts, uncoded = _split_codes(codes)
         return *parts, words.take(uncoded), grams[-1]
 
-    def decoded(self, parcel: Sequence[bytes]) -> Arrays:
+    def decoded(self, parcel: Sequence[bytes], as_numbers: bool = False) -> Arrays:
         low, middle, high, rare, values = unpacked(parcel, GRAM_TYPES)
         ranks = middle.astype(np.int32) << 8 | low
-        words = self._common.take(ranks * self._divisor + high)
+        places = ranks * self._divisor + high
+        words = places.astype(np.int64) if as_numbers else self._common.take(places)
         words[np.flatnonzero(ranks == 0)] = rare
         return *words.reshape(-1, len(values)), values
 
+    def hashes_of(self, numbers: np.ndarray) -> np.ndarray:
+        is_place = numbers.view(np.uint64) < self._common.size
+        return np.where(is_place, self._common.take(numbers * is_place), numbers)
+
     def stored(self, grams: Arrays) -> Iterator[tuple[pa.RecordBatch, int]]:
         """One cell's counted grams as small parcels, each with the tokens that it stands for."""
         for first in range(0, len(grams[0]), PARCEL_GRAMS):
             *_, newest, symbols, counts = part = _taken(grams, slice(first, first + PARCEL_GRAMS))
-            cell = int(newest[0] % self.side * self.side + symbols[0] % self.side)
-            yield next(packed([(cell, self.coded(part))], GRAM_TYPES)), int(counts.sum())
+            row, column = (self.hashes_of(np.array([newest[0], symbols[0]])) % self.side).tolist()
+            parcels = _packed_grams([(row * self.side + column, self.coded(part))])
+            yield next(parcels), int(counts.sum())
 
     def _codes(self, words: np.ndarray) -> np.ndarray:
         ranks = self._ranks.take(self._index.positions(words))
@@ -349,7 +374,9 @@ def _in_cells(
     return delivered(parcels.select("bucket", marked, "turn"), "turn")
 
 
-def _answers(grid: _Grid, batches: Batches, answer: Callable[..., Iterable]) -> Iterator:
+def _answers(
+    grid: _Grid, batches: Batches, answer: Callable[..., Iterable], as_numbers: bool = False
+) -> Iterator:
     """A cell's nodes and counts arrive first and are held; the asked grams stream past them."""
     for parcels in opened(batches):
         nodes, counts = [], []
@@ -360,7 +387,8 @@ def _answers(grid: _Grid, batches: Batches, answer: Callable[..., Iterable]) ->
                 *words, values = grid.decoded(parcel)
                 counts.append((_key(words), values))
             else:
-                asked = map(grid.decoded, chain([parcel], (later[:-1] for later in parcels)))
+                rest = chain([parcel], (later[:-1] for later in parcels))
+                asked = (grid.decoded(contents, as_numbers) for contents in rest)
                 yield from answer(_Cell(grid.smoothed_total, nodes, counts), asked)
     nodes = counts = None
     release_freed_memory()
@@ -402,6 +430,10 @@ def _split_codes(codes: np.ndarray) -> Arrays:
     return low, middle, high, np.flatnonzero(low | middle == 0)
 
 
+def _packed_grams(parcels: Iterable[tuple[int, Arrays]]) -> Iterator[pa.RecordBatch]:
+    return packed(parcels, GRAM_TYPES, BY_FREQUENCY)
+
+
 def _key(words: Sequence[np.ndarray]) -> np.ndarray:
     return reduce(lambda older, word: mixed(older).view(np.int64) + word, words)
 
@@ -421,23 +453,32 @@ def _summed(grams: Sequence[np.ndarray]) -> Arrays:
     return *_taken(grams[:-1], rows), np.bincount(codes, grams[-1]).astype(np.int64)
 
 
-def _merged(parts: Iterable[Arrays]) -> Arrays:
-    """``_summed`` over all parts; copies are merged whenever they could have doubled the size."""
+def _joined(parts: Iterable[Arrays]) -> Arrays:
+    """The grams of all parts; copies are summed whenever they could have doubled the size."""
     held, size, limit = [], 0, 2 * CELL_TOKENS
 
-    def merge() -> Arrays:
+    def join() -> Arrays:
         joined = tuple(map(np.concatenate, zip(*held)))
         held.clear()
-        release_freed_memory()
-        return _summed(joined)
+        if size > CELL_TOKENS:
+            release_freed_memory()
+        return joined
 
     for part in parts:
         held.append(part)
         if (size := size + len(part[0])) > limit:
-            held.append(merge())
+            held.append(_summed(join()))
             size = len(held[0][0])
             limit = max(limit, 2 * size)
-    return merge()
+    return join()
+
+
+def _by_ending(grams: Arrays) -> Iterator[Arrays]:
+    """The grams in pieces that fit the processor's cache. Those that end alike stay together."""
+    endings = grams[-3] << 32 | grams[-2] & 2**32 - 1
+    bounds = run_bounds(endings.take(order := np.argsort(endings)))
+    for first, last in stretches(np.diff(bounds), PARCEL_GRAMS):
+        yield _taken(grams, order[bounds[first] : bounds[last]])
 
 
 def _count_words(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -455,7 +496,7 @@ def _pack_grams(
 
     blocks = gathered(map(in_context, text_pieces(batches)), BLOCK_TOKENS)
     parcels = chain.from_iterable(grid().dealt(block, depth, _summed) for block in blocks)
-    return packed(parcels, GRAM_TYPES)
+    return _packed_grams(parcels)
 
 
 def _count_cells(grid: SharedGrid, batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -466,17 +507,20 @@ def _count_cells(grid: SharedGrid, batches: Batches) -> Iterator[pa.RecordBatch]
             parcel = parcel.append_column("level", pa.array([level], pa.int32()))
             yield parcel.append_column("tokens", pa.array([tokens], pa.int64()))
 
-    def levels(grams: Arrays) -> Iterator[pa.RecordBatch]:
-        # Grams that end alike compress better side by side.
-        grams = _taken(grams, np.argsort(grams[-3] << 32 | grams[-2] & 2**32 - 1))
-        yield from labelled(grams, None)
-        for depth in range(len(grams) - 2, 0, -1):
-            yield from labelled(_taken(grams, (grams[-1] > 1) & (grams[0] != BLANK)), depth)
-            if depth > 1:
-                grams = _summed(grams[1:])
+    def levels(received: Arrays) -> Iterator[pa.RecordBatch]:
+        repeated = {depth: [] for depth in range(len(received) - 2, 0, -1)}
+        for grams in map(_summed, _by_ending(received)):
+            yield from labelled(grams, None)
+            for depth, found in repeated.items():
+                again = _taken(grams, grams[-1] > 1)
+                found.append(_taken(again, grid().hashes_of(again[0]) != BLANK))
+                if depth > 1:
+                    grams = _summed(grams[1:])
+        for depth, found in repeated.items():
+            yield from labelled(tuple(map(np.concatenate, zip(*found))), depth)
 
     for parcels in opened(batches):
-        yield from levels(_merged(map(grid().decoded, parcels)))
+        yield from levels(_joined(grid().decoded(parcel, as_numbers=True) for parcel in parcels))
         release_freed_memory()
 
 
@@ -506,14 +550,15 @@ def _retained_counts(grid: SharedGrid, batches: Batches) -> Iterator[pa.RecordBa
     """The count of every symbol after each of the delivered nodes."""
 
     def answer(cell: _Cell, asked: Iterable[Arrays]) -> Iterator[pa.RecordBatch]:
-        def retained(grams: Arrays) -> Arrays:
-            return _summed(_taken(grams, cell.nodes_of(_key(grams[:-2])) >= 0))
+        def retained(grams: Arrays) -> Iterator[Arrays]:
+            context = list(map(grid().hashes_of, grams[:-2]))
+            for cut in range(len(context)):
+                yield _summed(_taken(grams[cut:], cell.nodes_of(_key(context[cut:])) >= 0))
 
-        found = [[retained(grams[cut:]) for cut in range(len(grams) - 2)] for grams in asked]
-        for level in zip(*found):
-            yield from (parcel for parcel, _ in grid().stored(_merged(level)))
+        for level in zip(*(list(retained(grams)) for grams in asked)):
+            yield from (parcel for parcel, _ in grid().stored(_summed(_joined(level))))
 
-    return _answers(grid(), batches, answer)
+    return _answers(grid(), batches, answer, as_numbers=True)
 
 
 def _blocks(batches: Batches) -> Iterator[Arrays]:
@@ -525,10 +570,11 @@ def _pack_words(grid: SharedGrid, batches: Batches) -> Iterator[pa.RecordBatch]:
     def parcels(side: int) -> Iterator[tuple[int, Arrays]]:
         for counted in _blocks(batches):
             for column, rows in by_bucket(counted[0] % side):
-                coded = grid().coded(_taken(counted, rows))
+                # In order, the leading bytes of the hashes take next to no room.
+                coded = grid().coded(_taken(counted, rows.take(counted[0].take(rows).argsort())))
                 yield from ((cell, coded) for cell in range(column, side**2, side))
 
-    return packed(parcels(grid().side), GRAM_TYPES)
+    return _packed_grams(parcels(grid().side))
 
 
 def _pack_nodes(grid: SharedGrid, batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -549,13 +595,19 @@ def _pack_tokens(
         doc_ids = rows["doc_id"].to_numpy().repeat(lengths)
         return symbols, _retained_lengths(symbols, depth, bits), doc_ids
 
+    def in_steps(grams: Arrays) -> Arrays:
+        """An id travels as its difference from the one before, which is mostly zero."""
+        return *grams[:-1], np.diff(grams[-1], prepend=0)
+
     blocks = gathered(map(in_context, text_pieces(batches)), BLOCK_TOKENS)
-    return packed(chain.from_iterable(grid().dealt(block, depth) for block in blocks), GRAM_TYPES)
+    parcels = chain.from_iterable(grid().dealt(block, depth, in_steps) for block in blocks)
+    return _packed_grams(parcels)
 
 
 def _score_cells(grid: SharedGrid, tasks: int, batches: Batches) -> Iterator[pa.RecordBatch]:
     def sums(cell: _Cell, asked: Iterable[Arrays]) -> Iterator[Arrays]:
-        for *words, doc_ids in gathered(asked, PARCEL_GRAMS):
+        identified = ((*words, steps.cumsum()) for *words, steps in asked)
+        for *words, doc_ids in gathered(identified, PARCEL_GRAMS):
             is_known, *chances = cell.chances(words)
             yield _per_document(doc_ids, np.ones(len(doc_ids)), is_known, *np.log10(chances))
 

@@ -10,7 +10,7 @@ import pytest
 
 from reviewmill.llm import queries, suffix_tree
 from reviewmill.llm.batches import BATCH_BYTES_SETTING
-from reviewmill.llm.hashing import mixed
+from reviewmill.llm.hashing import HashIndex, mixed
 from reviewmill.llm.suffix_tree import WEIGHTS, Growth, SuffixTree
 from tests.llm.corpus import document, documents_table, identified, words
 from tests.support.compare import assert_rows, records, stored
@@ -174,3 +174,41 @@ def test_a_word_takes_no_room_for_what_its_cell_tells(side):
     contents = parcel["contents"][0].as_py()
     np.testing.assert_array_equal(grid.decoded(contents)[:2], pairs)
     assert sum(map(len, contents)) < (1.05 if side <= 256 else 2) * pairs.size
+
+
+def test_a_cell_is_counted_in_pieces_without_looking_up_its_common_words(monkeypatch):
+    hashes = mixed(np.arange(12)).view(np.int64)
+    common, rare = hashes[:9], np.append(hashes[9:], suffix_tree.END)
+    grid = suffix_tree._Grid(1, np.insert(common, 0, suffix_tree.BLANK), 1)
+    grams = np.random.default_rng(5).choice(np.append(common, rare), (3, 5000))
+    sent = [parcel for parcel, _ in grid.stored((*grams, np.ones(5000, np.int64)))]
+    codes, looked_up, counted = grid._codes, set(), defaultdict(list)
+
+    def recorded(asked):
+        looked_up.update(asked)
+        return codes(asked)
+
+    monkeypatch.setattr(grid, "_codes", recorded)
+    monkeypatch.setattr(suffix_tree, "PARCEL_GRAMS", 100)
+    for batch in suffix_tree._count_cells(lambda: grid, sent):
+        (parcel,) = batch.to_pylist()
+        counted[parcel["level"]] += zip(*grid.decoded(parcel["contents"]))
+    assert looked_up == set(rare)
+    for level, first, least in [(None, 0, 1), (2, 0, 2), (1, 1, 2)]:
+        plain = Counter(zip(*grams[first:])).items()
+        assert sorted(counted[level]) == sorted((*gram, n) for gram, n in plain if n >= least)
+
+
+def test_few_absent_hashes_are_looked_for_in_the_further_index(monkeypatch):
+    present, absent = mixed(np.arange(40_000)).reshape(2, -1)
+    index, asked = HashIndex(present), []
+    np.testing.assert_array_equal(index.positions(present), np.arange(len(present)))
+    positions = index._further.positions
+
+    def recorded(hashes):
+        asked.extend(hashes)
+        return positions(hashes)
+
+    monkeypatch.setattr(index._further, "positions", recorded)
+    assert set(index.positions(absent)) == {-1}
+    assert len(asked) < len(absent) / 20
