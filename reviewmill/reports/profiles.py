@@ -13,6 +13,7 @@ from reviewmill.operators.concurrency import side_by_side
 from reviewmill.operators.describe import NAME
 from reviewmill.operators.groups import by_group_size
 from reviewmill.operators.staging import stage
+from reviewmill.operators.tasks import in_bounded_tasks
 from reviewmill.operators.zscores import with_zscores
 
 # The profiled text features, each with the decimals that its mean is given to.
@@ -63,7 +64,8 @@ def product_profile(reviews: DataFrame) -> DataFrame:
         lambda: context.context_features(reviews),
         lambda: vocabulary.novelty_features(reviews),
     )
-    features = reviews.select(KEY, "label").join(popularity, KEY).join(novelty, KEY, "left")
+    labels = in_bounded_tasks(reviews.select(KEY, "label"), [KEY], reviews.count())
+    features = labels.join(popularity, KEY).join(novelty, KEY, "left")
     means = {
         "avg_novelty": (vocabulary.NOVELTY, 3),
         "avg_rank_novelty": (vocabulary.NOVELTY_RANK, 3),
